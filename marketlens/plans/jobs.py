@@ -10,10 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import geo, orders, products, reviews, sellers
+from marketlens.operators import (audits, geo, orders, products, reports, reviews, rollups,
+                                  sellers, stats)
 from marketlens.operators.economics import DEFAULT_ECONOMICS
-from marketlens.plans.tables import write_table
+from marketlens.plans import upsert
+from marketlens.plans.tables import table_path, write_table
+from marketlens.sources import ingest
 from marketlens.sources.catalog import Catalog
+from marketlens.sources.schemas import TABLE_NAMES
+from marketlens.streaming import jobs as streaming_jobs
+from marketlens.streaming.changelog import ChangelogTable
 
 
 # Orders -----------------------------------------------------------------
@@ -231,3 +237,219 @@ def build_review_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the review training table."""
     return write_table(build_review_training(spark, data_dir), "review_training_table")
+
+
+# Roll-ups -----------------------------------------------------------------
+
+def category_rollup_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of every numeric product economics column per category."""
+    return rollups.category_rollup(build_product_economics(spark, data_dir), "mean")
+
+
+def category_rollup_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median of every numeric product economics column per category."""
+    return rollups.category_rollup(build_product_economics(spark, data_dir), "median")
+
+
+def category_rollup_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of every numeric product economics column per category."""
+    return rollups.category_rollup(build_product_economics(spark, data_dir), "sum")
+
+
+def category_rollup_approx_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate medians of the product economics columns per category."""
+    return rollups.category_rollup(build_product_economics(spark, data_dir), "approx_median")
+
+
+def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-selling products of each English category."""
+    c = Catalog(spark, data_dir)
+    return rollups.top_products_by_category(c.products(), c.translation(), c.items(), 10)
+
+
+# Statistics ---------------------------------------------------------------
+
+ORDER_FEATURES = ["wait_time", "delay_vs_expected", "number_of_items", "number_of_sellers",
+                  "price", "freight_value"]
+SELLER_FEATURES = ["delay_to_carrier", "wait_time", "months_active", "n_orders",
+                   "quantity_per_order", "sales"]
+PRODUCT_FEATURES = ["wait_time", "price", "product_photos_qty", "product_description_length",
+                    "product_weight_g", "n_orders"]
+
+
+def _order_training_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Catalog(spark, data_dir)
+    return orders.order_training(c.orders(), c.items(), c.reviews(), delivered_only=True)
+
+
+def significant_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares of review score on order features: terms significant at 5%."""
+    return stats.significant_coefficients(_order_training_plan(spark, data_dir), "review_score",
+                                          ORDER_FEATURES, "gaussian", 0.05)
+
+
+def significant_coefficients_logit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression of the one-star flag on order features: terms
+    significant at 5%."""
+    return stats.significant_coefficients(_order_training_plan(spark, data_dir),
+                                          "dim_is_one_star", ORDER_FEATURES, "binomial", 0.05)
+
+
+def seller_review_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares of seller mean score on seller figures: significant terms."""
+    return stats.significant_coefficients(build_seller_economics(spark, data_dir), "review_score",
+                                          SELLER_FEATURES, "gaussian", 0.05)
+
+
+def product_review_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares of product mean score on product figures: significant terms."""
+    return stats.significant_coefficients(build_product_economics(spark, data_dir),
+                                          "review_score", PRODUCT_FEATURES, "gaussian", 0.05)
+
+
+def grouped_kde(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density curve of delivery time per review score."""
+    return stats.grouped_kde(_order_training_plan(spark, data_dir), "wait_time", "review_score")
+
+
+def wait_time_density_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density curve of delivery time per customer state."""
+    c = Catalog(spark, data_dir)
+    waits = (orders.order_wait_time(c.orders(), delivered_only=True)
+             .join(c.orders().select("order_id", "customer_id"), "order_id", "inner")
+             .join(c.customers().select("customer_id", "customer_state"), "customer_id", "inner"))
+    return stats.grouped_kde(waits, "wait_time", "customer_state")
+
+
+# Reports ------------------------------------------------------------------
+
+def state_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery speed and lateness per customer state."""
+    c = Catalog(spark, data_dir)
+    return reports.state_delivery_summary(c.orders(), c.customers())
+
+
+def monthly_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, lateness, sales and review score per month of purchase."""
+    c = Catalog(spark, data_dir)
+    return reports.monthly_order_kpis(c.orders(), c.items(), c.reviews())
+
+
+def review_score_by_delay_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review scores by whole days of delivery delay."""
+    c = Catalog(spark, data_dir)
+    return reports.review_score_by_delay_day(c.orders(), c.reviews())
+
+
+def customer_repeat_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, first and last purchase and spend per person."""
+    c = Catalog(spark, data_dir)
+    return reports.customer_repeat_purchases(c.customers(), c.orders(), c.items())
+
+
+def category_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count, mean score and one-star share per main source category."""
+    return reports.category_review_summary(build_review_training(spark, data_dir))
+
+
+def seller_late_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered and late orders per seller."""
+    c = Catalog(spark, data_dir)
+    return reports.seller_late_share(c.items(), c.orders())
+
+
+def seller_state_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seller economics totals per seller state."""
+    return reports.seller_state_economics(build_seller_economics(spark, data_dir))
+
+
+def seller_removal_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit left as the least profitable sellers are removed one by one."""
+    return reports.seller_removal_what_if(build_seller_economics(spark, data_dir))
+
+
+def approx_distinct_buyers_per_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buyers per seller."""
+    c = Catalog(spark, data_dir)
+    return reports.approx_distinct_buyers_per_seller(c.items(), c.orders(), c.customers())
+
+
+def approx_wait_percentiles_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile delivery time per state."""
+    c = Catalog(spark, data_dir)
+    return reports.approx_wait_percentiles_by_state(c.orders(), c.customers())
+
+
+# Audits and ingest ----------------------------------------------------------
+
+def _raw_tables(spark: SparkSession, data_dir: str) -> dict:
+    c = Catalog(spark, data_dir)
+    return {name: c.raw(name) for name in TABLE_NAMES}
+
+
+def timestamp_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Present, NULL and unparsable time texts per table and column."""
+    return audits.timestamp_parse_audit(_raw_tables(spark, data_dir))
+
+
+def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL and orphan references per relation."""
+    return audits.referential_integrity_audit(_raw_tables(spark, data_dir))
+
+
+def duplicate_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated rows and repeated keys per table."""
+    return audits.duplicate_row_audit(_raw_tables(spark, data_dir))
+
+
+def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one typed table per raw table; report rows and bad time texts."""
+    return ingest.ingest_parquet_catalog(spark, data_dir, table_path(spark, "typed"))
+
+
+# Feature tables ----------------------------------------------------------------
+
+def feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write the order, product, seller and review feature tables in
+    one run (each replaced whole) and report their row counts."""
+    plans = {
+        "order_training_table": _order_training_plan(spark, data_dir),
+        "product_economics": build_product_economics(spark, data_dir),
+        "seller_economics": build_seller_economics(spark, data_dir),
+        "review_training_table": build_review_training(spark, data_dir),
+    }
+    sizes = [(name, write_table(df, name).count()) for name, df in plans.items()]
+    return spark.createDataFrame(sizes, "table_name string, rows bigint")
+
+
+def seller_economics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge recomputed seller economics into the kept table; return its rows."""
+    source = build_seller_economics(spark, data_dir)
+    table = ChangelogTable(spark, table_path(spark, "seller_economics_merged"),
+                           sellers.SELLER_KEY, source.schema)
+    upsert.merge_into(table, source)
+    return table.current()
+
+
+# Streaming ------------------------------------------------------------------------
+
+def streaming_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-order totals kept current while item files arrive."""
+    return streaming_jobs.streaming_order_totals(spark, data_dir, "order_items*.parquet")
+
+
+def streaming_seller_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-seller orders, units and sales kept current while item files arrive."""
+    return streaming_jobs.streaming_seller_sales(spark, data_dir, "order_items*.parquet")
+
+
+def streaming_daily_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per purchase day and status kept current while order files arrive."""
+    return streaming_jobs.streaming_daily_order_status(spark, data_dir, "shop_orders*.parquet")
+
+
+def streaming_product_review_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product review shares, score and cost kept current while item and
+    review files arrive."""
+    return streaming_jobs.streaming_product_review_cost(
+        spark, data_dir, "order_items*.parquet", "order_reviews*.parquet")

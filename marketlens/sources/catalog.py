@@ -43,6 +43,12 @@ def typed_columns(df: DataFrame, name: str, strict: bool = False) -> list[Column
                         F.raise_error(F.concat(
                             F.lit(f"unparsable time in {name}.{field.name}: "), src)),
                     ).otherwise(col)
+        elif isinstance(present[field.name], T.StringType) and \
+                not isinstance(field.dataType, T.StringType):
+            # Text exports: numbers that do not parse become NULL.
+            col = src.try_cast(field.dataType)
+            if isinstance(field.dataType, T.DoubleType):
+                col = null_if_nan(col)
         elif isinstance(field.dataType, T.DoubleType):
             col = null_if_nan(src.cast("double"))
         else:
