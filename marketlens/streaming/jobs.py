@@ -40,9 +40,15 @@ def stream_table(spark: SparkSession, source: str, name: str,
 
 
 def _locations(spark: SparkSession, job: str, source_id: str) -> tuple[str, str]:
-    tag = hashlib.sha1(source_id.encode()).hexdigest()[:12]
-    return (f"{checkpoint_root(spark)}/marketlens/{job}/{tag}",
-            f"{output_root(spark)}/marketlens/streams/{job}/{tag}")
+    """Checkpoint and output folders of one job on one source.
+
+    The checkpoint is keyed by the output folder too: progress is only valid
+    together with the table it was written into.
+    """
+    out_tag = hashlib.sha1(source_id.encode()).hexdigest()[:12]
+    out = f"{output_root(spark)}/marketlens/streams/{job}/{out_tag}"
+    ck_tag = hashlib.sha1(f"{source_id}|{out}".encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/marketlens/{job}/{ck_tag}", out
 
 
 def run_to_table(updates: DataFrame, table: ChangelogTable, checkpoint: str,

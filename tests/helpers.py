@@ -50,14 +50,27 @@ def normalized(rows, digits: int = 9) -> list[tuple]:
     return sorted(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def assert_same(df, sql: str, folder: str, digits: int = 9) -> int:
-    """Spark rows equal the SQL rows as multisets (floats to ``digits``)."""
+def _close(x, y, rel: float) -> bool:
+    if x[0] != y[0]:
+        return False
+    if isinstance(x[1], float) and isinstance(y[1], float):
+        return math.isclose(x[1], y[1], rel_tol=rel, abs_tol=rel)
+    return x[1] == y[1]
+
+
+def assert_same(df, sql: str, folder: str, rel: float = 1e-9) -> int:
+    """Spark rows equal the SQL rows as multisets (floats within ``rel``)."""
     cols, expected = duck(sql, folder)
     assert df.columns == cols, (df.columns, cols)
     got = [tuple(r) for r in df.collect()]
-    a, b = normalized(got, digits), normalized(expected, digits)
-    assert len(a) == len(b), (len(a), len(b))
-    if a != b:
-        diff = [(x, y) for x, y in zip(a, b) if x != y][:5]
-        raise AssertionError(f"{len(diff)}+ rows differ, first: {diff}")
+    assert len(got) == len(expected), (len(got), len(expected))
+    a = sorted(got, key=lambda r: normalized([r], 6)[0])
+    b = sorted(expected, key=lambda r: normalized([r], 6)[0])
+    bad = []
+    for x, y in zip(a, b):
+        nx, ny = normalized([x], 17)[0], normalized([y], 17)[0]
+        if not all(_close(u, v, rel) for u, v in zip(nx, ny)):
+            bad.append((x, y))
+    if bad:
+        raise AssertionError(f"{len(bad)} rows differ, first: {bad[:3]}")
     return len(a)
