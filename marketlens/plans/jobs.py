@@ -452,4 +452,4 @@ def streaming_product_review_cost(spark: SparkSession, data_dir: str) -> DataFra
     """Product review shares, score and cost kept current while item and
     review files arrive."""
     return streaming_jobs.streaming_product_review_cost(
-        spark, data_dir, "order_items*.parquet", "order_reviews*.parquet")
+        spark, data_dir, data_dir, "order_items*.parquet", "order_reviews*.parquet")

@@ -233,15 +233,15 @@ def product_review_cost_from_pairs(pairs: DataFrame) -> DataFrame:
             .where(F.col("_rows") > 0).drop("_rows"))
 
 
-def streaming_product_review_cost(spark: SparkSession, source: str,
+def streaming_product_review_cost(spark: SparkSession, items_source: str, reviews_source: str,
                                   items_glob: str | None = None,
                                   reviews_glob: str | None = None) -> DataFrame:
     """Keep per-pair review summaries current from item and review files;
     return the product review shares, mean score and cost."""
     checkpoint, out = _locations(spark, "product_review_cost",
-                                 f"{source}|{items_glob}|{reviews_glob}")
+                                 f"{items_source}|{items_glob}|{reviews_source}|{reviews_glob}")
     table = ChangelogTable(spark, out, ["order_id", "product_id"], PAIR_REVIEW_SCHEMA)
-    items = stream_table(spark, source, "order_items", items_glob)
-    reviews = stream_table(spark, source, "order_reviews", reviews_glob)
+    items = stream_table(spark, items_source, "order_items", items_glob)
+    reviews = stream_table(spark, reviews_source, "order_reviews", reviews_glob)
     run_to_table(pair_review_updates(items, reviews), table, checkpoint)
     return product_review_cost_from_pairs(table.current())
