@@ -34,11 +34,23 @@ def unparsable_time(col: Column | str) -> Column:
     return c.isNotNull() & parse_time(c).isNull()
 
 
-def days_between(start: Column | str, end: Column | str) -> Column:
-    """(end - start) in fractional days, signed; NULL if either is NULL."""
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """(end - start) in seconds as a double, signed; NULL if either is NULL.
+
+    Zone-less timestamps are subtracted as wall-clock values, so the result
+    does not depend on the session time zone (no daylight-saving shifts).
+    """
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("SECOND", s, e) / F.lit(SECONDS_PER_DAY)
+    span = e - s
+    whole = (F.extract(F.lit("DAY"), span) * 86400 + F.extract(F.lit("HOUR"), span) * 3600
+             + F.extract(F.lit("MINUTE"), span) * 60)
+    return whole.cast("double") + F.extract(F.lit("SECOND"), span).cast("double")
+
+
+def days_between(start: Column | str, end: Column | str) -> Column:
+    """(end - start) in fractional days, signed; NULL if either is NULL."""
+    return seconds_between(start, end) / F.lit(SECONDS_PER_DAY)
 
 
 def positive_part(x: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.expressions import SECONDS_PER_DAY
+from marketlens.functions.expressions import days_between
 from marketlens.operators.blocks import entity_order_facts, order_review_summary, safe_ratio
 from marketlens.operators.economics import DEFAULT_ECONOMICS, Economics
 
@@ -53,8 +53,7 @@ def _active_aggs():
 
 
 def _months_active():
-    span_days = (F.timestamp_diff("SECOND", F.col("date_first_sale"), F.col("date_last_sale"))
-                 / F.lit(SECONDS_PER_DAY))
+    span_days = days_between("date_first_sale", "date_last_sale")
     return F.bround(span_days / 30.0, 0).cast("double").alias("months_active")
 
 

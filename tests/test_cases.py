@@ -273,3 +273,17 @@ def test_comment_length_counts_code_points(spark):
         {"review_id": "b", "review_comment_message": None}])
     got = {x["review_id"]: x["length_review"] for x in reviews.review_length(r).collect()}
     assert got == {"a": 8, "b": 0}
+
+
+def test_durations_ignore_daylight_saving_of_the_session_zone(spark):
+    o = typed(spark, "shop_orders", [_order("dst", purchase="2023-03-12 01:00:00",
+                                            delivered="2023-03-12 03:00:00",
+                                            estimated="2023-11-05 01:30:00")])
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = orders.order_wait_time(o).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert row["wait_time"] == pytest.approx(2 / 24)
+    assert row["expected_wait_time"] == pytest.approx(238 + 0.5 / 24)

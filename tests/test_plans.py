@@ -50,7 +50,7 @@ def test_results_do_not_depend_on_time_zone_or_partitions(spark):
     old_zone = spark.conf.get("spark.sql.session.timeZone")
     old_parts = spark.conf.get("spark.sql.shuffle.partitions")
     try:
-        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
         spark.conf.set("spark.sql.shuffle.partitions", "3")
         other = sorted(tuple(r) for r in jobs.build_seller_economics(spark, folder).collect())
     finally:
