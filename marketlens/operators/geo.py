@@ -35,9 +35,10 @@ def item_distances(items: DataFrame, orders: DataFrame, customers: DataFrame,
 
     Coordinates are attached at the grain of each dimension first (sellers and
     customers get their centroids, orders get their customer's point), so the
-    item rows take part in only two joins: on ``order_id`` (never skewed) and
-    on ``seller_id`` (a hot seller is split by adaptive skew handling, or the
-    seller side is broadcast when its measured size allows).
+    item rows take part in only two joins: on ``seller_id`` (a hot seller is
+    split by adaptive skew handling, or the seller side is broadcast when its
+    measured size allows) and then on ``order_id``, whose partitioning a
+    per-order aggregate can reuse.
     Columns: order_id, order_item_id, seller_id, distance_km.
     """
     centroids = zip_centroids(geolocation)
@@ -52,8 +53,8 @@ def item_distances(items: DataFrame, orders: DataFrame, customers: DataFrame,
                     .join(customer_points, "customer_id", "inner")
                     .drop("customer_id"))
     rows = (items.select("order_id", "order_item_id", "seller_id")
-            .join(order_points, "order_id", "left")
-            .join(seller_points, "seller_id", "left"))
+            .join(seller_points, "seller_id", "left")
+            .join(order_points, "order_id", "left"))
     return rows.select(
         "order_id", "order_item_id", "seller_id",
         haversine_km(F.col("seller_lng"), F.col("seller_lat"),

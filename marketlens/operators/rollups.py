@@ -42,27 +42,62 @@ def _agg_expr(how: str, name: str) -> Column:
     return exprs[how].alias(name)
 
 
+MEDIAN_BRACKET = 0.01
+SKETCH_ACCURACY = 10000
+
+
 def _exact_medians(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(category, <column>...) exact medians: mean of the two middle values."""
+    """(category, <column>...) exact medians: mean of the two middle values.
+
+    No group is gathered whole into one task. Per (category, column), a
+    mergeable quantile sketch brackets the middle ranks with the values at
+    ranks 0.5 -/+ ``MEDIAN_BRACKET``; values below the bracket are only
+    counted, and only values inside it (about 2% of a group) go through the
+    sort-based window that picks the middle ranks. A group whose bracket does
+    not hold both middle ranks (possible only through sketch error) is
+    searched over its whole range, so the result stays exact.
+    """
     pairs = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
         for c in columns])).alias("kv")
     long = (df.select(ROLLUP_KEY, pairs)
             .select(ROLLUP_KEY, "kv.column", "kv.value")
             .where(F.col("value").isNotNull()))
-    counts = long.groupBy(ROLLUP_KEY, "column", "value").agg(F.count(F.lit(1)).alias("w"))
-    part = Window.partitionBy(ROLLUP_KEY, "column")
-    upto = F.sum("w").over(part.orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
-    ranked = counts.withColumn("upto", upto).withColumn("n", F.sum("w").over(part))
-    lower = F.floor((F.col("n") + 1) / 2)
-    upper = F.floor(F.col("n") / 2) + 1
-
-    def holds(k: Column) -> Column:
+    group = [ROLLUP_KEY, "column"]
+    lo_q, hi_q = 0.5 - MEDIAN_BRACKET, 0.5 + MEDIAN_BRACKET
+    sketch = F.percentile_approx("value", [lo_q, hi_q], SKETCH_ACCURACY)
+    bracket = (long.groupBy(*group)
+               .agg(F.count(F.lit(1)).alias("n"), sketch.alias("q"))
+               .select(*group, "n", F.col("q")[0].alias("lo"), F.col("q")[1].alias("hi"))
+               .withColumn("k1", F.floor((F.col("n") + 1) / 2))
+               .withColumn("k2", F.floor(F.col("n") / 2) + 1))
+    value = F.col("value")
+    checked = (long.join(bracket, group, "inner")
+               .groupBy(*group)
+               .agg(F.count(F.when(value < F.col("lo"), 1)).alias("below"),
+                    F.count(F.when(value <= F.col("hi"), 1)).alias("upto_hi"),
+                    F.first("lo").alias("lo"), F.first("hi").alias("hi"),
+                    F.first("k1").alias("k1"), F.first("k2").alias("k2")))
+    holds = (F.col("below") < F.col("k1")) & (F.col("upto_hi") >= F.col("k2"))
+    ranges = checked.select(
+        *group, "k1", "k2",
+        F.when(holds, F.col("lo")).alias("lo"), F.when(holds, F.col("hi")).alias("hi"),
+        F.when(holds, F.col("below")).otherwise(F.lit(0)).alias("below"))
+    inside = (long.join(ranges, group, "inner")
+              .where(F.col("lo").isNull() | ((value >= F.col("lo")) & (value <= F.col("hi")))))
+    counts = (inside.groupBy(*group, "value", "below", "k1", "k2")
+              .agg(F.count(F.lit(1)).alias("w")))
+    upto = F.col("below") + F.sum("w").over(
+        Window.partitionBy(*group).orderBy("value")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counts.withColumn("upto", upto)
+
+    def holds_rank(k: Column) -> Column:
         return (F.col("upto") - F.col("w") < k) & (k <= F.col("upto"))
 
-    medians = (ranked.groupBy(ROLLUP_KEY, "column")
-               .agg(((F.max(F.when(holds(lower), F.col("value")))
-                      + F.max(F.when(holds(upper), F.col("value")))) / 2).alias("median")))
+    medians = (ranked.groupBy(*group)
+               .agg(((F.max(F.when(holds_rank(F.col("k1")), value))
+                      + F.max(F.when(holds_rank(F.col("k2")), value))) / 2).alias("median")))
     return (medians.groupBy(ROLLUP_KEY).pivot("column", columns)
             .agg(F.first("median")))
 

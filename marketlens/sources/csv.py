@@ -58,7 +58,7 @@ def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_exports(spark: SparkSession, folder: str,
-                     strip_tokens: tuple[str, ...] = ("olist_", "_dataset")) -> dict[str, DataFrame]:
+                     strip_tokens: tuple[str, ...] = ()) -> dict[str, DataFrame]:
     """Known marketplace tables of an export folder, keyed by table name, as text."""
     out = {}
     for stem, path in list_exports(spark, folder).items():
@@ -71,7 +71,7 @@ def read_csv_exports(spark: SparkSession, folder: str,
 
 
 def ingest_csv_exports(spark: SparkSession, folder: str, output_dir: str,
-                       strip_tokens: tuple[str, ...] = ("olist_", "_dataset"),
+                       strip_tokens: tuple[str, ...] = (),
                        strict: bool = False) -> DataFrame:
     """Type and write every known table of a CSV export folder; report counts."""
     return ingest_tables(spark, read_csv_exports(spark, folder, strip_tokens), output_dir,

@@ -287,3 +287,10 @@ def test_durations_ignore_daylight_saving_of_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert row["wait_time"] == pytest.approx(2 / 24)
     assert row["expected_wait_time"] == pytest.approx(238 + 0.5 / 24)
+
+
+def test_median_stays_exact_when_the_bracket_misses(spark, monkeypatch):
+    df = spark.createDataFrame([(f"p{k}", "x", float(v), 1) for k, v in enumerate([5, 1, 9, 3, 7, 2])],
+                               "product_id string, category string, v double, quantity bigint")
+    monkeypatch.setattr(rollups, "MEDIAN_BRACKET", 0.0)
+    assert rollups.category_rollup(df, "median").first()["v"] == 4.0
