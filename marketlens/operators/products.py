@@ -31,13 +31,13 @@ PRODUCT_ECONOMICS_COLUMNS = PRODUCT_FEATURE_COLUMNS + [
 def product_features(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Product attributes with the English category; untranslated products drop.
 
-    The translation table has one row per source category and a fixed, small
-    size, so it is broadcast.
+    The translation table has one row per source category; the planner
+    broadcasts it when its measured size is small.
     """
     names = translation.select(
         "product_category_name",
         F.col("product_category_name_english").alias("category"))
-    return (products.join(F.broadcast(names), "product_category_name", "inner")
+    return (products.join(names, "product_category_name", "inner")
             .withColumnsRenamed({"product_name_lenght": "product_name_length",
                                  "product_description_lenght": "product_description_length"})
             .select(*PRODUCT_FEATURE_COLUMNS))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.operators.blocks import safe_ratio
+from marketlens.operators.geo import item_distances
 from marketlens.operators.orders import DELIVERED, order_wait_time
 from marketlens.operators.sellers import SELLER_KEY
 
@@ -220,3 +221,38 @@ def approx_wait_percentiles_by_state(orders: DataFrame, customers: DataFrame,
             .agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"))
             .select("customer_state", "orders", F.col("_q")[0].alias("p50_wait"),
                     F.col("_q")[1].alias("p90_wait")))
+
+
+def seller_distance_summary(items: DataFrame, orders: DataFrame, customers: DataFrame,
+                            sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """How far each seller ships: located item rows and the mean, shortest and
+    longest seller-to-customer km over them (item rows with no distance are
+    counted in ``items`` only)."""
+    d = F.col("distance_km")
+    return (item_distances(items, orders, customers, sellers, geolocation)
+            .where(F.col("seller_id").isNotNull())
+            .groupBy("seller_id")
+            .agg(F.count(F.lit(1)).alias("items"), F.count(d).alias("located_items"),
+                 F.avg(d).alias("mean_km"), F.min(d).alias("min_km"), F.max(d).alias("max_km")))
+
+
+def category_delivery_delay(products: DataFrame, translation: DataFrame, items: DataFrame,
+                            orders: DataFrame) -> DataFrame:
+    """Lateness of delivered orders per English category: each order counts
+    once per category it contains; orders with an unknown delay are left out."""
+    names = translation.select("product_category_name",
+                               F.col("product_category_name_english").alias("category"))
+    cats = products.select("product_id", "product_category_name").join(
+        names, "product_category_name", "inner")
+    waits = order_wait_time(orders, delivered_only=True) \
+        .where(F.col("delay_vs_expected").isNotNull()).select("order_id", "delay_vs_expected")
+    pairs = (items.where(F.col("order_id").isNotNull()).select("order_id", "product_id")
+             .join(cats, "product_id", "inner")
+             .groupBy("category", "order_id").agg(F.count(F.lit(1)).alias("_units"))
+             .join(waits, "order_id", "inner"))
+    delay = F.col("delay_vs_expected")
+    return (pairs.groupBy("category")
+            .agg(F.count(F.lit(1)).alias("delivered_orders"),
+                 F.count(F.when(delay > 0, 1)).alias("late_orders"),
+                 F.avg(delay).alias("mean_delay"))
+            .withColumn("late_share", safe_ratio(F.col("late_orders"), F.col("delivered_orders"))))

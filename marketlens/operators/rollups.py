@@ -138,7 +138,7 @@ def top_products_by_category(products: DataFrame, translation: DataFrame, items:
     sales = (items.where(F.col("product_id").isNotNull()).groupBy("product_id")
              .agg(F.coalesce(F.sum("price"), F.lit(0.0)).alias("sales")))
     ranked = (products.select("product_id", "product_category_name")
-              .join(F.broadcast(names), "product_category_name", "inner")
+              .join(names, "product_category_name", "inner")
               .join(sales, "product_id", "inner")
               .withColumn("rank", F.row_number().over(
                   Window.partitionBy("category")

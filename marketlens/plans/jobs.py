@@ -380,6 +380,19 @@ def approx_wait_percentiles_by_state(spark: SparkSession, data_dir: str) -> Data
     return reports.approx_wait_percentiles_by_state(c.orders(), c.customers())
 
 
+def seller_distance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located items and mean, shortest and longest shipping distance per seller."""
+    c = Catalog(spark, data_dir)
+    return reports.seller_distance_summary(c.items(), c.orders(), c.customers(), c.sellers(),
+                                           c.geolocation())
+
+
+def category_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders, late orders, mean delay and late share per English category."""
+    c = Catalog(spark, data_dir)
+    return reports.category_delivery_delay(c.products(), c.translation(), c.items(), c.orders())
+
+
 # Audits and ingest ----------------------------------------------------------
 
 def _raw_tables(spark: SparkSession, data_dir: str) -> dict:
