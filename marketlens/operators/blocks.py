@@ -2,10 +2,9 @@
 
 Both entities are summarised from item rows in two steps:
 
-1. ``entity_order_facts``: item rows, optionally left-joined to their order and
-   to a per-order review summary, collapsed to one row per (entity, order).
-   The join and the collapse both run on ``order_id`` partitioning, so the item
-   rows are shuffled once.
+1. ``entity_order_facts``: item rows collapsed to one row per (entity, order)
+   with map-side partial aggregation, then left-joined to their order and to a
+   per-order review summary on ``order_id``.
 2. The entity tables aggregate those pair rows by entity id. A hot seller or
    product only adds partial aggregates per partition to the final shuffle.
 
@@ -19,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.expressions import REVIEW_COSTS, days_between, review_cost
+from marketlens.functions.expressions import (REVIEW_COSTS, SECONDS_PER_DAY, days_between,
+                                              review_cost, seconds_between)
 
 DELIVERED = "delivered"
 
@@ -40,6 +40,12 @@ def order_review_summary(reviews: DataFrame, costs: dict[int, float] | None = No
                  F.sum(review_cost(score, costs or REVIEW_COSTS)).alias("review_cost")))
 
 
+def _epoch_seconds(col: str):
+    """Exact seconds since 1970-01-01 00:00:00 of a zone-less time, as a decimal."""
+    return seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(col)) \
+        .cast("decimal(20,6)")
+
+
 def entity_order_facts(items: DataFrame, key: str, orders: DataFrame | None = None,
                        review_summary: DataFrame | None = None) -> DataFrame:
     """One row per (entity ``key``, order_id) of the item rows.
@@ -51,27 +57,43 @@ def entity_order_facts(items: DataFrame, key: str, orders: DataFrame | None = No
     pair's delivered item rows), approved_at.
     With ``review_summary``: its columns for the order (NULL when none).
     Item rows with a NULL ``key`` are dropped.
+
+    Item rows are collapsed per (entity, order) with map-side partial
+    aggregation *before* they meet the orders, so repeated rows and crowded
+    orders shrink before any shuffle. The carrier delay of a pair is then
+    exact: (rows with a limit) * carrier time - sum of limit times, in decimal
+    seconds.
     """
-    rows = items.where(F.col(key).isNotNull())
-    aggs = [F.count(F.lit(1)).alias("units"),
-            F.sum("price").alias("price_sum"),
-            F.count("price").alias("price_count")]
+    limit = _epoch_seconds("shipping_limit_date")
+    facts = (items.where(F.col(key).isNotNull())
+             .groupBy(key, "order_id")
+             .agg(F.count(F.lit(1)).alias("units"),
+                  F.sum("price").alias("price_sum"),
+                  F.count("price").alias("price_count"),
+                  F.sum(limit).alias("_limit_sum"),
+                  F.count(limit).alias("_limit_count")))
     if orders is not None:
         o = orders.select(
             "order_id",
             (F.col("order_status") == DELIVERED).alias("_delivered"),
             days_between("order_purchase_timestamp",
                          "order_delivered_customer_date").alias("_wait"),
-            "order_delivered_carrier_date", "order_approved_at")
-        rows = rows.join(o, "order_id", "left")
-        delay = F.when(F.col("_delivered"),
-                       days_between("shipping_limit_date", "order_delivered_carrier_date"))
-        aggs += [F.max(F.coalesce(F.col("_delivered"), F.lit(False))).alias("is_delivered"),
-                 F.max(F.when(F.col("_delivered"), F.col("_wait"))).alias("wait_days"),
-                 F.sum(delay).alias("carrier_delay_sum"),
-                 F.count(delay).alias("carrier_delay_count"),
-                 F.max("order_approved_at").alias("approved_at")]
-    facts = rows.groupBy(key, "order_id").agg(*aggs)
+            _epoch_seconds("order_delivered_carrier_date").alias("_carrier"),
+            "order_approved_at")
+        delivered = F.coalesce(F.col("_delivered"), F.lit(False))
+        with_delay = delivered & F.col("_carrier").isNotNull() & (F.col("_limit_count") > 0)
+        delay_seconds = F.col("_limit_count") * F.col("_carrier") - F.col("_limit_sum")
+        facts = (facts.join(o, "order_id", "left")
+                 .select(key, "order_id", "units", "price_sum", "price_count",
+                         delivered.alias("is_delivered"),
+                         F.when(delivered, F.col("_wait")).alias("wait_days"),
+                         F.when(with_delay, delay_seconds.cast("double") / F.lit(SECONDS_PER_DAY))
+                          .alias("carrier_delay_sum"),
+                         F.when(with_delay, F.col("_limit_count")).otherwise(F.lit(0))
+                          .alias("carrier_delay_count"),
+                         F.col("order_approved_at").alias("approved_at")))
+    else:
+        facts = facts.drop("_limit_sum", "_limit_count")
     if review_summary is not None:
         facts = facts.join(review_summary, "order_id", "left")
     return facts

@@ -93,13 +93,15 @@ def order_training(orders: DataFrame, items: DataFrame, reviews: DataFrame,
                    & F.col("expected_wait_time").isNotNull()
                    & F.col("order_status").isNotNull()))
     flags = order_review_flags(reviews.where(F.col("review_score").isNotNull()))
-    out = base.join(flags, "order_id", "inner").join(item_totals(items), "order_id", "inner")
+    # Orders meet their (unique) item totals first; the review fan-out is the
+    # last join, so adaptive execution may split a skewed review partition.
+    out = base.join(item_totals(items), "order_id", "inner")
     cols = list(ORDER_TRAINING_COLUMNS)
     if distance is not None:
         out = out.join(distance.where(F.col("distance_seller_customer").isNotNull()),
                        "order_id", "inner")
         cols.append("distance_seller_customer")
-    return out.select(*cols)
+    return out.join(flags, "order_id", "inner").select(*cols)
 
 
 def order_training_with_distance(orders: DataFrame, items: DataFrame, reviews: DataFrame,
