@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import haversine_km
@@ -29,18 +29,10 @@ def _located(df: DataFrame, zip_col: str, centroids: DataFrame, prefix: str) ->
     return df.join(c, zip_col, "left")
 
 
-def item_distances(items: DataFrame, orders: DataFrame, customers: DataFrame,
-                   sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
-    """Seller-to-customer km per item row and per sellers row of its seller.
-
-    Coordinates are attached at the grain of each dimension first (sellers and
-    customers get their centroids, orders get their customer's point), so the
-    item rows take part in only two joins: on ``seller_id`` (a hot seller is
-    split by adaptive skew handling, or the seller side is broadcast when its
-    measured size allows) and then on ``order_id``, whose partitioning a
-    per-order aggregate can reuse.
-    Columns: order_id, order_item_id, seller_id, distance_km.
-    """
+def _points(orders: DataFrame, customers: DataFrame, sellers: DataFrame,
+            geolocation: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(seller_id, seller_lat, seller_lng) per sellers row and
+    (order_id, customer_lat, customer_lng) per order with a customer row."""
     centroids = zip_centroids(geolocation)
     seller_points = _located(
         sellers.select("seller_id", "seller_zip_code_prefix")
@@ -52,22 +44,47 @@ def item_distances(items: DataFrame, orders: DataFrame, customers: DataFrame,
     order_points = (orders.select("order_id", "customer_id")
                     .join(customer_points, "customer_id", "inner")
                     .drop("customer_id"))
+    return seller_points, order_points
+
+
+def _distance() -> Column:
+    return haversine_km(F.col("seller_lng"), F.col("seller_lat"),
+                        F.col("customer_lng"), F.col("customer_lat"))
+
+
+def item_distances(items: DataFrame, orders: DataFrame, customers: DataFrame,
+                   sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """Seller-to-customer km per item row and per sellers row of its seller.
+
+    Coordinates are attached at the grain of each dimension first (sellers and
+    customers get their centroids, orders get their customer's point), so the
+    item rows take part in only two joins: on ``seller_id`` (a hot seller is
+    split by adaptive skew handling, or the seller side is broadcast when its
+    measured size allows) and then on ``order_id``.
+    Columns: order_id, order_item_id, seller_id, distance_km.
+    """
+    seller_points, order_points = _points(orders, customers, sellers, geolocation)
     rows = (items.select("order_id", "order_item_id", "seller_id")
             .join(seller_points, "seller_id", "left")
             .join(order_points, "order_id", "left"))
-    return rows.select(
-        "order_id", "order_item_id", "seller_id",
-        haversine_km(F.col("seller_lng"), F.col("seller_lat"),
-                     F.col("customer_lng"), F.col("customer_lat")).alias("distance_km"))
+    return rows.select("order_id", "order_item_id", "seller_id", _distance().alias("distance_km"))
 
 
 def order_distance(items: DataFrame, orders: DataFrame, customers: DataFrame,
                    sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """Mean seller-to-customer km over the item rows of each order, any status.
 
-    Unlocated item rows are skipped; NULL when none is located.
+    Unlocated item rows are skipped; NULL when none is located. Item rows are
+    first counted per (order, seller) on the map side, so repeated rows and
+    crowded orders are one weighted row each before any join; each sellers
+    row of the seller then contributes its distance with that weight.
     """
-    return (item_distances(items, orders, customers, sellers, geolocation)
-            .where(F.col("order_id").isNotNull())
+    seller_points, order_points = _points(orders, customers, sellers, geolocation)
+    pairs = (items.where(F.col("order_id").isNotNull())
+             .groupBy("order_id", "seller_id").agg(F.count(F.lit(1)).alias("n")))
+    d = _distance()
+    return (pairs.join(seller_points, "seller_id", "left")
+            .join(order_points, "order_id", "left")
             .groupBy("order_id")
-            .agg(F.avg("distance_km").alias("distance_seller_customer")))
+            .agg((F.sum(d * F.col("n")) / F.sum(F.when(d.isNotNull(), F.col("n"))))
+                 .alias("distance_seller_customer")))
