@@ -9,6 +9,8 @@ sort-based window (which spills to disk) finds the two middle ranks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,16 +104,23 @@ def _exact_medians(df: DataFrame, columns: list[str]) -> DataFrame:
             .agg(F.first("median")))
 
 
-def category_rollup(economics: DataFrame, how: str = "mean") -> DataFrame:
+def category_rollup(economics: DataFrame,
+                    how: str | Callable[[Column], Column] = "mean") -> DataFrame:
     """Per category, ``how`` over every numeric column; quantity summed.
 
     ``how`` is one of mean, median (exact), approx_median, sum, min, max,
-    count, nunique, std (sample) or var (sample). Each product weighs the same.
+    count, nunique, std (sample) or var (sample), or a function from a column
+    to an aggregate column (for example ``lambda c: F.kurtosis(c)``). Each
+    product weighs the same.
     """
-    if how not in AGGREGATIONS:
-        raise ValueError(f"unsupported aggregation {how!r}; choose from {AGGREGATIONS}")
     columns = numeric_columns(economics)
     rows = economics.where(F.col(ROLLUP_KEY).isNotNull())
+    if callable(how):
+        aggs = [F.sum(c).cast("bigint").alias(c) if c == ALWAYS_SUMMED
+                else how(F.col(c)).alias(c) for c in columns]
+        return rows.groupBy(ROLLUP_KEY).agg(*aggs).select(ROLLUP_KEY, *columns)
+    if how not in AGGREGATIONS:
+        raise ValueError(f"unsupported aggregation {how!r}; choose from {AGGREGATIONS}")
     if how != "median":
         aggs = [F.sum(c).cast("bigint").alias(c) if c == ALWAYS_SUMMED else _agg_expr(how, c)
                 for c in columns]

@@ -294,3 +294,12 @@ def test_median_stays_exact_when_the_bracket_misses(spark, monkeypatch):
                                "product_id string, category string, v double, quantity bigint")
     monkeypatch.setattr(rollups, "MEDIAN_BRACKET", 0.0)
     assert rollups.category_rollup(df, "median").first()["v"] == 4.0
+
+
+def test_rollup_accepts_named_and_callable_aggregations(spark):
+    df = spark.createDataFrame([("a", "x", 1.0, 1), ("b", "x", 3.0, 2), ("c", "y", 5.0, 3)],
+                               "product_id string, category string, v double, quantity bigint")
+    got = {r["category"]: r for r in rollups.category_rollup(df, lambda c: F.max(c) - F.min(c)).collect()}
+    assert (got["x"]["v"], got["x"]["quantity"]) == (2.0, 3)
+    for how in ("sum", "min", "max", "count", "nunique", "std", "var", "approx_median"):
+        assert rollups.category_rollup(df, how).count() == 2
