@@ -56,9 +56,7 @@ def order_price_freight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the delivered-order training table."""
-    c = Catalog(spark, data_dir)
-    df = orders.order_training(c.orders(), c.items(), c.reviews(), delivered_only=True)
-    return write_table(df, "order_training_table")
+    return write_table(build_order_training(spark, data_dir), "order_training_table")
 
 
 def order_training_all_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,21 +275,22 @@ PRODUCT_FEATURES = ["wait_time", "price", "product_photos_qty", "product_descrip
                     "product_weight_g", "n_orders"]
 
 
-def _order_training_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_order_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered-order training plan, not written."""
     c = Catalog(spark, data_dir)
     return orders.order_training(c.orders(), c.items(), c.reviews(), delivered_only=True)
 
 
 def significant_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares of review score on order features: terms significant at 5%."""
-    return stats.significant_coefficients(_order_training_plan(spark, data_dir), "review_score",
+    return stats.significant_coefficients(build_order_training(spark, data_dir), "review_score",
                                           ORDER_FEATURES, "gaussian", 0.05)
 
 
 def significant_coefficients_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression of the one-star flag on order features: terms
     significant at 5%."""
-    return stats.significant_coefficients(_order_training_plan(spark, data_dir),
+    return stats.significant_coefficients(build_order_training(spark, data_dir),
                                           "dim_is_one_star", ORDER_FEATURES, "binomial", 0.05)
 
 
@@ -309,7 +308,7 @@ def product_review_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grouped_kde(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curve of delivery time per review score."""
-    return stats.grouped_kde(_order_training_plan(spark, data_dir), "wait_time", "review_score")
+    return stats.grouped_kde(build_order_training(spark, data_dir), "wait_time", "review_score")
 
 
 def wait_time_density_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,7 +425,7 @@ def feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the order, product, seller and review feature tables in
     one run (each replaced whole) and report their row counts."""
     plans = {
-        "order_training_table": _order_training_plan(spark, data_dir),
+        "order_training_table": build_order_training(spark, data_dir),
         "product_economics": build_product_economics(spark, data_dir),
         "seller_economics": build_seller_economics(spark, data_dir),
         "review_training_table": build_review_training(spark, data_dir),

@@ -14,7 +14,7 @@ RELATIONAL = ["order_training_table", "order_training_with_distance", "seller_ec
 BUILDERS = {"seller_economics": jobs.build_seller_economics,
             "product_economics": jobs.build_product_economics,
             "review_training_table": jobs.build_review_training,
-            "order_training_table": jobs._order_training_plan}
+            "order_training_table": jobs.build_order_training}
 
 
 def _plan(df):

@@ -39,7 +39,7 @@ def _logit(x, y, iters=100):
 
 @pytest.fixture(scope="module")
 def training(spark):
-    return jobs._order_training_plan(spark, data_dir("sf0.01")).toPandas()
+    return jobs.build_order_training(spark, data_dir("sf0.01")).toPandas()
 
 
 def test_least_squares_matches_numpy(spark, training):
