@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.sources.ingest import ingest_tables, table_name
-from marketlens.sources.schemas import RAW_SCHEMAS
 
 # Text that the common CSV readers treat as a missing value (exact match).
 NA_SPELLINGS: tuple[str, ...] = (
@@ -59,14 +58,14 @@ def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv_exports(spark: SparkSession, folder: str,
                      strip_tokens: tuple[str, ...] = ()) -> dict[str, DataFrame]:
-    """Known marketplace tables of an export folder, keyed by table name, as text."""
+    """Every export of a folder, keyed by table name (stem without the strip
+    tokens), as text columns. Two exports with one name are an error."""
     out = {}
     for stem, path in list_exports(spark, folder).items():
         name = table_name(stem, strip_tokens)
         if name in out:
             raise ValueError(f"two exports map to table {name!r}")
-        if name in RAW_SCHEMAS:
-            out[name] = read_csv_table(spark, path)
+        out[name] = read_csv_table(spark, path)
     return out
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from marketlens.functions.expressions import unparsable_time
 from marketlens.sources.catalog import typed_columns
-from marketlens.sources.schemas import TABLE_NAMES, TIME_COLUMNS
+from marketlens.sources.schemas import RAW_SCHEMAS, TABLE_NAMES, TIME_COLUMNS
 
 INGEST_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType(), False),
@@ -48,7 +48,8 @@ def ingest_tables(spark: SparkSession, raw: dict[str, DataFrame], output_dir: st
     """Type and write every table of ``raw`` under ``output_dir``/<table name>.
 
     Returns one row per table: table_name, rows_read, rows_written,
-    bad_timestamps. Nothing is dropped or de-duplicated.
+    bad_timestamps. Nothing is dropped or de-duplicated. Tables other than the
+    eight declared ones are written with the columns they were read with.
     """
     names = {}
     for stem in raw:
@@ -60,10 +61,12 @@ def ingest_tables(spark: SparkSession, raw: dict[str, DataFrame], output_dir: st
     for stem, df in raw.items():
         name = names[stem]
         obs = Observation(f"ingest_{name}")
+        # Tables without a declared schema are kept as they were read.
+        columns = typed_columns(df, name, strict) if name in RAW_SCHEMAS else df.columns
         typed = (df.withColumn("_bad", bad_time_count(df, name))
                  .observe(obs, F.count(F.lit(1)).alias("rows"),
                           F.coalesce(F.sum("_bad"), F.lit(0)).alias("bad"))
-                 .select(*typed_columns(df, name, strict)))
+                 .select(*columns))
         path = f"{output_dir.rstrip('/')}/{name}"
         typed.write.mode("overwrite").parquet(path)
         metrics = obs.get

@@ -55,8 +55,10 @@ def test_csv_exports_round_trip(spark, scratch_dir):
         f.write("c1,u1,01037,sao paulo,SP\n")
     with open(os.path.join(exports, "notes.txt"), "w") as f:
         f.write("not a table\n")
+    with open(os.path.join(exports, "shop_campaigns_dataset.csv"), "w", newline="") as f:
+        f.write("campaign,budget\nspring,100\n")
     tables = read_csv_exports(spark, exports, ("shop_", "_dataset"))
-    assert sorted(tables) == ["customers", "order_reviews"]
+    assert sorted(tables) == ["campaigns", "customers", "order_reviews"]
     out = os.path.join(scratch_dir, "typed")
     report = {r["table_name"]: r for r in ingest_csv_exports(
         spark, exports, out, ("shop_", "_dataset")).collect()}
@@ -68,3 +70,6 @@ def test_csv_exports_round_trip(spark, scratch_dir):
     assert revs["r2"]["review_score"] is None and revs["r2"]["review_comment_message"] == "  spaced  "
     cust = spark.read.parquet(os.path.join(out, "customers")).first()
     assert cust["customer_zip_code_prefix"] == 1037
+    assert spark.read.parquet(os.path.join(out, "campaigns")).first()["budget"] == "100"
+    with pytest.raises(ValueError, match="two exports"):
+        read_csv_exports(spark, exports, ("shop_", "_dataset", "campaigns", "customers"))
