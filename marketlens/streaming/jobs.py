@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens.functions.expressions import REVIEW_COSTS
@@ -51,6 +53,12 @@ def _locations(spark: SparkSession, job: str, source_id: str) -> tuple[str, str]
     return f"{checkpoint_root(spark)}/marketlens/{job}/{ck_tag}", out
 
 
+def _sink(table: ChangelogTable):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(batch, batch_id)
+    return write
+
+
 def run_to_table(updates: DataFrame, table: ChangelogTable, checkpoint: str,
                  output_mode: str = "update") -> None:
     """Process everything available now into ``table`` and stop.
@@ -58,15 +66,41 @@ def run_to_table(updates: DataFrame, table: ChangelogTable, checkpoint: str,
     Each micro-batch's changed rows become one changelog batch; the batch id
     comes from the stream, so a replay after a failure rewrites the same batch.
     """
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
-
     query = (updates.writeStream.outputMode(output_mode)
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(sink).trigger(availableNow=True).start())
+             .foreachBatch(_sink(table)).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+@dataclass
+class IncrementalJob:
+    """A stream of changed rows, the changelog table it keeps and its checkpoint.
+
+    ``run_available()`` processes what has arrived and returns the current
+    result (for scheduled runs); ``start(interval)`` keeps the table updated
+    as rows arrive and returns the running query. Both share one checkpoint,
+    so either may take over from the other.
+    """
+
+    updates: DataFrame
+    table: ChangelogTable
+    checkpoint: str
+    finish: Callable[[DataFrame], DataFrame] | None = None
+
+    def current(self) -> DataFrame:
+        rows = self.table.current()
+        return self.finish(rows) if self.finish else rows
+
+    def run_available(self) -> DataFrame:
+        run_to_table(self.updates, self.table, self.checkpoint)
+        return self.current()
+
+    def start(self, interval: str = "1 minute") -> StreamingQuery:
+        return (self.updates.writeStream.outputMode("update")
+                .option("checkpointLocation", self.checkpoint)
+                .foreachBatch(_sink(self.table)).trigger(processingTime=interval).start())
+
+
 # Order totals -----------------------------------------------------------------
 
 ORDER_TOTALS_SCHEMA = T.StructType([
@@ -98,14 +132,19 @@ def order_totals_updates(items: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("freight_value"), F.lit(0.0)).alias("freight_value")))
 
 
+def order_totals_job(spark: SparkSession, source: str,
+                     file_glob: str | None = None) -> IncrementalJob:
+    """Per-order totals kept from appended item files."""
+    checkpoint, out = _locations(spark, "order_totals", f"{source}|{file_glob}")
+    return IncrementalJob(
+        order_totals_updates(stream_table(spark, source, "order_items", file_glob)),
+        ChangelogTable(spark, out, ["order_id"], ORDER_TOTALS_SCHEMA), checkpoint)
+
+
 def streaming_order_totals(spark: SparkSession, source: str, file_glob: str | None = None
                            ) -> DataFrame:
-    """Keep per-order totals current from appended item files; return them."""
-    checkpoint, out = _locations(spark, "order_totals", f"{source}|{file_glob}")
-    table = ChangelogTable(spark, out, ["order_id"], ORDER_TOTALS_SCHEMA)
-    run_to_table(order_totals_updates(stream_table(spark, source, "order_items", file_glob)),
-                 table, checkpoint)
-    return table.current()
+    """Bring per-order totals up to date with the item files; return them."""
+    return order_totals_job(spark, source, file_glob).run_available()
 
 
 # Seller sales -------------------------------------------------------------------
@@ -123,14 +162,19 @@ def seller_sales_updates(items: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("price"), F.lit(0.0)).alias("sales")))
 
 
+def seller_sales_job(spark: SparkSession, source: str,
+                     file_glob: str | None = None) -> IncrementalJob:
+    """Per-seller orders, units and sales kept from appended item files."""
+    checkpoint, out = _locations(spark, "seller_sales", f"{source}|{file_glob}")
+    return IncrementalJob(
+        seller_sales_updates(stream_table(spark, source, "order_items", file_glob)),
+        ChangelogTable(spark, out, ["seller_id"], SELLER_SALES_SCHEMA), checkpoint)
+
+
 def streaming_seller_sales(spark: SparkSession, source: str, file_glob: str | None = None
                            ) -> DataFrame:
-    """Keep per-seller orders, units and sales current; return them."""
-    checkpoint, out = _locations(spark, "seller_sales", f"{source}|{file_glob}")
-    table = ChangelogTable(spark, out, ["seller_id"], SELLER_SALES_SCHEMA)
-    run_to_table(seller_sales_updates(stream_table(spark, source, "order_items", file_glob)),
-                 table, checkpoint)
-    return table.current()
+    """Bring per-seller orders, units and sales up to date; return them."""
+    return seller_sales_job(spark, source, file_glob).run_available()
 
 
 # Daily order status ---------------------------------------------------------------
@@ -148,14 +192,20 @@ def daily_order_status_updates(orders: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("long").alias("orders")))
 
 
+def daily_order_status_job(spark: SparkSession, source: str,
+                           file_glob: str | None = None) -> IncrementalJob:
+    """Orders per purchase day and status kept from appended order files."""
+    checkpoint, out = _locations(spark, "daily_order_status", f"{source}|{file_glob}")
+    return IncrementalJob(
+        daily_order_status_updates(stream_table(spark, source, "shop_orders", file_glob)),
+        ChangelogTable(spark, out, ["purchase_date", "order_status"], DAILY_STATUS_SCHEMA),
+        checkpoint)
+
+
 def streaming_daily_order_status(spark: SparkSession, source: str,
                                  file_glob: str | None = None) -> DataFrame:
-    """Keep orders per purchase day and status current; return them."""
-    checkpoint, out = _locations(spark, "daily_order_status", f"{source}|{file_glob}")
-    table = ChangelogTable(spark, out, ["purchase_date", "order_status"], DAILY_STATUS_SCHEMA)
-    run_to_table(daily_order_status_updates(stream_table(spark, source, "shop_orders", file_glob)),
-                 table, checkpoint)
-    return table.current()
+    """Bring orders per purchase day and status up to date; return them."""
+    return daily_order_status_job(spark, source, file_glob).run_available()
 
 
 # Product review cost ---------------------------------------------------------------
@@ -233,15 +283,24 @@ def product_review_cost_from_pairs(pairs: DataFrame) -> DataFrame:
             .where(F.col("_rows") > 0).drop("_rows"))
 
 
-def streaming_product_review_cost(spark: SparkSession, items_source: str, reviews_source: str,
-                                  items_glob: str | None = None,
-                                  reviews_glob: str | None = None) -> DataFrame:
-    """Keep per-pair review summaries current from item and review files;
-    return the product review shares, mean score and cost."""
+def product_review_cost_job(spark: SparkSession, items_source: str, reviews_source: str,
+                            items_glob: str | None = None,
+                            reviews_glob: str | None = None) -> IncrementalJob:
+    """Per-pair review summaries kept from item and review files; the current
+    result is the product review shares, mean score and cost."""
     checkpoint, out = _locations(spark, "product_review_cost",
                                  f"{items_source}|{items_glob}|{reviews_source}|{reviews_glob}")
-    table = ChangelogTable(spark, out, ["order_id", "product_id"], PAIR_REVIEW_SCHEMA)
     items = stream_table(spark, items_source, "order_items", items_glob)
     reviews = stream_table(spark, reviews_source, "order_reviews", reviews_glob)
-    run_to_table(pair_review_updates(items, reviews), table, checkpoint)
-    return product_review_cost_from_pairs(table.current())
+    return IncrementalJob(
+        pair_review_updates(items, reviews),
+        ChangelogTable(spark, out, ["order_id", "product_id"], PAIR_REVIEW_SCHEMA),
+        checkpoint, product_review_cost_from_pairs)
+
+
+def streaming_product_review_cost(spark: SparkSession, items_source: str, reviews_source: str,
+                                  items_glob: str | None = None,
+                                  reviews_glob: str | None = None) -> DataFrame:
+    """Bring product review shares, mean score and cost up to date; return them."""
+    return product_review_cost_job(spark, items_source, reviews_source, items_glob,
+                                   reviews_glob).run_available()

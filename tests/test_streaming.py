@@ -73,3 +73,22 @@ def test_reviews_arriving_before_items_still_count(spark, scratch_dir):
     revs = type_table(spark.read.parquet(os.path.join(src, "order_reviews.parquet")), "order_reviews")
     expected = products.product_review_score(items, revs, with_cost=True)
     assert _rows(got) == _rows(expected, got.columns)
+
+
+def test_running_stream_updates_the_table_as_files_arrive(spark, scratch_dir):
+    src = data_dir("odd")
+    inbox = os.path.join(scratch_dir, "live_items")
+    pieces = _pieces(spark, "order_items", src, 2)
+    pieces[0].write.mode("append").parquet(inbox)
+    job = sj.seller_sales_job(spark, inbox)
+    query = job.start("1 second")
+    try:
+        query.processAllAvailable()
+        pieces[1].write.mode("append").parquet(inbox)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    items = type_table(spark.read.parquet(os.path.join(src, "order_items.parquet")), "order_items")
+    batch = sellers.seller_quantity(items).join(sellers.seller_sales(items), "seller_id")
+    got = job.current()
+    assert _rows(got) == _rows(batch, got.columns)
