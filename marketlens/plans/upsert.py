@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from marketlens.streaming.changelog import ChangelogTable
+from marketlens.streaming.changelog import DELETED, ChangelogTable
 
 
-def merge_into(table: ChangelogTable, source: DataFrame) -> dict[str, DataFrame]:
+def merge_into(table: ChangelogTable, source: DataFrame) -> dict[str, int]:
     """Make ``table`` hold exactly the rows of ``source``, writing only changes.
 
     Keys new in ``source`` are inserted, keys whose values differ are updated,
@@ -18,7 +18,8 @@ def merge_into(table: ChangelogTable, source: DataFrame) -> dict[str, DataFrame]
     rewritten. The change becomes batch ``last + 1`` of the changelog: a run
     stopped before its commit left no visible batch, so rerunning rewrites the
     same batch, and a second run finds nothing to change.
-    Returns the written ``changed`` rows and ``deleted`` keys (for counting).
+    Returns the numbers of inserted, updated and deleted keys, counted while
+    the change is written.
     """
     key = table.key
     values = [f.name for f in table.schema.fields if f.name not in key]
@@ -32,7 +33,17 @@ def merge_into(table: ChangelogTable, source: DataFrame) -> dict[str, DataFrame]
     differs = reduce(lambda a, b: a | b,
                      [~F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")) for c in values],
                      F.lit(False))
-    changed = joined.where(in_source & (~in_target | differs)).select("s.*")
-    deleted = joined.where(~in_source & in_target).select(*[F.col(f"t.{k}").alias(k) for k in key])
-    table.write_batch(changed, table.last_batch() + 1, deleted)
-    return {"changed": changed, "deleted": deleted}
+    action = (F.when(in_source & ~in_target, F.lit("insert"))
+              .when(in_source & differs, F.lit("update"))
+              .when(~in_source & in_target, F.lit("delete")))
+    merged = joined.select(
+        *[F.when(in_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
+          for c in [f.name for f in table.schema.fields]],
+        action.alias("_action")).where(F.col("_action").isNotNull())
+    obs = Observation("merge")
+    merged = merged.observe(obs, *[F.count(F.when(F.col("_action") == a, 1)).alias(a)
+                                   for a in ("insert", "update", "delete")])
+    log_rows = (merged.withColumn(DELETED, F.col("_action") == "delete")
+                .drop("_action"))
+    table.write_log(log_rows, table.last_batch() + 1)
+    return {k: int(v) for k, v in obs.get.items()}

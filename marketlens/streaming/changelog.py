@@ -32,8 +32,8 @@ class ChangelogTable:
             T.StructField(DELETED, T.BooleanType(), True),
             T.StructField(BATCH, T.LongType(), True)])
 
-    def write_batch(self, rows: DataFrame, batch_id: int, deleted_keys: DataFrame | None = None):
-        """Record ``rows`` (full rows, upserted) and ``deleted_keys`` as batch ``batch_id``."""
+    def changes(self, rows: DataFrame, deleted_keys: DataFrame | None = None) -> DataFrame:
+        """Log rows for upserted ``rows`` (full rows) and ``deleted_keys``."""
         cols = [f.name for f in self.schema.fields]
         out = rows.select(*cols).withColumn(DELETED, F.lit(False))
         if deleted_keys is not None:
@@ -41,10 +41,18 @@ class ChangelogTable:
                 F.col(f.name) if f.name in self.key else F.lit(None).cast(f.dataType).alias(f.name)
                 for f in self.schema.fields]).withColumn(DELETED, F.lit(True))
             out = out.unionByName(tomb)
-        (out.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
+        return out
+
+    def write_log(self, log_rows: DataFrame, batch_id: int) -> None:
+        """Write ``log_rows`` (from ``changes``) as batch ``batch_id``, replacing it."""
+        (log_rows.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH).parquet(self.path))
 
+    def write_batch(self, rows: DataFrame, batch_id: int, deleted_keys: DataFrame | None = None):
+        """Record ``rows`` (full rows, upserted) and ``deleted_keys`` as batch ``batch_id``."""
+        self.write_log(self.changes(rows, deleted_keys), batch_id)
+
     def log(self) -> DataFrame:
         """Every recorded row with its batch id (empty before the first write)."""
         try:

@@ -19,17 +19,16 @@ def test_merge_inserts_updates_deletes_and_is_idempotent(spark, scratch_dir):
     table = ChangelogTable(spark, os.path.join(scratch_dir, "t"), ["k", "city"],
                            spark.createDataFrame([], schema).schema)
     first = spark.createDataFrame([("a", "x", 1.0), ("b", "y", 2.0), ("c", None, 3.0)], schema)
-    upsert.merge_into(table, first)
+    assert upsert.merge_into(table, first) == {"insert": 3, "update": 0, "delete": 0}
     assert _rows(table.current()) == _rows(first)
     batches = table.last_batch()
-    upsert.merge_into(table, first)
+    assert upsert.merge_into(table, first) == {"insert": 0, "update": 0, "delete": 0}
     assert table.last_batch() == batches
     second = spark.createDataFrame([("a", "x", 1.0), ("b", "y", 5.0), ("d", "z", None),
                                     ("c", None, 3.0)], schema).where(F.col("k") != "c")
     result = upsert.merge_into(table, second)
     assert _rows(table.current()) == _rows(second)
-    assert result["deleted"].count() == 1
-    assert sorted(r["k"] for r in result["changed"].collect()) == ["b", "d"]
+    assert result == {"insert": 1, "update": 1, "delete": 1}
 
 
 def test_seller_economics_upsert_holds_the_recomputed_rows(spark):
