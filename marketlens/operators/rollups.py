@@ -48,7 +48,22 @@ MEDIAN_BRACKET = 0.01
 SKETCH_ACCURACY = 10000
 
 
-def _exact_medians(df: DataFrame, columns: list[str]) -> DataFrame:
+def _unpivot(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(category, column, value) for every non-NULL value of ``columns``.
+
+    Several passes read these values; a reliable checkpoint (in the shared
+    checkpoint folder) computes the input plan once and cuts its lineage.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
+        for c in columns])).alias("kv")
+    return (df.select(ROLLUP_KEY, pairs)
+            .select(ROLLUP_KEY, "kv.column", "kv.value")
+            .where(F.col("value").isNotNull())
+            .checkpoint(eager=True))
+
+
+def _exact_medians(long: DataFrame, columns: list[str]) -> DataFrame:
     """(category, <column>...) exact medians: mean of the two middle values.
 
     No group is gathered whole into one task. Per (category, column), a
@@ -59,12 +74,7 @@ def _exact_medians(df: DataFrame, columns: list[str]) -> DataFrame:
     not hold both middle ranks (possible only through sketch error) is
     searched over its whole range, so the result stays exact.
     """
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
-        for c in columns])).alias("kv")
-    long = (df.select(ROLLUP_KEY, pairs)
-            .select(ROLLUP_KEY, "kv.column", "kv.value")
-            .where(F.col("value").isNotNull()))
+    long = long.where(F.col("column").isin(*columns))
     group = [ROLLUP_KEY, "column"]
     lo_q, hi_q = 0.5 - MEDIAN_BRACKET, 0.5 + MEDIAN_BRACKET
     sketch = F.percentile_approx("value", [lo_q, hi_q], SKETCH_ACCURACY)
@@ -126,9 +136,12 @@ def category_rollup(economics: DataFrame,
                 for c in columns]
         return rows.groupBy(ROLLUP_KEY).agg(*aggs).select(ROLLUP_KEY, *columns)
     others = [c for c in columns if c != ALWAYS_SUMMED]
-    base = rows.groupBy(ROLLUP_KEY).agg(F.sum(ALWAYS_SUMMED).cast("bigint").alias(ALWAYS_SUMMED))
-    medians = _exact_medians(rows, others)
-    out = base.join(medians, ROLLUP_KEY, "left")
+    long = _unpivot(rows, columns)
+    base = (long.where(F.col("column") == ALWAYS_SUMMED).groupBy(ROLLUP_KEY)
+            .agg(F.sum("value").cast("bigint").alias(ALWAYS_SUMMED)))
+    categories = long.select(ROLLUP_KEY).distinct()
+    medians = _exact_medians(long, others)
+    out = (categories.join(base, ROLLUP_KEY, "left").join(medians, ROLLUP_KEY, "left"))
     return out.select(ROLLUP_KEY, *[F.col(c).cast("double").alias(c) if c != ALWAYS_SUMMED
                                     else F.col(c) for c in columns])
 
