@@ -25,15 +25,18 @@ def wait_time_columns() -> list[Column]:
             positive_part(wait - expected).alias("delay_vs_expected")]
 
 
-def order_wait_time(orders: DataFrame, delivered_only: bool = True) -> DataFrame:
+def order_wait_time(orders: DataFrame, delivered_only: bool = True,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Delivery time, promised time and delay in fractional days per order.
 
     Durations keep their sign; the delay is floored at 0 and NULL when either
     duration is NULL. By default only orders with status exactly 'delivered'.
+    ``keep`` names further order columns to carry along (for example
+    ``customer_id``), which saves joining the orders back.
     """
     if delivered_only:
         orders = orders.where(F.col("order_status") == DELIVERED)
-    return orders.select("order_id", *wait_time_columns(), "order_status")
+    return orders.select("order_id", *wait_time_columns(), "order_status", *keep)
 
 
 def order_review_flags(reviews: DataFrame) -> DataFrame:

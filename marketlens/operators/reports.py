@@ -17,8 +17,7 @@ from marketlens.operators.sellers import SELLER_KEY
 def state_delivery_summary(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Delivered orders, mean delivery time, mean delay and late share per
     customer state."""
-    waits = order_wait_time(orders, delivered_only=True).join(
-        orders.select("order_id", "customer_id"), "order_id", "inner")
+    waits = order_wait_time(orders, delivered_only=True, keep=("customer_id",))
     delay = F.col("delay_vs_expected")
     return (waits.join(customers.select("customer_id", "customer_state"), "customer_id", "inner")
             .where(F.col("customer_state").isNotNull())
@@ -211,9 +210,8 @@ def approx_wait_percentiles_by_state(orders: DataFrame, customers: DataFrame,
                                      accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of delivery time per customer
     state, from mergeable quantile sketches (rank error about 1/accuracy)."""
-    waits = (order_wait_time(orders, delivered_only=True)
+    waits = (order_wait_time(orders, delivered_only=True, keep=("customer_id",))
              .where(F.col("wait_time").isNotNull())
-             .join(orders.select("order_id", "customer_id"), "order_id", "inner")
              .join(customers.select("customer_id", "customer_state"), "customer_id", "inner")
              .where(F.col("customer_state").isNotNull()))
     q = F.percentile_approx("wait_time", [0.5, 0.9], accuracy)

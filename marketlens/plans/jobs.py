@@ -314,8 +314,7 @@ def grouped_kde(spark: SparkSession, data_dir: str) -> DataFrame:
 def wait_time_density_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curve of delivery time per customer state."""
     c = Catalog(spark, data_dir)
-    waits = (orders.order_wait_time(c.orders(), delivered_only=True)
-             .join(c.orders().select("order_id", "customer_id"), "order_id", "inner")
+    waits = (orders.order_wait_time(c.orders(), delivered_only=True, keep=("customer_id",))
              .join(c.customers().select("customer_id", "customer_state"), "customer_id", "inner"))
     return stats.grouped_kde(waits, "wait_time", "customer_state")
 
