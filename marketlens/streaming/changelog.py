@@ -6,6 +6,10 @@ partition overwrite replaces just that partition), so a batch replayed after
 a failure leaves the table as if it ran once. A write costs the size of the
 change, not of the table. Readers see, per key, the row of the latest batch;
 rows marked deleted hide their key.
+
+``compact()`` writes the current rows as one more batch and records it in
+``_snapshots`` (a folder Spark's partition discovery skips); readers then
+scan only the batches from the latest snapshot on. Earlier batches are kept.
 """
 
 from __future__ import annotations
@@ -53,14 +57,36 @@ class ChangelogTable:
         """Record ``rows`` (full rows, upserted) and ``deleted_keys`` as batch ``batch_id``."""
         self.write_log(self.changes(rows, deleted_keys), batch_id)
 
-    def log(self) -> DataFrame:
-        """Every recorded row with its batch id (empty before the first write)."""
+    def _read(self, path: str, schema: T.StructType) -> DataFrame:
         try:
-            return self.spark.read.schema(self._log_schema()).parquet(self.path)
+            return self.spark.read.schema(schema).parquet(path)
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
-            return self.spark.createDataFrame([], self._log_schema())
+            return self.spark.createDataFrame([], schema)
+
+    def log(self) -> DataFrame:
+        """Every recorded row with its batch id (empty before the first write)."""
+        return self._read(self.path, self._log_schema())
+
+    def last_snapshot(self) -> int:
+        """Batch id of the latest snapshot, -1 if none."""
+        snaps = self._read(f"{self.path}/_snapshots",
+                           T.StructType([T.StructField(BATCH, T.LongType(), True)]))
+        r = snaps.agg(F.max(BATCH)).first()[0]
+        return -1 if r is None else int(r)
+
+    def compact(self) -> int:
+        """Write the current rows as a snapshot batch; return its id.
+
+        The snapshot's id is recorded only after its rows are committed, so a
+        stop in between leaves readers on the previous snapshot.
+        """
+        batch_id = self.last_batch() + 1
+        self.write_log(self.changes(self.current()), batch_id)
+        (self.spark.createDataFrame([(batch_id,)], f"{BATCH} long")
+         .write.mode("append").parquet(f"{self.path}/_snapshots"))
+        return batch_id
 
     def last_batch(self) -> int:
         """Highest batch id written, -1 if none."""
@@ -71,7 +97,11 @@ class ChangelogTable:
         """The table now: the latest row per key, deleted keys left out."""
         cols = [f.name for f in self.schema.fields]
         value = F.struct(*[F.col(c) for c in cols + [DELETED]])
-        latest = (self.log().groupBy(*self.key)
+        since = self.last_snapshot()
+        log = self.log()
+        if since >= 0:
+            log = log.where(F.col(BATCH) >= since)
+        latest = (log.groupBy(*self.key)
                   .agg(F.max_by(value, F.col(BATCH)).alias("_row")))
         return (latest.where(~F.col("_row." + DELETED))
                 .select(*[F.col("_row." + c).alias(c) for c in cols]))

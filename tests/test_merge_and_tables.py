@@ -51,3 +51,19 @@ def test_feature_refresh_reports_the_sizes_of_the_tables_it_wrote(spark):
     assert sizes["order_training_table"] == jobs.order_training_table(spark, folder).count()
     assert sizes["seller_economics"] == jobs.build_seller_economics(spark, folder).count()
     assert sizes["review_training_table"] == jobs.review_length(spark, folder).count()
+
+
+def test_compaction_keeps_the_table_and_prunes_old_batches(spark, scratch_dir):
+    schema = "k string, v double"
+    table = ChangelogTable(spark, os.path.join(scratch_dir, "c"), ["k"],
+                           spark.createDataFrame([], schema).schema)
+    table.write_batch(spark.createDataFrame([("a", 1.0), ("b", 2.0)], schema), 0)
+    table.write_batch(spark.createDataFrame([("a", 3.0)], schema), 1,
+                      spark.createDataFrame([("b",)], "k string"))
+    before = _rows(table.current())
+    snap = table.compact()
+    assert snap == 2 and _rows(table.current()) == before == [("a", 3.0)]
+    table.write_batch(spark.createDataFrame([("c", 4.0)], schema), 3)
+    assert _rows(table.current()) == [("a", 3.0), ("c", 4.0)]
+    plan = table.current()._jdf.queryExecution().executedPlan().toString()
+    assert "batch_id" in plan and ">= 2" in plan
