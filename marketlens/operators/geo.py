@@ -30,16 +30,19 @@ def _located(df: DataFrame, zip_col: str, centroids: DataFrame, prefix: str) ->
 
 
 def _points(orders: DataFrame, customers: DataFrame, sellers: DataFrame,
-            geolocation: DataFrame) -> tuple[DataFrame, DataFrame]:
+            geolocation: DataFrame, with_states: bool = False) -> tuple[DataFrame, DataFrame]:
     """(seller_id, seller_lat, seller_lng) per sellers row and
-    (order_id, customer_lat, customer_lng) per order with a customer row."""
+    (order_id, customer_lat, customer_lng) per order with a customer row,
+    optionally with seller_state and customer_state."""
     centroids = zip_centroids(geolocation)
+    seller_cols = ["seller_id", "seller_zip_code_prefix"] + (["seller_state"] if with_states else [])
+    customer_cols = (["customer_id", "customer_zip_code_prefix"]
+                     + (["customer_state"] if with_states else []))
     seller_points = _located(
-        sellers.select("seller_id", "seller_zip_code_prefix")
-               .where(F.col("seller_id").isNotNull()),
+        sellers.select(*seller_cols).where(F.col("seller_id").isNotNull()),
         "seller_zip_code_prefix", centroids, "seller").drop("seller_zip_code_prefix")
     customer_points = _located(
-        customers.select("customer_id", "customer_zip_code_prefix"),
+        customers.select(*customer_cols),
         "customer_zip_code_prefix", centroids, "customer").drop("customer_zip_code_prefix")
     order_points = (orders.select("order_id", "customer_id")
                     .join(customer_points, "customer_id", "inner")
@@ -88,3 +91,27 @@ def order_distance(items: DataFrame, orders: DataFrame, customers: DataFrame,
             .groupBy("order_id")
             .agg((F.sum(d * F.col("n")) / F.sum(F.when(d.isNotNull(), F.col("n"))))
                  .alias("distance_seller_customer")))
+
+
+def state_flows(items: DataFrame, orders: DataFrame, customers: DataFrame,
+                sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """Item rows, sales and mean seller-to-customer km per (seller state,
+    customer state) pair.
+
+    Each item row counts once per sellers row of its seller (as distances
+    do); pairs with a missing state on either side are left out. Item rows are
+    first collapsed per (order, seller) with their count and price sum.
+    """
+    seller_points, order_points = _points(orders, customers, sellers, geolocation, True)
+    pairs = (items.where(F.col("order_id").isNotNull())
+             .groupBy("order_id", "seller_id")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("p")))
+    d = _distance()
+    return (pairs.join(seller_points, "seller_id", "inner")
+            .join(order_points, "order_id", "inner")
+            .where(F.col("seller_state").isNotNull() & F.col("customer_state").isNotNull())
+            .groupBy("seller_state", "customer_state")
+            .agg(F.sum("n").alias("items"),
+                 F.coalesce(F.sum("p"), F.lit(0.0)).alias("sales"),
+                 (F.sum(d * F.col("n")) / F.sum(F.when(d.isNotNull(), F.col("n"))))
+                 .alias("mean_km")))

@@ -385,6 +385,12 @@ def seller_distance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                            c.geolocation())
 
 
+def customer_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item rows, sales and mean distance per (seller state, customer state)."""
+    c = Catalog(spark, data_dir)
+    return geo.state_flows(c.items(), c.orders(), c.customers(), c.sellers(), c.geolocation())
+
+
 def category_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders, late orders, mean delay and late share per English category."""
     c = Catalog(spark, data_dir)
