@@ -45,7 +45,11 @@ def bad_time_count(df: DataFrame, name: str):
 
 def ingest_tables(spark: SparkSession, raw: dict[str, DataFrame], output_dir: str,
                   strip_tokens: tuple[str, ...] = (), strict: bool = False) -> DataFrame:
-    """Type and write every table of ``raw`` under ``output_dir``/<table name>.
+    """Type and write every table of ``raw`` as ``output_dir``/<table name>.parquet.
+
+    The output folder can then serve as the data folder of every job (a job
+    reads a Parquet file or a folder of part files alike), skipping text
+    parsing.
 
     Returns one row per table: table_name, rows_read, rows_written,
     bad_timestamps. Nothing is dropped or de-duplicated. Tables other than the
@@ -67,7 +71,7 @@ def ingest_tables(spark: SparkSession, raw: dict[str, DataFrame], output_dir: st
                  .observe(obs, F.count(F.lit(1)).alias("rows"),
                           F.coalesce(F.sum("_bad"), F.lit(0)).alias("bad"))
                  .select(*columns))
-        path = f"{output_dir.rstrip('/')}/{name}"
+        path = f"{output_dir.rstrip('/')}/{name}.parquet"
         typed.write.mode("overwrite").parquet(path)
         metrics = obs.get
         written = spark.read.parquet(path).count()

@@ -20,7 +20,7 @@ def test_parquet_ingest_counts_rows_and_bad_times(spark, scratch_dir):
     for name, r in report.items():
         assert r["rows_read"] == r["rows_written"] == spark.read.parquet(
             os.path.join(folder, f"{name}.parquet")).count()
-    orders = spark.read.parquet(os.path.join(out, "shop_orders"))
+    orders = spark.read.parquet(os.path.join(out, "shop_orders.parquet"))
     assert dict(orders.dtypes)["order_purchase_timestamp"] == "timestamp_ntz"
     raw = spark.read.parquet(os.path.join(folder, "shop_orders.parquet"))
     times = ["order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
@@ -64,12 +64,22 @@ def test_csv_exports_round_trip(spark, scratch_dir):
         spark, exports, out, ("shop_", "_dataset")).collect()}
     assert report["order_reviews"]["rows_written"] == 2
     assert report["order_reviews"]["bad_timestamps"] == 1
-    revs = {r["review_id"]: r for r in spark.read.parquet(os.path.join(out, "order_reviews")).collect()}
+    revs = {r["review_id"]: r for r in spark.read.parquet(os.path.join(out, "order_reviews.parquet")).collect()}
     assert revs["r1"]["review_comment_message"] == 'bom "muito" bom\r\nobrigado'
     assert revs["r1"]["review_comment_title"] is None and revs["r1"]["review_answer_timestamp"] is None
     assert revs["r2"]["review_score"] is None and revs["r2"]["review_comment_message"] == "  spaced  "
-    cust = spark.read.parquet(os.path.join(out, "customers")).first()
+    cust = spark.read.parquet(os.path.join(out, "customers.parquet")).first()
     assert cust["customer_zip_code_prefix"] == 1037
-    assert spark.read.parquet(os.path.join(out, "campaigns")).first()["budget"] == "100"
+    assert spark.read.parquet(os.path.join(out, "campaigns.parquet")).first()["budget"] == "100"
     with pytest.raises(ValueError, match="two exports"):
         read_csv_exports(spark, exports, ("shop_", "_dataset", "campaigns", "customers"))
+
+
+def test_typed_folder_serves_as_data_folder(spark, scratch_dir):
+    from marketlens.plans import jobs
+    folder = data_dir("odd")
+    typed = os.path.join(scratch_dir, "typed")
+    ingest_parquet_catalog(spark, folder, typed)
+    raw_rows = sorted(tuple(r) for r in jobs.build_seller_economics(spark, folder).collect())
+    typed_rows = sorted(tuple(r) for r in jobs.build_seller_economics(spark, typed).collect())
+    assert raw_rows == typed_rows
