@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.functions.expressions import days_between
 from marketlens.operators.blocks import safe_ratio
 from marketlens.operators.geo import item_distances
 from marketlens.operators.orders import DELIVERED, order_wait_time
-from marketlens.operators.sellers import SELLER_KEY
+from marketlens.operators.sellers import SELLER_KEY, seller_active_dates
 
 
 def state_delivery_summary(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -254,3 +255,16 @@ def category_delivery_delay(products: DataFrame, translation: DataFrame, items:
                  F.count(F.when(delay > 0, 1)).alias("late_orders"),
                  F.avg(delay).alias("mean_delay"))
             .withColumn("late_share", safe_ratio(F.col("late_orders"), F.col("delivered_orders"))))
+
+
+def seller_cohort_retention(items: DataFrame, orders: DataFrame,
+                            horizons: tuple[int, ...] = (3, 6, 12)) -> DataFrame:
+    """Per month of a seller's first approved sale: sellers in the cohort and
+    how many still made an approved sale at least 3, 6 and 12 30-day months
+    after their first one (subscription churn)."""
+    active = seller_active_dates(items, orders).withColumn(
+        "_span", days_between("date_first_sale", "date_last_sale"))
+    return (active.groupBy(F.trunc(F.to_date("date_first_sale"), "month").alias("cohort_month"))
+            .agg(F.count(F.lit(1)).alias("sellers"),
+                 *[F.count(F.when(F.col("_span") >= 30 * h, 1)).alias(f"active_after_{h}m")
+                   for h in horizons]))

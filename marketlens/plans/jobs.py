@@ -385,6 +385,12 @@ def seller_distance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                            c.geolocation())
 
 
+def seller_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sellers per first-sale month still selling 3, 6 and 12 months later."""
+    c = Catalog(spark, data_dir)
+    return reports.seller_cohort_retention(c.items(), c.orders())
+
+
 def customer_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item rows, sales and mean distance per (seller state, customer state)."""
     c = Catalog(spark, data_dir)
