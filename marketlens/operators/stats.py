@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
+from pyspark import StorageLevel
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,23 +65,30 @@ def fit_coefficients(df: DataFrame, label: str, features: list[str],
     Wald z test. No regularisation. Rows with a NULL label or feature are
     dropped; a rank-deficient design raises ``RankDeficientError``.
     """
-    rows = df.select(F.col(label).cast("double").alias("label"),
-                     *[F.col(f).cast("double").alias(f) for f in features]).dropna()
-    _check_full_rank(rows, features)
-    data = VectorAssembler(inputCols=features, outputCol="features").transform(rows)
-    if family == "gaussian":
-        model = LinearRegression(featuresCol="features", labelCol="label", solver="normal",
-                                 regParam=0.0, elasticNetParam=0.0, fitIntercept=True).fit(data)
-    elif family == "binomial":
-        model = GeneralizedLinearRegression(featuresCol="features", labelCol="label",
-                                            family="binomial", link="logit", regParam=0.0,
-                                            maxIter=100, tol=1e-10, fitIntercept=True).fit(data)
-    else:
+    if family not in ("gaussian", "binomial"):
         raise ValueError(f"unsupported family {family!r}")
+    # The rank check and the fit both read the rows; keep them between the two
+    # passes (a lost block is recomputed from the plan).
+    rows = df.select(F.col(label).cast("double").alias("label"),
+                     *[F.col(f).cast("double").alias(f) for f in features]).dropna() \
+             .persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        p_values = list(model.summary.pValues)
-    except Exception as exc:
-        raise RankDeficientError(f"the fit gave no standard errors: {exc}") from exc
+        _check_full_rank(rows, features)
+        data = VectorAssembler(inputCols=features, outputCol="features").transform(rows)
+        if family == "gaussian":
+            model = LinearRegression(featuresCol="features", labelCol="label", solver="normal",
+                                     regParam=0.0, elasticNetParam=0.0,
+                                     fitIntercept=True).fit(data)
+        else:
+            model = GeneralizedLinearRegression(featuresCol="features", labelCol="label",
+                                                family="binomial", link="logit", regParam=0.0,
+                                                maxIter=100, tol=1e-10, fitIntercept=True).fit(data)
+        try:
+            p_values = list(model.summary.pValues)
+        except Exception as exc:
+            raise RankDeficientError(f"the fit gave no standard errors: {exc}") from exc
+    finally:
+        rows.unpersist()
     coefs = list(model.coefficients.toArray()) + [model.intercept]
     names = list(features) + [INTERCEPT]
     out = [(n, float(p), float(c)) for n, p, c in zip(names, p_values, coefs)]
