@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files marketlens.zip -m marketlens JOB DATA_DIR [--show N]
+    spark-submit --py-files marketlens.zip marketlens/__main__.py JOB DATA_DIR [--show N]
     python -m marketlens JOB DATA_DIR [--master local[*]] [--output DIR]
 
 Jobs that publish a table write it under the output folder; every job's
