@@ -268,3 +268,27 @@ def seller_cohort_retention(items: DataFrame, orders: DataFrame,
             .agg(F.count(F.lit(1)).alias("sellers"),
                  *[F.count(F.when(F.col("_span") >= 30 * h, 1)).alias(f"active_after_{h}m")
                    for h in horizons]))
+
+
+def product_repeat_buyers(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per product: distinct buyers (customer_unique_id) and how many of them
+    bought it in two or more distinct orders.
+
+    Item rows are first reduced to distinct (product, order) pairs, then to
+    per (product, person) order counts; both steps aggregate map-side, so a
+    best-selling product or a frequent buyer never gathers its rows in one
+    task.
+    """
+    people = (orders.select("order_id", "customer_id")
+              .join(customers.select("customer_id", "customer_unique_id"), "customer_id", "inner")
+              .where(F.col("customer_unique_id").isNotNull())
+              .select("order_id", "customer_unique_id"))
+    pairs = (items.where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull())
+             .select("product_id", "order_id").distinct())
+    per_person = (pairs.join(people, "order_id", "inner")
+                  .groupBy("product_id", "customer_unique_id")
+                  .agg(F.count(F.lit(1)).alias("_orders")))
+    return (per_person.groupBy("product_id")
+            .agg(F.count(F.lit(1)).alias("buyers"),
+                 F.count(F.when(F.col("_orders") >= 2, 1)).alias("repeat_buyers"))
+            .withColumn("repeat_share", safe_ratio(F.col("repeat_buyers"), F.col("buyers"))))

@@ -385,6 +385,12 @@ def seller_distance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                            c.geolocation())
 
 
+def product_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct buyers and repeat buyers per product."""
+    c = Catalog(spark, data_dir)
+    return reports.product_repeat_buyers(c.items(), c.orders(), c.customers())
+
+
 def seller_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sellers per first-sale month still selling 3, 6 and 12 months later."""
     c = Catalog(spark, data_dir)
