@@ -62,17 +62,25 @@ def type_table(df: DataFrame, name: str, strict: bool = False) -> DataFrame:
     return df.select(*typed_columns(df, name, strict))
 
 
+STRICT_TIMES_KEY = "spark.marketlens.strict.times"
+
+
 class Catalog:
     """The marketplace tables of one data folder.
 
     ``path_template`` places each table; by default ``{root}/{name}.parquet``.
+    ``strict`` (default: the session setting ``spark.marketlens.strict.times``)
+    makes unparsable seller-side time text fail the job instead of counting
+    as missing.
     """
 
     def __init__(self, spark: SparkSession, root: str,
-                 path_template: str = "{root}/{name}.parquet", strict: bool = False):
+                 path_template: str = "{root}/{name}.parquet", strict: bool | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.path_template = path_template
+        if strict is None:
+            strict = str(spark.conf.get(STRICT_TIMES_KEY, "false")).lower() == "true"
         self.strict = strict
 
     def path(self, name: str) -> str:

@@ -83,3 +83,21 @@ def test_typed_folder_serves_as_data_folder(spark, scratch_dir):
     raw_rows = sorted(tuple(r) for r in jobs.build_seller_economics(spark, folder).collect())
     typed_rows = sorted(tuple(r) for r in jobs.build_seller_economics(spark, typed).collect())
     assert raw_rows == typed_rows
+
+
+def test_strict_times_setting_applies_to_jobs(spark, scratch_dir):
+    from marketlens.plans import jobs
+    folder = write_folder(spark, os.path.join(scratch_dir, "strict"), {
+        "shop_orders": [{"order_id": "o", "customer_id": "c", "order_status": "delivered",
+                         "order_purchase_timestamp": "2022-01-01 00:00:00",
+                         "order_delivered_carrier_date": "2022-01-03 00:00:00",
+                         "order_estimated_delivery_date": "2022-01-10 00:00:00"}],
+        "order_items": [{"order_id": "o", "order_item_id": 1, "seller_id": "s",
+                         "shipping_limit_date": "not a date", "price": 1.0}]})
+    assert jobs.seller_sales(spark, folder).count() == 1
+    spark.conf.set("spark.marketlens.strict.times", "true")
+    try:
+        with pytest.raises(Exception, match="unparsable time"):
+            jobs.seller_delay_wait(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.marketlens.strict.times")
