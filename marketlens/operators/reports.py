@@ -292,3 +292,24 @@ def product_repeat_buyers(items: DataFrame, orders: DataFrame, customers: DataFr
             .agg(F.count(F.lit(1)).alias("buyers"),
                  F.count(F.when(F.col("_orders") >= 2, 1)).alias("repeat_buyers"))
             .withColumn("repeat_share", safe_ratio(F.col("repeat_buyers"), F.col("buyers"))))
+
+
+def seller_review_answer_time(items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller: review rows of its orders that were answered (both times
+    parse), mean days from review creation to answer, and the share answered
+    within one day. Reviews are summed per order before meeting the distinct
+    (order, seller) pairs, so every seller of an order sees its reviews once."""
+    days = days_between("review_creation_date", "review_answer_timestamp")
+    per_order = (reviews.where(F.col("order_id").isNotNull())
+                 .select("order_id", days.alias("_days"))
+                 .where(F.col("_days").isNotNull())
+                 .groupBy("order_id")
+                 .agg(F.count(F.lit(1)).alias("_n"), F.sum("_days").alias("_sum"),
+                      F.count(F.when(F.col("_days") <= 1.0, 1)).alias("_fast")))
+    pairs = (items.where(F.col("seller_id").isNotNull() & F.col("order_id").isNotNull())
+             .select("order_id", "seller_id").distinct())
+    return (pairs.join(per_order, "order_id", "inner")
+            .groupBy("seller_id")
+            .agg(F.sum("_n").alias("answered_reviews"),
+                 (F.sum("_sum") / F.sum("_n")).alias("mean_answer_days"),
+                 (F.sum("_fast") / F.sum("_n")).alias("answered_within_day_share")))

@@ -385,6 +385,12 @@ def seller_distance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                            c.geolocation())
 
 
+def seller_review_answer_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answered reviews, mean days to answer and same-day share per seller."""
+    c = Catalog(spark, data_dir)
+    return reports.seller_review_answer_time(c.items(), c.reviews())
+
+
 def product_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct buyers and repeat buyers per product."""
     c = Catalog(spark, data_dir)
