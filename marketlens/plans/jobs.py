@@ -4,6 +4,27 @@ Each job takes a session and the folder holding the raw marketplace tables
 (one Parquet file per table) and returns a DataFrame. Jobs that publish a
 feature table write it under the session's output root first (replacing any
 earlier run) and return the written table.
+
+What the groups are for:
+
+- Order jobs measure delivery performance (how long delivery took, how late
+  it was against the promise) and join it to review flags, item counts and
+  money, giving one training row per review of each order, for models of what
+  drives review scores.
+- Product and seller jobs summarise the same facts per product and per
+  seller, and the economics tables turn them into platform revenue (sales
+  commission, seller subscription) minus the cost of bad reviews, so that
+  unprofitable products and sellers can be found.
+- Roll-ups, reports and the what-if answer the questions a marketplace team
+  asks of those tables: which categories, states, months, sellers and
+  products do well or badly, and how much profit is left if the weakest
+  sellers leave.
+- Statistics fit the review-score models on Spark and return only the
+  significant terms; density jobs return delivery-time curves as rows for
+  plotting.
+- Audits and ingest check and type the raw exports before anything else
+  relies on them; incremental jobs keep the busiest tables current as new
+  files land.
 """
 
 from __future__ import annotations
