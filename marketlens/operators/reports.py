@@ -313,3 +313,27 @@ def seller_review_answer_time(items: DataFrame, reviews: DataFrame) -> DataFrame
             .agg(F.sum("_n").alias("answered_reviews"),
                  (F.sum("_sum") / F.sum("_n")).alias("mean_answer_days"),
                  (F.sum("_fast") / F.sum("_n")).alias("answered_within_day_share")))
+
+
+def freight_share_by_category(products: DataFrame, translation: DataFrame,
+                              items: DataFrame) -> DataFrame:
+    """Per English category: item rows, price and freight totals, freight as a
+    share of price and mean freight per unit, any order status. Item rows are
+    summed per product before meeting the products, so a best seller is one
+    row by then."""
+    names = translation.select("product_category_name",
+                               F.col("product_category_name_english").alias("category"))
+    per_product = (items.where(F.col("product_id").isNotNull()).groupBy("product_id")
+                   .agg(F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_price"),
+                        F.sum("freight_value").alias("_freight"),
+                        F.count("freight_value").alias("_freight_n")))
+    return (products.select("product_id", "product_category_name")
+            .join(names, "product_category_name", "inner")
+            .join(per_product, "product_id", "inner")
+            .groupBy("category")
+            .agg(F.sum("_n").alias("items"),
+                 F.coalesce(F.sum("_price"), F.lit(0.0)).alias("price"),
+                 F.coalesce(F.sum("_freight"), F.lit(0.0)).alias("freight_value"),
+                 safe_ratio(F.sum("_freight"), F.sum("_freight_n")).alias("mean_freight"))
+            .withColumn("freight_share", F.when(F.col("price") != 0,
+                                                F.col("freight_value") / F.col("price"))))

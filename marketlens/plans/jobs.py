@@ -406,6 +406,12 @@ def seller_distance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                            c.geolocation())
 
 
+def freight_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price and freight totals, freight share and mean freight per category."""
+    c = Catalog(spark, data_dir)
+    return reports.freight_share_by_category(c.products(), c.translation(), c.items())
+
+
 def seller_review_answer_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answered reviews, mean days to answer and same-day share per seller."""
     c = Catalog(spark, data_dir)
