@@ -35,7 +35,7 @@ END, RARE = 0, 1
 OWN_CLASS = 30          # so many of the most frequent words are classes of their own
 SPELLING_CLASSES = 32   # all other frequent words, grouped by spelling
 CLASSES = 2 + OWN_CLASS + SPELLING_CLASSES
-ROWS = 4096             # hashed features of each kind
+ROWS = 2048             # hashed features of each kind
 ENDINGS = 4096
 TRAINING_TEXTS = 6000
 PARTS, ROUNDS = 8, 4
@@ -103,7 +103,7 @@ def features(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     one, two, three = padded[at - 1], padded[at - 2], padded[at - 3]
     mix = np.uint64(0x9E3779B97F4A7C15)
     hashed = [one * mix, (one * np.uint64(1_000_003) + two + np.uint64(7)) * mix, two * mix, three * mix]
-    return np.stack([(h >> np.uint64(52)).astype(np.int64) + k * ROWS for k, h in enumerate(hashed)])
+    return np.stack([(h >> np.uint64(53)).astype(np.int64) + k * ROWS for k, h in enumerate(hashed)])
 
 
 def class_chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -204,12 +204,12 @@ def _train(docs: DataFrame, model: LanguageModel, id_col: str, text_col: str, tr
                 codes, lengths = np.concatenate(texts), np.array([len(t) for t in texts])
                 target = np.insert(own_classes[np.minimum(codes, len(own_classes) - 1)], np.cumsum(lengths), END)
                 change = gradient_pass(current, features(codes, lengths), target, rate)
-                yield pa.RecordBatch.from_arrays([pa.array([len(target)]), pa.array([change.tobytes()], pa.binary())], schema=schema)
+                yield pa.RecordBatch.from_arrays([pa.array([len(target)]), pa.array([change.astype(np.float16).tobytes()], pa.binary())], schema=schema)
 
         parts = encoded.mapInArrow(run, from_arrow_schema(schema)).collect()
         total = sum(p["tokens"] for p in parts)
         for p in sorted(parts, key=lambda p: (p["tokens"], bytes(p["change"][:64]))):
-            weights = weights + np.frombuffer(p["change"], np.float32).reshape(weights.shape) * np.float32(p["tokens"] / total)
+            weights = weights + np.frombuffer(p["change"], np.float16).reshape(weights.shape) * np.float32(p["tokens"] / total)
     return weights
 
 

@@ -23,9 +23,10 @@ def test_remembered_words_give_the_tokenizers_ids():
     tokenizer = Tokenizer.from_file(WORDS)
     with open(WORDS, encoding="utf-8") as file:
         known = tokens.WordTokens(file.read())
-    for text in TEXTS * 2:
-        ids = np.frombuffer(known.encode(text.encode()), "<u4").tolist()
-        assert ids == tokenizer.encode(text, add_special_tokens=False).ids, text
+    texts = TEXTS + [" ".join(TEXTS)]
+    for _ in range(2):
+        for text, found in zip(texts, known.encode([t.encode() for t in texts])):
+            assert np.frombuffer(found, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
 def test_pieces_cover_each_document(spark):
