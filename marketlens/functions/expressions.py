@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # The one accepted time layout, 'YYYY-MM-DD HH:MM:SS'. Anything else (empty or
 # blank text, other layouts, impossible dates) counts as missing.
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 SECONDS_PER_DAY = 86400.0
 EARTH_RADIUS_KM = 6371.0
@@ -61,6 +61,16 @@ def positive_part(x: Column) -> Column:
     return F.when(x > 0, x).when(x.isNotNull(), F.lit(0.0))
 
 
+def exact_sum(value: Column | str) -> Column:
+    """Sum that does not depend on row order or partitioning, as a decimal.
+
+    Doubles added in another order differ in their last digits; decimals with ten
+    places do not. Convert the final figure to double once.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    return F.sum(v.cast("decimal(28,10)"))
+
+
 def star_flag(score: Column | str, stars: int) -> Column:
     """1 if the score equals ``stars``, else 0 (also for a missing score)."""
     s = F.col(score) if isinstance(score, str) else score

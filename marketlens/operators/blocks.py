@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.expressions import (REVIEW_COSTS, SECONDS_PER_DAY, days_between,
+from marketlens.functions.expressions import (REVIEW_COSTS, SECONDS_PER_DAY, days_between, exact_sum,
                                               review_cost, seconds_between)
 
 DELIVERED = "delivered"
@@ -68,7 +68,7 @@ def entity_order_facts(items: DataFrame, key: str, orders: DataFrame | None = No
     facts = (items.where(F.col(key).isNotNull())
              .groupBy(key, "order_id")
              .agg(F.count(F.lit(1)).alias("units"),
-                  F.sum("price").alias("price_sum"),
+                  exact_sum("price").alias("price_sum"),
                   F.count("price").alias("price_count"),
                   F.sum(limit).alias("_limit_sum"),
                   F.count(limit).alias("_limit_count")))

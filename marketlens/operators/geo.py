@@ -93,16 +93,28 @@ def order_distance(items: DataFrame, orders: DataFrame, customers: DataFrame,
                  .alias("distance_seller_customer")))
 
 
+def one_place_per_seller(sellers: DataFrame) -> DataFrame:
+    """(seller_id, seller_zip_code_prefix, seller_state), one row per seller.
+
+    Of a seller listed with several zip prefixes or states, the smallest prefix counts, then the
+    smallest state, so that its items and sales aren't counted several times.
+    """
+    place = F.min(F.struct("seller_zip_code_prefix", "seller_state")).alias("place")
+    return (sellers.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(place)
+            .select("seller_id", "place.*"))
+
+
 def state_flows(items: DataFrame, orders: DataFrame, customers: DataFrame,
                 sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """Item rows, sales and mean seller-to-customer km per (seller state,
     customer state) pair.
 
-    Each item row counts once per sellers row of its seller (as distances
-    do); pairs with a missing state on either side are left out. Item rows are
-    first collapsed per (order, seller) with their count and price sum.
+    Each item row counts once, at its seller's one place; pairs with a missing
+    state on either side are left out. Item rows are first collapsed per (order,
+    seller) with their count and price sum.
     """
-    seller_points, order_points = _points(orders, customers, sellers, geolocation, True)
+    seller_points, order_points = _points(orders, customers, one_place_per_seller(sellers),
+                                          geolocation, True)
     pairs = (items.where(F.col("order_id").isNotNull())
              .groupBy("order_id", "seller_id")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("p")))

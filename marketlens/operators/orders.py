@@ -51,12 +51,14 @@ def order_review_flags(reviews: DataFrame) -> DataFrame:
 def item_totals(items: DataFrame) -> DataFrame:
     """Item count, distinct sellers, price and freight sums per order.
 
-    One aggregation serves all four figures; sums over no value are 0.0.
+    One aggregation serves all four figures; sums over no value are 0.0. An order has few
+    sellers, so they are gathered in a set, which takes one shuffle where a distinct count
+    takes two.
     """
     return (items.where(F.col("order_id").isNotNull())
             .groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("number_of_items"),
-                 F.count_distinct("seller_id").alias("number_of_sellers"),
+                 F.size(F.collect_set("seller_id")).cast("bigint").alias("number_of_sellers"),
                  F.coalesce(F.sum("price"), F.lit(0.0)).alias("price"),
                  F.coalesce(F.sum("freight_value"), F.lit(0.0)).alias("freight_value")))
 
@@ -109,7 +111,7 @@ def order_training(orders: DataFrame, items: DataFrame, reviews: DataFrame,
 
 def order_training_with_distance(orders: DataFrame, items: DataFrame, reviews: DataFrame,
                                  customers: DataFrame, sellers: DataFrame,
-                                 geolocation: DataFrame) -> DataFrame:
-    """Delivered-order training table plus the mean seller-to-customer km."""
+                                 geolocation: DataFrame, delivered_only: bool = True) -> DataFrame:
+    """Order training table plus the mean seller-to-customer km."""
     dist = order_distance(items, orders, customers, sellers, geolocation)
-    return order_training(orders, items, reviews, True, dist)
+    return order_training(orders, items, reviews, delivered_only, dist)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.expressions import exact_sum
 from marketlens.operators.blocks import entity_order_facts, order_review_summary, safe_ratio
 from marketlens.operators.economics import DEFAULT_ECONOMICS, Economics
 
@@ -110,13 +111,14 @@ def product_training(products: DataFrame, translation: DataFrame, items: DataFra
     has_order = F.col("order_id").isNotNull()
     blocks = (facts.groupBy("product_id")
               .agg(F.count(F.when(F.col("is_delivered") & has_order, 1)).alias("_delivered_pairs"),
-                   F.avg(F.when(has_order, F.col("wait_days"))).alias("wait_time"),
+                   safe_ratio(exact_sum(F.when(has_order, F.col("wait_days"))),
+                              F.count(F.when(has_order, F.col("wait_days")))).alias("wait_time"),
                    safe_ratio(F.sum("price_sum"), F.sum("price_count")).alias("price"),
                    *_review_aggs(),
                    F.count("order_id").alias("n_orders"),
                    F.coalesce(F.sum(F.when(has_order, F.col("units"))), F.lit(0)).cast("bigint")
                     .alias("quantity"),
-                   F.coalesce(F.sum("price_sum"), F.lit(0.0)).alias("sales"))
+                   F.coalesce(F.sum("price_sum").cast("double"), F.lit(0.0)).alias("sales"))
               .where((F.col("_delivered_pairs") > 0) & (F.col("_review_rows") > 0)))
     out = product_features(products, translation).join(blocks, "product_id", "inner")
     if economics is None:

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from marketlens.functions.expressions import days_between
+from marketlens.functions.expressions import days_between, exact_sum
 from marketlens.operators.blocks import safe_ratio
-from marketlens.operators.geo import item_distances
+from marketlens.operators.geo import item_distances, one_place_per_seller
 from marketlens.operators.orders import DELIVERED, order_wait_time
 from marketlens.operators.sellers import SELLER_KEY, seller_active_dates
 
@@ -129,82 +126,55 @@ def seller_state_economics(seller_economics: DataFrame) -> DataFrame:
                  F.sum("profits").alias("profits")))
 
 
-_LOCAL_SCHEMA = T.StructType([
-    *[T.StructField(c, T.StringType(), True) for c in SELLER_KEY],
-    T.StructField("profits", T.DoubleType(), True),
-    T.StructField("part", T.IntegerType(), False),
-    T.StructField("local_rank", T.LongType(), False),
-    T.StructField("local_after", T.DoubleType(), False),
-])
-
-
 def seller_removal_what_if(seller_economics: DataFrame) -> DataFrame:
     """Profit left if the least profitable sellers are removed one by one.
 
     Sellers are ranked by profit ascending (ties by id, city, state) and each
     row gets the sum of the profits ranked after it. The ranking is a global
-    sort (range partitioning, no single-partition window); every sorted
-    partition numbers its rows and sums its tail in one pass, and a table with
-    one row per partition (bounded by the partition count) supplies the
-    offsets.
+    sort; windows within each sorted partition number its rows and sum its tail, and
+    a table with one row per partition supplies the offsets.
     """
-    # Defined here so that it is shipped to the Python workers by value.
-    def local_positions(batches):
-        """Per sorted partition: position and sum of the later rows' profits."""
-        part = TaskContext.get().partitionId()
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        profits = pdf["profits"].fillna(0.0)
-        after = profits[::-1].cumsum()[::-1] - profits
-        yield pdf.assign(part=part, local_rank=range(1, len(pdf) + 1),
-                         local_after=after.astype("float64"))
-
     order = [F.col("profits").asc_nulls_first()] + [F.col(c).asc_nulls_first()
                                                     for c in SELLER_KEY]
     # Checkpointed (to the shared checkpoint folder) so that both uses below
     # see the same partition numbering, even if a stage is recomputed.
     ranked = (seller_economics.select(*SELLER_KEY, F.col("profits").cast("double"))
-              .orderBy(*order)
-              .mapInPandas(local_positions, _LOCAL_SCHEMA)
+              .orderBy(*order).withColumn("part", F.spark_partition_id())
               .checkpoint(eager=True))
-    parts = ranked.groupBy("part").agg(F.count(F.lit(1)).alias("rows"),
-                                       F.sum(F.coalesce("profits", F.lit(0.0))).alias("total"))
+    profit = F.coalesce("profits", F.lit(0.0))
+    parts = ranked.groupBy("part").agg(F.count(F.lit(1)).alias("rows"), F.sum(profit).alias("total"))
     offsets = parts.selectExpr(
         "part",
         "coalesce(sum(rows) OVER (ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING"
         " AND 1 PRECEDING), 0) AS rows_before",
         "coalesce(sum(total) OVER (ORDER BY part ROWS BETWEEN 1 FOLLOWING"
         " AND UNBOUNDED FOLLOWING), 0.0) AS profits_after")
-    return (ranked.join(F.broadcast(offsets), "part", "inner")
+    within = Window.partitionBy("part")
+    # The tail is a running sum over the reversed order, which keeps one value at a time.
+    backwards = [F.col("profits").desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in SELLER_KEY]
+    later = F.sum(profit).over(within.orderBy(*backwards).rowsBetween(Window.unboundedPreceding, -1))
+    placed = ranked.select("*", F.row_number().over(within.orderBy(*order)).alias("local_rank"),
+                           F.coalesce(later, F.lit(0.0)).alias("local_after"))
+    return (placed.join(F.broadcast(offsets), "part", "inner")
             .select(*SELLER_KEY, "profits",
                     (F.col("rows_before") + F.col("local_rank")).cast("bigint").alias("rank"),
                     (F.col("profits_after") + F.col("local_after")).alias("remaining_profits")))
 
 
 def approx_distinct_buyers_per_seller(items: DataFrame, orders: DataFrame,
-                                      customers: DataFrame, rsd: float = 0.01,
-                                      exact_below: int = 1000) -> DataFrame:
+                                      customers: DataFrame, log_entries: int = 14) -> DataFrame:
     """Estimated distinct people (customer_unique_id) who bought from each seller.
 
-    A HyperLogLog++ sketch per seller (relative error ``rsd``) covers large
-    sellers; sellers whose estimate is below ``exact_below`` get an exact
-    distinct count instead, so small counts are never approximate.
+    One theta sketch per seller keeps up to 2^``log_entries`` hashed buyers: sellers with
+    fewer are counted exactly, larger ones within about 1%.
     """
     buyers = (items.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id")
               .join(orders.select("order_id", "customer_id"), "order_id", "inner")
               .join(customers.select("customer_id", "customer_unique_id"), "customer_id", "inner")
-              .where(F.col("customer_unique_id").isNotNull())
-              .select("seller_id", "customer_unique_id"))
-    estimates = buyers.groupBy("seller_id").agg(
-        F.approx_count_distinct("customer_unique_id", rsd).alias("_estimate"))
-    small = estimates.where(F.col("_estimate") < exact_below).select("seller_id")
-    exact = (buyers.join(small, "seller_id", "left_semi").groupBy("seller_id")
-             .agg(F.count_distinct("customer_unique_id").alias("_exact")))
-    return (estimates.join(exact, "seller_id", "left")
-            .select("seller_id", F.coalesce("_exact", "_estimate").cast("double")
-                    .alias("buyers_estimate")))
+              .where(F.col("customer_unique_id").isNotNull()))
+    sketch = F.theta_sketch_agg("customer_unique_id", log_entries)
+    return buyers.groupBy("seller_id").agg(
+        F.theta_sketch_estimate(sketch).cast("double").alias("buyers_estimate"))
 
 
 def approx_wait_percentiles_by_state(orders: DataFrame, customers: DataFrame,
@@ -228,7 +198,7 @@ def seller_distance_summary(items: DataFrame, orders: DataFrame, customers: Data
     longest seller-to-customer km over them (item rows with no distance are
     counted in ``items`` only)."""
     d = F.col("distance_km")
-    return (item_distances(items, orders, customers, sellers, geolocation)
+    return (item_distances(items, orders, customers, one_place_per_seller(sellers), geolocation)
             .where(F.col("seller_id").isNotNull())
             .groupBy("seller_id")
             .agg(F.count(F.lit(1)).alias("items"), F.count(d).alias("located_items"),
@@ -261,13 +231,75 @@ def seller_cohort_retention(items: DataFrame, orders: DataFrame,
                             horizons: tuple[int, ...] = (3, 6, 12)) -> DataFrame:
     """Per month of a seller's first approved sale: sellers in the cohort and
     how many still made an approved sale at least 3, 6 and 12 30-day months
-    after their first one (subscription churn)."""
+    after their first one (subscription churn). A figure is NULL where the data
+    end before every seller of the cohort could reach that age."""
     active = seller_active_dates(items, orders).withColumn(
         "_span", days_between("date_first_sale", "date_last_sale"))
-    return (active.groupBy(F.trunc(F.to_date("date_first_sale"), "month").alias("cohort_month"))
-            .agg(F.count(F.lit(1)).alias("sellers"),
-                 *[F.count(F.when(F.col("_span") >= 30 * h, 1)).alias(f"active_after_{h}m")
-                   for h in horizons]))
+    cohorts = (active.groupBy(F.trunc(F.to_date("date_first_sale"), "month").alias("cohort_month"))
+               .agg(F.count(F.lit(1)).alias("sellers"), F.max("date_first_sale").alias("_newest"),
+                    F.max("date_last_sale").alias("_last"),
+                    *[F.count(F.when(F.col("_span") >= 30 * h, 1)).alias(f"active_after_{h}m")
+                      for h in horizons]))
+    # One row per month is left here, so the window over all of them is small.
+    seen = days_between(F.col("_newest"), F.max("_last").over(Window.partitionBy()))
+    return cohorts.withColumn("_seen", seen).select(
+        "cohort_month", "sellers",
+        *[F.when(F.col("_seen") >= 30 * h, F.col(f"active_after_{h}m")).alias(f"active_after_{h}m")
+          for h in horizons])
+
+
+def monthly_state_lateness(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Delivered orders, late orders and late share per month of purchase and
+    customer state. Orders with an unknown delivery or estimated time count in
+    ``delivered_orders`` only."""
+    delivered, estimated = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
+    late = F.count(F.when(delivered > estimated, 1))
+    return (orders.where((F.col("order_status") == DELIVERED) & F.col("order_purchase_timestamp").isNotNull())
+            .select("customer_id", delivered, estimated,
+                    F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("month"))
+            .join(customers.select("customer_id", "customer_state"), "customer_id", "inner")
+            .groupBy("month", "customer_state")
+            .agg(F.count(F.lit(1)).alias("delivered_orders"), late.alias("late_orders"),
+                 safe_ratio(late, F.count(F.when(delivered.isNotNull() & estimated.isNotNull(), 1)))
+                 .alias("late_share")))
+
+
+def payment_reconciliation(payments: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders whose payments differ from their item prices and freight, in whole cents.
+
+    Repeated rows count once and missing amounts as 0. Orders found in either table are
+    compared, also without a row in ``orders``. Both tables are summed per order first.
+    """
+    def per_order(rows: DataFrame, amount: Column, name: str) -> DataFrame:
+        return (rows.distinct().where(F.col("order_id").isNotNull()).groupBy("order_id")
+                .agg(F.round(exact_sum(amount), 2).alias(name)))
+
+    zero = F.lit(0.0)
+    charged = per_order(items, F.coalesce("price", zero).cast("decimal(27,10)")
+                        + F.coalesce("freight_value", zero).cast("decimal(27,10)"), "charged")
+    paid = per_order(payments, F.coalesce("payment_value", zero), "paid")
+    difference = F.coalesce("paid", F.lit(0)) - F.coalesce("charged", F.lit(0))
+    return (charged.join(paid, "order_id", "full_outer").where(difference != 0)
+            .join(orders.select("order_id", "order_status"), "order_id", "left")
+            .select("order_id", "order_status", F.coalesce("charged", F.lit(0)).cast("double").alias("charged"),
+                    F.coalesce("paid", F.lit(0)).cast("double").alias("paid"),
+                    difference.cast("double").alias("difference")))
+
+
+def payment_plan_revenue(payments: DataFrame) -> DataFrame:
+    """Payments, orders and revenue per payment type and number of instalments.
+
+    Repeated rows count once. An order paid in several ways counts in each of its groups.
+    """
+    plans = (payments.distinct().groupBy("payment_type", "payment_installments")
+             .agg(F.count(F.lit(1)).alias("payments"), F.count_distinct("order_id").alias("orders"),
+                  F.coalesce(exact_sum("payment_value"), F.lit(0)).alias("_revenue")))
+    # One row per plan is left here, so the window over all of them is small.
+    total = F.sum("_revenue").over(Window.partitionBy())
+    return plans.select("payment_type", "payment_installments", "payments", "orders",
+                        F.col("_revenue").cast("double").alias("revenue"),
+                        F.when(total != 0, F.col("_revenue").cast("double") / total.cast("double"))
+                        .alias("revenue_share"))
 
 
 def product_repeat_buyers(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -297,7 +329,7 @@ def product_repeat_buyers(items: DataFrame, orders: DataFrame, customers: DataFr
 def seller_review_answer_time(items: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per seller: review rows of its orders that were answered (both times
     parse), mean days from review creation to answer, and the share answered
-    within one day. Reviews are summed per order before meeting the distinct
+    within one day (answers dated before the review don't count there). Reviews are summed per order before meeting the distinct
     (order, seller) pairs, so every seller of an order sees its reviews once."""
     days = days_between("review_creation_date", "review_answer_timestamp")
     per_order = (reviews.where(F.col("order_id").isNotNull())
@@ -305,7 +337,7 @@ def seller_review_answer_time(items: DataFrame, reviews: DataFrame) -> DataFrame
                  .where(F.col("_days").isNotNull())
                  .groupBy("order_id")
                  .agg(F.count(F.lit(1)).alias("_n"), F.sum("_days").alias("_sum"),
-                      F.count(F.when(F.col("_days") <= 1.0, 1)).alias("_fast")))
+                      F.count(F.when(F.col("_days").between(0.0, 1.0), 1)).alias("_fast")))
     pairs = (items.where(F.col("seller_id").isNotNull() & F.col("order_id").isNotNull())
              .select("order_id", "seller_id").distinct())
     return (pairs.join(per_order, "order_id", "inner")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.expressions import days_between
+from marketlens.functions.expressions import days_between, exact_sum
 from marketlens.operators.blocks import entity_order_facts, order_review_summary, safe_ratio
 from marketlens.operators.economics import DEFAULT_ECONOMICS, Economics
 
@@ -38,9 +38,9 @@ def _delay_wait_aggs():
     delivered = F.col("is_delivered")
     return [
         F.count(F.when(delivered, 1)).alias("_delivered_pairs"),
-        F.greatest(safe_ratio(F.sum("carrier_delay_sum"), F.sum("carrier_delay_count")),
+        F.greatest(safe_ratio(exact_sum("carrier_delay_sum"), F.sum("carrier_delay_count")),
                    F.lit(0.0)).alias("delay_to_carrier"),
-        safe_ratio(F.sum(F.when(delivered, F.col("wait_days") * F.col("units"))),
+        safe_ratio(exact_sum(F.when(delivered, F.col("wait_days") * F.col("units"))),
                    F.sum(F.when(delivered & F.col("wait_days").isNotNull(),
                                 F.col("units")))).alias("wait_time"),
     ]
@@ -62,7 +62,7 @@ def _quantity_aggs():
     return [F.count("order_id").alias("n_orders"),
             F.coalesce(F.sum(F.when(has_order, F.col("units"))), F.lit(0)).cast("bigint")
              .alias("quantity"),
-            F.coalesce(F.sum("price_sum"), F.lit(0.0)).alias("sales")]
+            F.coalesce(F.sum("price_sum").cast("double"), F.lit(0.0)).alias("sales")]
 
 
 def _review_aggs():

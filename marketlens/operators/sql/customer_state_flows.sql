@@ -1,4 +1,9 @@
-WITH g AS (
+WITH place AS (
+  SELECT seller_id, seller_zip_code_prefix, seller_state FROM (
+    SELECT *, row_number() OVER (PARTITION BY seller_id ORDER BY seller_zip_code_prefix NULLS FIRST, seller_state NULLS FIRST) AS n
+    FROM sellers WHERE seller_id IS NOT NULL) x WHERE n = 1
+),
+g AS (
   SELECT geolocation_zip_code_prefix AS zip, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng
   FROM geolocation WHERE geolocation_zip_code_prefix IS NOT NULL GROUP BY 1
 ),
@@ -7,7 +12,7 @@ rows AS (
     pow(sin(radians(gc.lat - gs.lat) / 2), 2)
       + cos(radians(gs.lat)) * cos(radians(gc.lat)) * pow(sin(radians(gc.lng - gs.lng) / 2), 2) AS a
   FROM order_items it
-  JOIN sellers s ON s.seller_id = it.seller_id
+  JOIN place s ON s.seller_id = it.seller_id
   JOIN shop_orders so ON so.order_id = it.order_id
   JOIN customers c ON c.customer_id = so.customer_id
   LEFT JOIN g gs ON gs.zip = s.seller_zip_code_prefix

@@ -4,6 +4,6 @@ WITH r AS (
 ),
 pairs AS (SELECT DISTINCT order_id, seller_id FROM order_items WHERE seller_id IS NOT NULL AND order_id IS NOT NULL)
 SELECT pairs.seller_id, CAST(count(*) AS BIGINT) AS answered_reviews, avg(d) AS mean_answer_days,
-  count(*) FILTER (WHERE d <= 1.0) / count(*) AS answered_within_day_share
+  count(*) FILTER (WHERE d BETWEEN 0.0 AND 1.0) / count(*) AS answered_within_day_share
 FROM pairs JOIN r ON r.order_id = pairs.order_id
 WHERE d IS NOT NULL GROUP BY 1

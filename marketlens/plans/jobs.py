@@ -95,6 +95,14 @@ def order_training_with_distance(spark: SparkSession, data_dir: str) -> DataFram
     return write_table(df, "order_training_with_distance")
 
 
+def order_training_all_with_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the training table of every status with mean distance."""
+    c = Catalog(spark, data_dir)
+    df = orders.order_training_with_distance(c.orders(), c.items(), c.reviews(), c.customers(),
+                                             c.sellers(), c.geolocation(), delivered_only=False)
+    return write_table(df, "order_training_all_with_distance")
+
+
 # Geography ----------------------------------------------------------------
 
 def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,6 +444,23 @@ def customer_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.state_flows(c.items(), c.orders(), c.customers(), c.sellers(), c.geolocation())
 
 
+def monthly_state_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered and late orders per month of purchase and customer state."""
+    c = Catalog(spark, data_dir)
+    return reports.monthly_state_lateness(c.orders(), c.customers())
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose payments don't add up to their items and freight."""
+    c = Catalog(spark, data_dir)
+    return reports.payment_reconciliation(c.raw("order_payments"), c.raw("order_items"), c.orders())
+
+
+def payment_plan_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per payment type and number of instalments."""
+    return reports.payment_plan_revenue(Catalog(spark, data_dir).raw("order_payments"))
+
+
 def category_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders, late orders, mean delay and late share per English category."""
     c = Catalog(spark, data_dir)
@@ -466,7 +491,8 @@ def duplicate_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one typed table per raw table; report rows and bad time texts."""
-    return ingest.ingest_parquet_catalog(spark, data_dir, table_path(spark, "typed"))
+    return ingest.ingest_parquet_catalog(spark, data_dir, table_path(spark, "typed"),
+                                         strict=Catalog(spark, data_dir).strict)
 
 
 # Feature tables ----------------------------------------------------------------
@@ -495,23 +521,29 @@ def seller_economics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Streaming ------------------------------------------------------------------------
 
+def _arriving(data_dir: str, name: str) -> str:
+    """Path of one raw table for a stream: a glob, which takes a single file and a folder of
+    part files alike."""
+    return f"{data_dir.rstrip('/')}/{{{name}}}.parquet"
+
+
 def streaming_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-order totals kept current while item files arrive."""
-    return streaming_jobs.streaming_order_totals(spark, data_dir, "order_items*.parquet")
+    return streaming_jobs.streaming_order_totals(spark, _arriving(data_dir, "order_items"))
 
 
 def streaming_seller_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-seller orders, units and sales kept current while item files arrive."""
-    return streaming_jobs.streaming_seller_sales(spark, data_dir, "order_items*.parquet")
+    return streaming_jobs.streaming_seller_sales(spark, _arriving(data_dir, "order_items"))
 
 
 def streaming_daily_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per purchase day and status kept current while order files arrive."""
-    return streaming_jobs.streaming_daily_order_status(spark, data_dir, "shop_orders*.parquet")
+    return streaming_jobs.streaming_daily_order_status(spark, _arriving(data_dir, "shop_orders"))
 
 
 def streaming_product_review_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product review shares, score and cost kept current while item and
     review files arrive."""
     return streaming_jobs.streaming_product_review_cost(
-        spark, data_dir, data_dir, "order_items*.parquet", "order_reviews*.parquet")
+        spark, _arriving(data_dir, "order_items"), _arriving(data_dir, "order_reviews"))

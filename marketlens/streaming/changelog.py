@@ -7,9 +7,10 @@ a failure leaves the table as if it ran once. A write costs the size of the
 change, not of the table. Readers see, per key, the row of the latest batch;
 rows marked deleted hide their key.
 
-``compact()`` writes the current rows as one more batch and records it in
-``_snapshots`` (a folder Spark's partition discovery skips); readers then
-scan only the batches from the latest snapshot on. Earlier batches are kept.
+``compact()`` writes the rows as of the last batch to a folder of their own and records that
+batch in ``_snapshots`` (Spark's partition discovery skips both); readers then take the
+snapshot and the batches after it. A snapshot has no batch id of its own, so it can't
+collide with the stream's next batch. Earlier batches are kept.
 """
 
 from __future__ import annotations
@@ -47,11 +48,11 @@ class ChangelogTable:
             out = out.unionByName(tomb)
         return out
 
-    def write_log(self, log_rows: DataFrame, batch_id: int) -> None:
+    def write_log(self, log_rows: DataFrame, batch_id: int, path: str | None = None) -> None:
         """Write ``log_rows`` (from ``changes``) as batch ``batch_id``, replacing it."""
         (log_rows.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH).parquet(self.path))
+            .partitionBy(BATCH).parquet(path or self.path))
 
     def write_batch(self, rows: DataFrame, batch_id: int, deleted_keys: DataFrame | None = None):
         """Record ``rows`` (full rows, upserted) and ``deleted_keys`` as batch ``batch_id``."""
@@ -77,13 +78,15 @@ class ChangelogTable:
         return -1 if r is None else int(r)
 
     def compact(self) -> int:
-        """Write the current rows as a snapshot batch; return its id.
+        """Write a snapshot of the rows up to the last batch; return that batch's id.
 
-        The snapshot's id is recorded only after its rows are committed, so a
-        stop in between leaves readers on the previous snapshot.
+        The snapshot is recorded only after its rows are committed, so a stop in
+        between leaves readers on the previous one. An empty table has none (-1).
         """
-        batch_id = self.last_batch() + 1
-        self.write_log(self.changes(self.current()), batch_id)
+        batch_id = self.last_batch()
+        if batch_id < 0 or batch_id == self.last_snapshot():
+            return batch_id
+        self.write_log(self.changes(self.current(batch_id)), batch_id, f"{self.path}/_snapshot_rows")
         (self.spark.createDataFrame([(batch_id,)], f"{BATCH} long")
          .write.mode("append").parquet(f"{self.path}/_snapshots"))
         return batch_id
@@ -93,14 +96,17 @@ class ChangelogTable:
         r = self.log().agg(F.max(BATCH)).first()[0]
         return -1 if r is None else int(r)
 
-    def current(self) -> DataFrame:
-        """The table now: the latest row per key, deleted keys left out."""
+    def current(self, up_to: int | None = None) -> DataFrame:
+        """The table now, or after batch ``up_to``: the latest row per key, deleted keys left out."""
         cols = [f.name for f in self.schema.fields]
         value = F.struct(*[F.col(c) for c in cols + [DELETED]])
         since = self.last_snapshot()
         log = self.log()
         if since >= 0:
-            log = log.where(F.col(BATCH) >= since)
+            snapshot = self._read(f"{self.path}/_snapshot_rows", self._log_schema())
+            log = log.where(F.col(BATCH) > since).unionByName(snapshot.where(F.col(BATCH) == since))
+        if up_to is not None:
+            log = log.where(F.col(BATCH) <= up_to)
         latest = (log.groupBy(*self.key)
                   .agg(F.max_by(value, F.col(BATCH)).alias("_row")))
         return (latest.where(~F.col("_row." + DELETED))

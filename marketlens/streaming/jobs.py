@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,20 +25,32 @@ from marketlens.functions.expressions import REVIEW_COSTS
 from marketlens.operators.blocks import safe_ratio
 from marketlens.session import checkpoint_root, output_root
 from marketlens.sources.catalog import type_table
-from marketlens.sources.schemas import RAW_SCHEMAS
+from marketlens.sources.schemas import RAW_SCHEMAS, TIME_COLUMNS
 from marketlens.streaming.changelog import ChangelogTable
 
 
-def stream_table(spark: SparkSession, source: str, name: str,
-                 file_glob: str | None = None) -> DataFrame:
-    """Typed stream of the files of table ``name`` appended under ``source``.
+FILES_PER_BATCH = 1000
 
-    ``file_glob`` limits the files taken from the folder (for example
-    ``order_items*.parquet`` when several tables share one folder).
+
+def _stored_schema(spark: SparkSession, source: str, name: str) -> T.StructType:
+    """Declared columns of ``name``; time columns as stored, text or typed by an earlier ingest."""
+    try:
+        stored = {f.name: f.dataType for f in spark.read.parquet(source).schema}
+    except AnalysisException as error:  # nothing has arrived yet
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        stored = {}
+    times = TIME_COLUMNS.get(name, ())
+    return T.StructType([T.StructField(f.name, stored.get(f.name, f.dataType) if f.name in times else f.dataType)
+                         for f in RAW_SCHEMAS[name].fields])
+
+
+def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Typed stream of the files of table ``name`` that are added under ``source``.
+
+    A backlog is taken in batches of ``FILES_PER_BATCH`` files, so that one batch stays small.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS[name])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(_stored_schema(spark, source, name)).option("maxFilesPerTrigger", FILES_PER_BATCH)
     return type_table(reader.parquet(source), name)
 
 
@@ -132,19 +145,17 @@ def order_totals_updates(items: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("freight_value"), F.lit(0.0)).alias("freight_value")))
 
 
-def order_totals_job(spark: SparkSession, source: str,
-                     file_glob: str | None = None) -> IncrementalJob:
+def order_totals_job(spark: SparkSession, source: str) -> IncrementalJob:
     """Per-order totals kept from appended item files."""
-    checkpoint, out = _locations(spark, "order_totals", f"{source}|{file_glob}")
+    checkpoint, out = _locations(spark, "order_totals", source)
     return IncrementalJob(
-        order_totals_updates(stream_table(spark, source, "order_items", file_glob)),
+        order_totals_updates(stream_table(spark, source, "order_items")),
         ChangelogTable(spark, out, ["order_id"], ORDER_TOTALS_SCHEMA), checkpoint)
 
 
-def streaming_order_totals(spark: SparkSession, source: str, file_glob: str | None = None
-                           ) -> DataFrame:
+def streaming_order_totals(spark: SparkSession, source: str) -> DataFrame:
     """Bring per-order totals up to date with the item files; return them."""
-    return order_totals_job(spark, source, file_glob).run_available()
+    return order_totals_job(spark, source).run_available()
 
 
 # Seller sales -------------------------------------------------------------------
@@ -162,19 +173,17 @@ def seller_sales_updates(items: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("price"), F.lit(0.0)).alias("sales")))
 
 
-def seller_sales_job(spark: SparkSession, source: str,
-                     file_glob: str | None = None) -> IncrementalJob:
+def seller_sales_job(spark: SparkSession, source: str) -> IncrementalJob:
     """Per-seller orders, units and sales kept from appended item files."""
-    checkpoint, out = _locations(spark, "seller_sales", f"{source}|{file_glob}")
+    checkpoint, out = _locations(spark, "seller_sales", source)
     return IncrementalJob(
-        seller_sales_updates(stream_table(spark, source, "order_items", file_glob)),
+        seller_sales_updates(stream_table(spark, source, "order_items")),
         ChangelogTable(spark, out, ["seller_id"], SELLER_SALES_SCHEMA), checkpoint)
 
 
-def streaming_seller_sales(spark: SparkSession, source: str, file_glob: str | None = None
-                           ) -> DataFrame:
+def streaming_seller_sales(spark: SparkSession, source: str) -> DataFrame:
     """Bring per-seller orders, units and sales up to date; return them."""
-    return seller_sales_job(spark, source, file_glob).run_available()
+    return seller_sales_job(spark, source).run_available()
 
 
 # Daily order status ---------------------------------------------------------------
@@ -192,20 +201,18 @@ def daily_order_status_updates(orders: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("long").alias("orders")))
 
 
-def daily_order_status_job(spark: SparkSession, source: str,
-                           file_glob: str | None = None) -> IncrementalJob:
+def daily_order_status_job(spark: SparkSession, source: str) -> IncrementalJob:
     """Orders per purchase day and status kept from appended order files."""
-    checkpoint, out = _locations(spark, "daily_order_status", f"{source}|{file_glob}")
+    checkpoint, out = _locations(spark, "daily_order_status", source)
     return IncrementalJob(
-        daily_order_status_updates(stream_table(spark, source, "shop_orders", file_glob)),
+        daily_order_status_updates(stream_table(spark, source, "shop_orders")),
         ChangelogTable(spark, out, ["purchase_date", "order_status"], DAILY_STATUS_SCHEMA),
         checkpoint)
 
 
-def streaming_daily_order_status(spark: SparkSession, source: str,
-                                 file_glob: str | None = None) -> DataFrame:
+def streaming_daily_order_status(spark: SparkSession, source: str) -> DataFrame:
     """Bring orders per purchase day and status up to date; return them."""
-    return daily_order_status_job(spark, source, file_glob).run_available()
+    return daily_order_status_job(spark, source).run_available()
 
 
 # Product review cost ---------------------------------------------------------------
@@ -283,24 +290,19 @@ def product_review_cost_from_pairs(pairs: DataFrame) -> DataFrame:
             .where(F.col("_rows") > 0).drop("_rows"))
 
 
-def product_review_cost_job(spark: SparkSession, items_source: str, reviews_source: str,
-                            items_glob: str | None = None,
-                            reviews_glob: str | None = None) -> IncrementalJob:
+def product_review_cost_job(spark: SparkSession, items_source: str, reviews_source: str) -> IncrementalJob:
     """Per-pair review summaries kept from item and review files; the current
     result is the product review shares, mean score and cost."""
     checkpoint, out = _locations(spark, "product_review_cost",
-                                 f"{items_source}|{items_glob}|{reviews_source}|{reviews_glob}")
-    items = stream_table(spark, items_source, "order_items", items_glob)
-    reviews = stream_table(spark, reviews_source, "order_reviews", reviews_glob)
+                                 f"{items_source}|{reviews_source}")
+    items = stream_table(spark, items_source, "order_items")
+    reviews = stream_table(spark, reviews_source, "order_reviews")
     return IncrementalJob(
         pair_review_updates(items, reviews),
         ChangelogTable(spark, out, ["order_id", "product_id"], PAIR_REVIEW_SCHEMA),
         checkpoint, product_review_cost_from_pairs)
 
 
-def streaming_product_review_cost(spark: SparkSession, items_source: str, reviews_source: str,
-                                  items_glob: str | None = None,
-                                  reviews_glob: str | None = None) -> DataFrame:
+def streaming_product_review_cost(spark: SparkSession, items_source: str, reviews_source: str) -> DataFrame:
     """Bring product review shares, mean score and cost up to date; return them."""
-    return product_review_cost_job(spark, items_source, reviews_source, items_glob,
-                                   reviews_glob).run_available()
+    return product_review_cost_job(spark, items_source, reviews_source).run_available()

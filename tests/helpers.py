@@ -19,7 +19,7 @@ def data_dir(scale: str) -> str:
 
 def duck(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, "order_payments"):
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

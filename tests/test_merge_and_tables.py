@@ -5,7 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from marketlens.plans import jobs, upsert
+from marketlens.operators import sellers
 from marketlens.plans.tables import write_table
+from marketlens.sources.catalog import Catalog
 from marketlens.streaming.changelog import ChangelogTable
 from tests.helpers import data_dir
 
@@ -39,6 +41,18 @@ def test_seller_economics_upsert_holds_the_recomputed_rows(spark):
     assert _rows(jobs.seller_economics_upsert(spark, folder)) == _rows(fresh)
 
 
+def test_unchanged_sellers_are_not_written_again(spark, scratch_dir):
+    """Another file layout and partitioning of the same rows changes no figure."""
+    folder = data_dir("sf0.001")
+    c = Catalog(spark, folder)
+    rows = [c.sellers(), c.items(), c.orders(), c.reviews()]
+    first = sellers.seller_economics(*rows)
+    table = ChangelogTable(spark, os.path.join(scratch_dir, "s"), sellers.SELLER_KEY, first.schema)
+    assert upsert.merge_into(table, first)["insert"] > 0
+    shuffled = [df.orderBy(F.rand(3)).repartition(5) for df in rows]
+    assert upsert.merge_into(table, sellers.seller_economics(*shuffled)) == {"insert": 0, "update": 0, "delete": 0}
+
+
 def test_written_tables_are_replaced_whole(spark, scratch_dir):
     path = os.path.join(scratch_dir, "w")
     write_table(spark.range(5).toDF("x"), "w", path)
@@ -62,8 +76,9 @@ def test_compaction_keeps_the_table_and_prunes_old_batches(spark, scratch_dir):
                       spark.createDataFrame([("b",)], "k string"))
     before = _rows(table.current())
     snap = table.compact()
-    assert snap == 2 and _rows(table.current()) == before == [("a", 3.0)]
-    table.write_batch(spark.createDataFrame([("c", 4.0)], schema), 3)
+    assert snap == 1 and _rows(table.current()) == before == [("a", 3.0)]
+    # The next batch of a stream has the id after the last one.
+    table.write_batch(spark.createDataFrame([("c", 4.0)], schema), 2)
     assert _rows(table.current()) == [("a", 3.0), ("c", 4.0)]
     plan = table.current()._jdf.queryExecution().executedPlan().toString()
-    assert "batch_id" in plan and ">= 2" in plan
+    assert "batch_id" in plan and "> 1" in plan

@@ -93,8 +93,7 @@ def test_grouped_kde_matches_brute_force(spark, training):
 
 def test_distinct_buyers_estimate_within_five_percent(spark):
     c = Catalog(spark, data_dir("sf0.01"))
-    approx = reports.approx_distinct_buyers_per_seller(c.items(), c.orders(), c.customers(),
-                                                       exact_below=10)
+    approx = reports.approx_distinct_buyers_per_seller(c.items(), c.orders(), c.customers())
     exact = (c.items().where(F.col("seller_id").isNotNull())
              .join(c.orders(), "order_id").join(c.customers(), "customer_id")
              .groupBy("seller_id").agg(F.count_distinct("customer_unique_id").alias("n")))

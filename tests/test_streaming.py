@@ -3,9 +3,12 @@ late rows land where they belong, and the final tables equal the batch jobs."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import orders, products, sellers
+from marketlens.plans import jobs
+from marketlens.sources.ingest import ingest_parquet_catalog
 from marketlens.sources.catalog import type_table
 from marketlens.streaming import jobs as sj
 from tests.helpers import data_dir
@@ -92,3 +95,33 @@ def test_running_stream_updates_the_table_as_files_arrive(spark, scratch_dir):
     batch = sellers.seller_quantity(items).join(sellers.seller_sales(items), "seller_id")
     got = job.current()
     assert _rows(got) == _rows(batch, got.columns)
+
+
+@pytest.mark.parametrize("layout", ["file", "folder", "ingested"])
+def test_streams_read_every_layout_of_a_table(spark, scratch_dir, layout):
+    src = folder = data_dir("sf0.001")
+    if layout == "folder":
+        folder = scratch_dir
+        for name in ("order_items", "order_reviews", "shop_orders"):
+            spark.read.parquet(f"{src}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    elif layout == "ingested":
+        folder = scratch_dir
+        ingest_parquet_catalog(spark, src, folder)
+    assert _rows(jobs.streaming_seller_sales(spark, folder), ["seller_id", "sales"]) == _rows(jobs.seller_sales(spark, src), ["seller_id", "sales"])
+    assert jobs.streaming_order_totals(spark, folder).count() == jobs.order_item_count(spark, src).count()
+    assert jobs.streaming_daily_order_status(spark, folder).agg(F.sum("orders")).first()[0] > 0
+    cost = jobs.streaming_product_review_cost(spark, folder)
+    assert _rows(cost) == _rows(jobs.product_review_cost(spark, src), cost.columns)
+
+
+def test_a_stream_goes_on_after_compaction(spark, scratch_dir):
+    inbox = os.path.join(scratch_dir, "items")
+    pieces = _pieces(spark, "order_items", data_dir("sf0.001"), 3)
+    for piece in pieces:
+        piece.write.mode("append").parquet(inbox)
+        job = sj.seller_sales_job(spark, inbox)
+        got = job.run_available()
+        job.table.compact()
+    items = type_table(spark.read.parquet(inbox), "order_items")
+    expected = sellers.seller_quantity(items).join(sellers.seller_sales(items), "seller_id")
+    assert _rows(job.current()) == _rows(expected, got.columns)
