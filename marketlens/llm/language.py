@@ -147,5 +147,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, lang_col: str = "lang
             found += [None if rejected else lang for lang, _, rejected in zip(*model.judge(part, min_similarity))]
         return pd.Series(found, dtype=object)
 
-    found = docs.withColumn("_nearest_language", nearest(text_bytes(text_col))).where("_nearest_language IS NOT NULL")
+    # Called non-deterministic so that the filter isn't moved below it, which would run it twice.
+    once = nearest.asNondeterministic()(text_bytes(text_col))
+    found = docs.withColumn("_nearest_language", once).where("_nearest_language IS NOT NULL")
     return found.withColumn(lang_col, F.col("_nearest_language")).select(*(F.col(f"`{c}`") for c in docs.columns))
