@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INTERCEPT = "intercept"
+MAX_STEPS = 100
 COEF_SCHEMA = T.StructType([T.StructField("variable", T.StringType(), False),
                             T.StructField("p_value", T.DoubleType(), True),
                             T.StructField("coef", T.DoubleType(), True)])
@@ -23,47 +24,43 @@ class RankDeficientError(ValueError):
     """The design matrix (features plus intercept) does not have full rank."""
 
 
-def _check_full_rank(rows: DataFrame, features: list[str]) -> int:
-    """Raise ``RankDeficientError`` unless [1, X] has full column rank.
+def usable_features(rows: DataFrame, features: list[str], drop_constant: bool = False) -> list[str]:
+    """The features to fit; raises ``RankDeficientError`` unless [1, X] has full column rank.
 
-    The k x k cross-product matrix is built by one distributed aggregation
-    (its size depends on the number of features only), then its rank is read
-    on the driver.
+    One distributed aggregation gives the range of each feature and their covariances,
+    whose matrix has full rank exactly if the design has. Covariances look at deviations
+    from the mean, so a large mean with a small spread does no harm. With
+    ``drop_constant``, features with one single value are left out instead of failing.
     """
-    k = len(features)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(F.col(f).cast("double")).alias(f"s{i}") for i, f in enumerate(features)]
-    aggs += [F.sum(F.col(features[i]).cast("double") * F.col(features[j]).cast("double"))
-             .alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)]
-    r = rows.agg(*aggs).first()
-    n = int(r["n"])
-    if n <= k + 1:
-        raise RankDeficientError(f"{n} rows cannot fit {k} features and an intercept")
-    m = np.zeros((k + 1, k + 1))
-    m[0, 0] = n
-    for i in range(k):
-        m[0, i + 1] = m[i + 1, 0] = r[f"s{i}"]
-        for j in range(i, k):
-            m[i + 1, j + 1] = m[j + 1, i + 1] = r[f"p{i}_{j}"]
-    scale = np.sqrt(np.clip(np.diag(m), 1e-300, None))
-    corr = m / np.outer(scale, scale)
+    pairs = [(i, j) for j in range(len(features)) for i in range(j + 1)]
+    row = rows.agg(F.count(F.lit(1)).alias("n"),
+                   *[(F.min(f) < F.max(f)).alias(f"varies{i}") for i, f in enumerate(features)],
+                   *[F.covar_pop(features[i], features[j]).alias(f"c{i}_{j}") for i, j in pairs]).first()
+    used = [i for i in range(len(features)) if row[f"varies{i}"]]
+    names = [features[i] for i in used]
+    if row["n"] <= len(used) + 1:
+        raise RankDeficientError(f"{row['n']} rows cannot fit {len(used)} features and an intercept")
+    if not used or (len(used) < len(features) and not drop_constant):
+        raise RankDeficientError(f"constant features among {features}")
+    cov = np.array([[row[f"c{min(a, b)}_{max(a, b)}"] for a in used] for b in used])
+    spread = np.sqrt(np.diag(cov))
+    corr = cov / np.outer(spread, spread)
     rank = np.linalg.matrix_rank(corr, tol=1e-10)
-    if rank < k + 1:
-        raise RankDeficientError(
-            f"design matrix is rank deficient (rank {rank} < {k + 1}); "
-            f"drop collinear or constant features among {features}")
-    return n
+    if rank < len(used):
+        raise RankDeficientError(f"collinear features among {names} (rank {rank} of {len(used)})")
+    return names
 
 
-def fit_coefficients(df: DataFrame, label: str, features: list[str],
-                     family: str = "gaussian") -> DataFrame:
-    """All terms of a fitted model: variable, p_value, coef.
+def _assembled(rows: DataFrame, features: list[str]) -> DataFrame:
+    return VectorAssembler(inputCols=features, outputCol="features").transform(rows)
 
-    ``gaussian``: ordinary least squares (normal equations, classical
-    standard errors, t test with n - k - 1 degrees of freedom).
-    ``binomial``: logistic regression by iteratively reweighted least squares,
-    Wald z test. No regularisation. Rows with a NULL label or feature are
-    dropped; a rank-deficient design raises ``RankDeficientError``.
+
+def fit_model(df: DataFrame, label: str, features: list[str], family: str = "gaussian",
+              drop_constant: bool = False):
+    """A fitted model and the features it uses, without regularisation.
+
+    Rows with a NULL label or feature are dropped; a rank-deficient design raises
+    ``RankDeficientError``, a logistic fit without a finite maximum ``ValueError``.
     """
     if family not in ("gaussian", "binomial"):
         raise ValueError(f"unsupported family {family!r}")
@@ -73,32 +70,49 @@ def fit_coefficients(df: DataFrame, label: str, features: list[str],
                      *[F.col(f).cast("double").alias(f) for f in features]).dropna() \
              .persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _check_full_rank(rows, features)
-        data = VectorAssembler(inputCols=features, outputCol="features").transform(rows)
+        used = usable_features(rows, features, drop_constant)
+        data = _assembled(rows, used)
         if family == "gaussian":
-            model = LinearRegression(featuresCol="features", labelCol="label", solver="normal",
-                                     regParam=0.0, elasticNetParam=0.0,
-                                     fitIntercept=True).fit(data)
-        else:
-            model = GeneralizedLinearRegression(featuresCol="features", labelCol="label",
-                                                family="binomial", link="logit", regParam=0.0,
-                                                maxIter=100, tol=1e-10, fitIntercept=True).fit(data)
-        try:
-            p_values = list(model.summary.pValues)
-        except Exception as exc:
-            raise RankDeficientError(f"the fit gave no standard errors: {exc}") from exc
+            return LinearRegression(featuresCol="features", labelCol="label", solver="normal",
+                                    regParam=0.0, elasticNetParam=0.0,
+                                    fitIntercept=True).fit(data), used
+        if rows.select("label").distinct().limit(2).count() < 2:
+            raise ValueError(f"all rows have the same {label}, so the fit has no finite maximum")
+        model = GeneralizedLinearRegression(featuresCol="features", labelCol="label",
+                                            family="binomial", link="logit", regParam=0.0,
+                                            maxIter=MAX_STEPS, tol=1e-10, fitIntercept=True).fit(data)
+        if model.summary.numIterations >= MAX_STEPS:
+            raise ValueError(f"the features separate the values of {label}, so the fit has no finite maximum")
+        return model, used
     finally:
         rows.unpersist()
+
+
+def predict(model, used: list[str], rows: DataFrame, output: str) -> DataFrame:
+    """``rows`` with the fitted value as column ``output``: for a logistic model, the chance of label 1."""
+    return model.transform(_assembled(rows, used)).withColumnRenamed("prediction", output).drop("features")
+
+
+def fit_coefficients(df: DataFrame, label: str, features: list[str],
+                     family: str = "gaussian", drop_constant: bool = False) -> DataFrame:
+    """All terms of a fitted model: variable, p_value, coef.
+
+    ``gaussian``: ordinary least squares (normal equations, classical
+    standard errors, t test with n - k - 1 degrees of freedom).
+    ``binomial``: logistic regression by iteratively reweighted least squares,
+    Wald z test. See ``fit_model`` for the rows used and the failures.
+    """
+    model, used = fit_model(df, label, features, family, drop_constant)
     coefs = list(model.coefficients.toArray()) + [model.intercept]
-    names = list(features) + [INTERCEPT]
-    out = [(n, float(p), float(c)) for n, p, c in zip(names, p_values, coefs)]
+    out = [(n, float(p), float(c)) for n, p, c in zip([*used, INTERCEPT], model.summary.pValues, coefs)]
     return df.sparkSession.createDataFrame(out, COEF_SCHEMA)
 
 
 def significant_coefficients(df: DataFrame, label: str, features: list[str],
-                             family: str = "gaussian", alpha: float = 0.05) -> DataFrame:
+                             family: str = "gaussian", alpha: float = 0.05,
+                             drop_constant: bool = False) -> DataFrame:
     """Terms (intercept included) with p_value < alpha, by signed coef, largest first."""
-    return (fit_coefficients(df, label, features, family)
+    return (fit_coefficients(df, label, features, family, drop_constant)
             .where(F.col("p_value") < alpha)
             .orderBy(F.col("coef").desc()))
 

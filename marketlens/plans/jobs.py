@@ -31,12 +31,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import (audits, geo, orders, products, reports, reviews, rollups,
-                                  sellers, stats)
+from marketlens.operators import (audits, baskets, geo, orders, products, reports, reviews, risk,
+                                  rollups, sellers, stats, words)
 from marketlens.operators.economics import DEFAULT_ECONOMICS
 from marketlens.plans import upsert
 from marketlens.plans.tables import table_path, write_table
-from marketlens.sources import ingest
+from marketlens.sources import cleaning, ingest
 from marketlens.sources.catalog import Catalog
 from marketlens.sources.schemas import TABLE_NAMES
 from marketlens.streaming import jobs as streaming_jobs
@@ -324,9 +324,12 @@ def significant_coefficients_logit(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def seller_review_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Least squares of seller mean score on seller figures: significant terms."""
+    """Least squares of seller mean score on seller figures: significant terms.
+
+    Figures that are the same for every seller are left out.
+    """
     return stats.significant_coefficients(build_seller_economics(spark, data_dir), "review_score",
-                                          SELLER_FEATURES, "gaussian", 0.05)
+                                          SELLER_FEATURES, "gaussian", 0.05, drop_constant=True)
 
 
 def product_review_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,6 +470,23 @@ def category_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_delivery_delay(c.products(), c.translation(), c.items(), c.orders())
 
 
+def also_bought_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products bought by the same people, with their lift."""
+    c = Catalog(spark, data_dir)
+    return baskets.also_bought(c.items(), c.orders(), c.customers())
+
+
+def review_word_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of review comments and the scores that go with them."""
+    return words.review_word_scores(Catalog(spark, data_dir).reviews())
+
+
+def one_star_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of a one-star review for each delivered order without a score."""
+    c = Catalog(spark, data_dir)
+    return risk.one_star_risk(c.orders(), c.items(), c.reviews(), ORDER_FEATURES)
+
+
 # Audits and ingest ----------------------------------------------------------
 
 def _raw_tables(spark: SparkSession, data_dir: str) -> dict:
@@ -495,6 +515,11 @@ def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
                                          strict=Catalog(spark, data_dir).strict)
 
 
+def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean tables that fit together, and the rows set aside; report their numbers."""
+    return cleaning.clean_tables(spark, data_dir, table_path(spark, "cleaned"))
+
+
 # Feature tables ----------------------------------------------------------------
 
 def feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

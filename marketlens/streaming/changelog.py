@@ -70,10 +70,12 @@ class ChangelogTable:
         """Every recorded row with its batch id (empty before the first write)."""
         return self._read(self.path, self._log_schema())
 
-    def last_snapshot(self) -> int:
-        """Batch id of the latest snapshot, -1 if none."""
+    def last_snapshot(self, up_to: int | None = None) -> int:
+        """Batch id of the latest snapshot (not later than batch ``up_to``), -1 if none."""
         snaps = self._read(f"{self.path}/_snapshots",
                            T.StructType([T.StructField(BATCH, T.LongType(), True)]))
+        if up_to is not None:
+            snaps = snaps.where(F.col(BATCH) <= up_to)
         r = snaps.agg(F.max(BATCH)).first()[0]
         return -1 if r is None else int(r)
 
@@ -100,7 +102,7 @@ class ChangelogTable:
         """The table now, or after batch ``up_to``: the latest row per key, deleted keys left out."""
         cols = [f.name for f in self.schema.fields]
         value = F.struct(*[F.col(c) for c in cols + [DELETED]])
-        since = self.last_snapshot()
+        since = self.last_snapshot(up_to)
         log = self.log()
         if since >= 0:
             snapshot = self._read(f"{self.path}/_snapshot_rows", self._log_schema())

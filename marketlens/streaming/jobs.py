@@ -2,26 +2,23 @@
 review-cost tables.
 
 All four run without a watermark: late rows are never dropped, and the
-state they need (per key running sums, the distinct pairs seen so far, or a
-small per-order summary) is kept by Spark's state store in the checkpoint.
+state they need (per key running sums, the distinct pairs seen so far, or the
+reviews and products of each order) is kept by Spark's state store in the checkpoint.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketlens.functions.expressions import REVIEW_COSTS
+from marketlens.functions.expressions import review_cost
 from marketlens.operators.blocks import safe_ratio
 from marketlens.session import checkpoint_root, output_root
 from marketlens.sources.catalog import type_table
@@ -72,19 +69,6 @@ def _sink(table: ChangelogTable):
     return write
 
 
-def run_to_table(updates: DataFrame, table: ChangelogTable, checkpoint: str,
-                 output_mode: str = "update") -> None:
-    """Process everything available now into ``table`` and stop.
-
-    Each micro-batch's changed rows become one changelog batch; the batch id
-    comes from the stream, so a replay after a failure rewrites the same batch.
-    """
-    query = (updates.writeStream.outputMode(output_mode)
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(_sink(table)).trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
 @dataclass
 class IncrementalJob:
     """A stream of changed rows, the changelog table it keeps and its checkpoint.
@@ -99,19 +83,26 @@ class IncrementalJob:
     table: ChangelogTable
     checkpoint: str
     finish: Callable[[DataFrame], DataFrame] | None = None
+    output_mode: str = "update"
+    sink: Callable[[DataFrame, int], None] | None = None  # by default, each batch's rows replace earlier ones
 
     def current(self) -> DataFrame:
         rows = self.table.current()
         return self.finish(rows) if self.finish else rows
 
+    def _writer(self) -> DataStreamWriter:
+        """Each micro-batch becomes one batch of the table, under the stream's batch id, so a
+        replay after a failure rewrites the same one."""
+        return (self.updates.writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", self.checkpoint)
+                .foreachBatch(self.sink or _sink(self.table)))
+
     def run_available(self) -> DataFrame:
-        run_to_table(self.updates, self.table, self.checkpoint)
+        self._writer().trigger(availableNow=True).start().awaitTermination()
         return self.current()
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
-        return (self.updates.writeStream.outputMode("update")
-                .option("checkpointLocation", self.checkpoint)
-                .foreachBatch(_sink(self.table)).trigger(processingTime=interval).start())
+        return self._writer().trigger(processingTime=interval).start()
 
 
 # Order totals -----------------------------------------------------------------
@@ -217,90 +208,58 @@ def streaming_daily_order_status(spark: SparkSession, source: str) -> DataFrame:
 
 # Product review cost ---------------------------------------------------------------
 
-PAIR_REVIEW_SCHEMA = T.StructType([
-    T.StructField("order_id", T.StringType()), T.StructField("product_id", T.StringType()),
-    T.StructField("review_rows", T.LongType()), T.StructField("scored_rows", T.LongType()),
-    T.StructField("score_sum", T.LongType()), T.StructField("one_star_rows", T.LongType()),
-    T.StructField("five_star_rows", T.LongType()), T.StructField("review_cost", T.DoubleType())])
-
-ORDER_STATE_SCHEMA = T.StructType([
-    T.StructField("products", T.StringType()), T.StructField("review_rows", T.LongType()),
-    T.StructField("scored_rows", T.LongType()), T.StructField("score_sum", T.LongType()),
-    T.StructField("one_star_rows", T.LongType()), T.StructField("five_star_rows", T.LongType()),
-    T.StructField("review_cost", T.DoubleType())])
-
-_SUMS = ("review_rows", "scored_rows", "score_sum", "one_star_rows", "five_star_rows")
-
-
-def pair_review_updates(items: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Current review summary of every (order, product) pair whose order changed."""
-    # Defined here so that it is shipped to the Python workers by value.
-    def order_review_state(key: tuple, batches: Iterator[pd.DataFrame],
-                            state: GroupState) -> Iterator[pd.DataFrame]:
-        """Per order: the distinct products seen and a running review summary.
-
-        Emits the current review summary for every product of the order whenever
-        the order changes, so reviews that arrive before their items still count.
-        """
-        (order_id,) = key
-        if state.exists:
-            s = state.get
-            products = set(json.loads(s[0]))
-            sums = dict(zip(_SUMS, (int(v) for v in s[1:6])))
-            cost = float(s[6])
-        else:
-            products, sums, cost = set(), dict.fromkeys(_SUMS, 0), 0.0
-        for pdf in batches:
-            items = pdf[pdf["_kind"] == "item"]
-            products.update(p for p in items["product_id"].dropna())
-            reviews = pdf[pdf["_kind"] == "review"]
-            if len(reviews):
-                scores = reviews["review_score"]
-                sums["review_rows"] += len(reviews)
-                sums["scored_rows"] += int(scores.notna().sum())
-                sums["score_sum"] += int(scores.fillna(0).sum())
-                sums["one_star_rows"] += int((scores == 1).sum())
-                sums["five_star_rows"] += int((scores == 5).sum())
-                cost += float(scores.map(REVIEW_COSTS).fillna(0.0).sum())
-        state.update((json.dumps(sorted(products)), *[sums[k] for k in _SUMS], cost))
-        if products:
-            yield pd.DataFrame({"order_id": order_id, "product_id": sorted(products),
-                                **{k: sums[k] for k in _SUMS}, "review_cost": cost})
-
-    tagged_items = items.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()) \
-        .select("order_id", "product_id", F.lit(None).cast("int").alias("review_score"),
-                F.lit("item").alias("_kind"))
-    tagged_reviews = reviews.where(F.col("order_id").isNotNull()) \
-        .select("order_id", F.lit(None).cast("string").alias("product_id"), "review_score",
-                F.lit("review").alias("_kind"))
-    return (tagged_items.unionByName(tagged_reviews).groupBy("order_id")
-            .applyInPandasWithState(order_review_state, PAIR_REVIEW_SCHEMA, ORDER_STATE_SCHEMA,
-                                    "update", GroupStateTimeout.NoTimeout))
-
-
-def product_review_cost_from_pairs(pairs: DataFrame) -> DataFrame:
-    """Product shares, mean score and review cost from per-pair summaries."""
-    rows = F.sum("review_rows")
-    return (pairs.groupBy("product_id")
-            .agg(rows.alias("_rows"),
-                 safe_ratio(F.sum("one_star_rows"), rows).alias("share_of_one_stars"),
-                 safe_ratio(F.sum("five_star_rows"), rows).alias("share_of_five_stars"),
-                 safe_ratio(F.sum("score_sum"), F.sum("scored_rows")).alias("review_score"),
-                 F.sum("review_cost").alias("cost_of_reviews"))
-            .where(F.col("_rows") > 0).drop("_rows"))
+_SUMS = ["review_rows", "scored_rows", "score_sum", "one_star_rows", "five_star_rows"]
+
+PRODUCT_REVIEW_SCHEMA = T.StructType([
+    T.StructField("product_id", T.StringType()), T.StructField("share_of_one_stars", T.DoubleType()),
+    T.StructField("share_of_five_stars", T.DoubleType()), T.StructField("review_score", T.DoubleType()),
+    T.StructField("cost_of_reviews", T.DoubleType()),
+    # Running sums from which the next batch goes on.
+    *(T.StructField(name, T.LongType()) for name in _SUMS)])
+
+
+def product_review_rows(items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """A row per review and product of its order, once both have arrived, in either order."""
+    def never_null(column: str) -> Column:
+        # Kept state must have one schema, also after a batch in which one side had no rows.
+        return F.coalesce(column, F.lit("")).alias(column)
+
+    pairs = (items.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+             .select(never_null("order_id"), never_null("product_id")).dropDuplicates(["order_id", "product_id"]))
+    return pairs.join(reviews.where(F.col("order_id").isNotNull()).select(never_null("order_id"), "review_score"), "order_id")
+
+
+def _add_product_reviews(table: ChangelogTable):
+    """Adds each batch's review rows to the products' figures before that batch.
+
+    A batch replayed after a failure starts from the same figures and replaces its own rows.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        score = F.col("review_score")
+        new = batch.groupBy("product_id").agg(
+            F.count(F.lit(1)).alias("review_rows"), F.count(score).alias("scored_rows"),
+            F.coalesce(F.sum(score), F.lit(0)).alias("score_sum"), F.count(F.when(score == 1, 1)).alias("one_star_rows"),
+            F.count(F.when(score == 5, 1)).alias("five_star_rows"), F.sum(review_cost(score)).alias("cost_of_reviews"))
+        before = table.current(batch_id - 1).select("product_id", *(
+            F.col(c).alias(f"_{c}") for c in [*_SUMS, "cost_of_reviews"]))
+        sums = new.join(before, "product_id", "left").select("product_id", *(
+            (F.col(c) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in [*_SUMS, "cost_of_reviews"]))
+        table.write_batch(sums.select(
+            "*", safe_ratio(F.col("one_star_rows"), F.col("review_rows")).alias("share_of_one_stars"),
+            safe_ratio(F.col("five_star_rows"), F.col("review_rows")).alias("share_of_five_stars"),
+            safe_ratio(F.col("score_sum"), F.col("scored_rows")).alias("review_score")), batch_id)
+    return write
 
 
 def product_review_cost_job(spark: SparkSession, items_source: str, reviews_source: str) -> IncrementalJob:
-    """Per-pair review summaries kept from item and review files; the current
-    result is the product review shares, mean score and cost."""
-    checkpoint, out = _locations(spark, "product_review_cost",
-                                 f"{items_source}|{reviews_source}")
+    """Product review shares, mean score and cost kept from item and review files."""
+    checkpoint, out = _locations(spark, "product_reviews", f"{items_source}|{reviews_source}")
     items = stream_table(spark, items_source, "order_items")
     reviews = stream_table(spark, reviews_source, "order_reviews")
-    return IncrementalJob(
-        pair_review_updates(items, reviews),
-        ChangelogTable(spark, out, ["order_id", "product_id"], PAIR_REVIEW_SCHEMA),
-        checkpoint, product_review_cost_from_pairs)
+    table = ChangelogTable(spark, out, ["product_id"], PRODUCT_REVIEW_SCHEMA)
+    return IncrementalJob(product_review_rows(items, reviews), table, checkpoint,
+                          finish=lambda rows: rows.drop(*_SUMS), output_mode="append",
+                          sink=_add_product_reviews(table))
 
 
 def streaming_product_review_cost(spark: SparkSession, items_source: str, reviews_source: str) -> DataFrame:

@@ -71,9 +71,15 @@ def test_logistic_matches_numpy(spark, training):
         assert got[n]["p_value"] == pytest.approx(p, rel=1e-4, abs=1e-10)
 
 
-def test_seller_design_without_variance_fails_clearly(spark):
-    with pytest.raises(stats.RankDeficientError):
-        jobs.seller_review_regression(spark, data_dir("sf0.001"))
+def test_seller_regression_leaves_out_constant_figures(spark):
+    folder = data_dir("sf0.01")
+    sellers = jobs.build_seller_economics(spark, folder).toPandas().dropna(subset=[*jobs.SELLER_FEATURES, "review_score"])
+    varying = [f for f in jobs.SELLER_FEATURES if sellers[f].nunique() > 1]
+    assert len(varying) < len(jobs.SELLER_FEATURES)
+    beta, _, _ = _ols(sellers[varying].to_numpy(float), sellers["review_score"].to_numpy(float))
+    expected = dict(zip([*varying, "intercept"], beta))
+    got = jobs.seller_review_regression(spark, folder).collect()
+    assert got and all(r["coef"] == pytest.approx(expected[r["variable"]], rel=1e-6) for r in got)
 
 
 def test_grouped_kde_matches_brute_force(spark, training):
