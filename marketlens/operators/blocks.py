@@ -2,9 +2,9 @@
 
 Both entities are summarised from item rows in two steps:
 
-1. ``entity_order_facts``: item rows collapsed to one row per (entity, order)
-   with map-side partial aggregation, then left-joined to their order and to a
-   per-order review summary on ``order_id``.
+1. ``entity_order_facts``: item rows partitioned by order, collapsed to one row
+   per (entity, order), then left-joined to their order and to a per-order
+   review summary on ``order_id``.
 2. The entity tables aggregate those pair rows by entity id. A hot seller or
    product only adds partial aggregates per partition to the final shuffle.
 
@@ -58,14 +58,13 @@ def entity_order_facts(items: DataFrame, key: str, orders: DataFrame | None = No
     With ``review_summary``: its columns for the order (NULL when none).
     Item rows with a NULL ``key`` are dropped.
 
-    Item rows are collapsed per (entity, order) with map-side partial
-    aggregation *before* they meet the orders, so repeated rows and crowded
-    orders shrink before any shuffle. The carrier delay of a pair is then
+    Item rows are shuffled once, by order: collapsing them per (entity, order)
+    and both joins use that partitioning. The carrier delay of a pair is
     exact: (rows with a limit) * carrier time - sum of limit times, in decimal
     seconds.
     """
     limit = _epoch_seconds("shipping_limit_date")
-    facts = (items.where(F.col(key).isNotNull())
+    facts = (items.where(F.col(key).isNotNull()).repartition("order_id")
              .groupBy(key, "order_id")
              .agg(F.count(F.lit(1)).alias("units"),
                   exact_sum("price").alias("price_sum"),

@@ -20,17 +20,15 @@ def order_main_category(items: DataFrame, products: DataFrame) -> DataFrame:
 
     Ties go to the smallest name in code-point order (Spark compares strings by
     their UTF-8 bytes, which orders code points the same way). Items without a
-    product row or category are ignored. Item rows are counted per (order,
-    product) before meeting the products, then per (order, category), so the
-    per-order pick sees one small row per category.
+    product row or category are ignored. After meeting the products, item rows
+    are shuffled once, by order, for both countings and the join to the reviews.
     """
     cats = products.where(F.col("product_category_name").isNotNull()) \
                    .select("product_id", "product_category_name")
-    units = (items.where(F.col("order_id").isNotNull())
-             .groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("units")))
-    counts = (units.join(cats, "product_id", "inner")
+    counts = (items.where(F.col("order_id").isNotNull()).select("order_id", "product_id")
+              .join(cats, "product_id", "inner").repartition("order_id")
               .groupBy("order_id", "product_category_name")
-              .agg(F.sum("units").alias("n")))
+              .agg(F.count(F.lit(1)).alias("n")))
     best = F.min(F.struct((-F.col("n")).alias("neg_n"),
                           F.col("product_category_name").alias("name")))
     return (counts.groupBy("order_id").agg(best.alias("_best"))

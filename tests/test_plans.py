@@ -38,6 +38,19 @@ def test_no_python_or_cartesian(spark, job):
         assert node not in plan, node
 
 
+@pytest.mark.parametrize("job,most", [("seller_economics", 6), ("product_economics", 7),
+                                      ("review_training_table", 4), ("order_training_table", 3)])
+def test_item_rows_are_shuffled_once_by_order(spark, job, most):
+    """With no side small enough to broadcast, each input is shuffled once per join key."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = _plan(BUILDERS[job](spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert plan.count("Exchange hashpartitioning") <= most
+
+
 def test_scan_reads_only_needed_columns(spark):
     df = jobs.order_item_count(spark, data_dir("sf0.001"))
     plan = _plan(df)
