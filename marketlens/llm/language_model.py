@@ -3,7 +3,8 @@
 A word's chance is the chance of its class given the words before it, times its share
 of the class. The class model is a softmax over hashed features: the previous word, the
 previous two together, and, skipping words, the second and third before. Its weights are
-trained by gradient steps on parts of the corpus side by side, averaged after each round.
+trained by gradient steps on all training texts, in parts side by side whose changes are
+averaged after each round.
 
 Word counts come from all training documents. Only frequent words, of which a corpus of any
 size has a bounded number, are known to every task. All others form one class; their counts
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from marketlens.llm.common import checkpoint, map_rows, share_below, text_bytes
+from marketlens.llm.common import checkpoint, map_rows, text_bytes
 
 # A frequent word makes up at least this share of all tokens: at most 2^19 words, usually a tenth of that.
 FREQUENT = 2.0 ** -19
@@ -37,9 +38,11 @@ SPELLING_CLASSES = 32   # all other frequent words, grouped by spelling
 CLASSES = 2 + OWN_CLASS + SPELLING_CLASSES
 ROWS = 2048             # hashed features of each kind
 ENDINGS = 4096
-TRAINING_TEXTS = 6000
-PARTS, ROUNDS = 8, 4
+LEAST_PARTS, ROUNDS = 8, 4
+PART_TOKENS = 1 << 23   # a larger corpus is trained in more parts
 TOKENS_AT_ONCE = 8192
+TOKENS_HELD = 1 << 18   # encoded texts that a training task gathers before it takes steps on them
+BLOCK_ROWS = 256        # rows of the weights that are summed as one
 TALLY = 300_000
 
 
@@ -103,7 +106,7 @@ def features(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     one, two, three = padded[at - 1], padded[at - 2], padded[at - 3]
     mix = np.uint64(0x9E3779B97F4A7C15)
     hashed = [one * mix, (one * np.uint64(1_000_003) + two + np.uint64(7)) * mix, two * mix, three * mix]
-    return np.stack([(h >> np.uint64(53)).astype(np.int64) + k * ROWS for k, h in enumerate(hashed)])
+    return np.stack([(h >> np.uint64(65 - ROWS.bit_length())).astype(np.int64) + k * ROWS for k, h in enumerate(hashed)])
 
 
 def class_chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -116,20 +119,36 @@ def class_chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return reach
 
 
-def gradient_pass(weights: np.ndarray, rows: np.ndarray, target: np.ndarray, rate: float) -> np.ndarray:
-    """Change of ``weights`` after one pass of adaptive gradient steps over the tokens."""
-    new, past = weights.copy(), np.full(weights.shape, 1.0, np.float32)
+def row_sums(values: np.ndarray, keys: np.ndarray, few: int = 16) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``keys`` and the sum of the rows of ``values`` that have each."""
+    order = np.argsort(keys, kind="stable")
+    ranked = keys[order]
+    first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+    size = np.diff(first, append=len(ranked))
+    by_size = np.argsort(-size, kind="stable")
+    first, size = first[by_size], size[by_size]
+    sums = values.take(order[first], axis=0)
+    # Frequent keys one by one; of all others together the second rows, then the third, and so on.
+    frequent = np.count_nonzero(size > few)
+    for i in range(frequent):
+        sums[i] = values.take(order[first[i]:first[i] + size[i]], axis=0).sum(axis=0)
+    for k in range(1, few):
+        longer = np.count_nonzero(size > k)
+        sums[frequent:longer] += values.take(order[first[frequent:longer] + k], axis=0)
+    return ranked[first], sums
+
+
+def gradient_pass(weights: np.ndarray, past: np.ndarray, rows: np.ndarray, target: np.ndarray, rate: float) -> None:
+    """Adaptive gradient steps over the tokens; changes ``weights`` and the squared slopes in ``past``."""
     for start in range(0, len(target), TOKENS_AT_ONCE):
         part, own = rows[:, start:start + TOKENS_AT_ONCE], target[start:start + TOKENS_AT_ONCE]
-        miss = -np.exp(class_chances(new, part))
+        miss = -np.exp(class_chances(weights, part))
         miss[np.arange(len(own)), own] += 1
         for r in part:
-            order = np.argsort(r, kind="stable")
-            touched, first = np.unique(r[order], return_index=True)
-            slope = np.add.reduceat(miss[order], first, axis=0)
-            past[touched] += slope ** 2
-            new[touched] += rate * slope / np.sqrt(past[touched])
-    return new - weights
+            touched, slope = row_sums(miss, r.astype(np.uint16))
+            squares = past.take(touched, axis=0) + slope ** 2
+            past[touched] = squares
+            weights[touched] += rate * slope / np.sqrt(squares)
 
 
 @dataclass
@@ -154,12 +173,8 @@ class LanguageModel:
         return np.insert(own, np.cumsum(lengths), END)
 
 
-def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-        training_texts: int = TRAINING_TEXTS) -> LanguageModel:
-    """Count the words of all ``docs`` and train the class weights.
-
-    The weights see about ``training_texts`` texts, chosen by a hash of the id.
-    """
+def fit(docs: DataFrame, text_col: str = "text") -> LanguageModel:
+    """Count the words of all ``docs`` and train the class weights on all of them."""
     counts = checkpoint(word_counts(docs, text_col))
     texts = docs.count()
     seen, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
@@ -174,11 +189,11 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     model = LanguageModel(
         words, np.array([n for n, _ in known], np.int64), classes, texts, seen + texts, types + bool(texts), rare_tokens,
         (once + 1) / (rare_tokens + 2), counts.where(~frequent).select(F.xxhash64("word").alias("hash"), "n"))
-    model.weights = _train(docs, model, id_col, text_col, training_texts)
+    model.weights = _train(docs, model, text_col)
     return model
 
 
-def _train(docs: DataFrame, model: LanguageModel, id_col: str, text_col: str, training_texts: int) -> np.ndarray:
+def _train(docs: DataFrame, model: LanguageModel, text_col: str) -> np.ndarray:
     words, classes = model.words, model.classes
 
     def encode():
@@ -189,30 +204,63 @@ def _train(docs: DataFrame, model: LanguageModel, id_col: str, text_col: str, tr
             return [[np.fromiter(map(codes.__getitem__, w), np.int32, len(w)).tobytes() for w in split]]
         return batch
 
-    chosen = docs.where(share_below(id_col, training_texts / max(1, model.texts), "language model"))
-    encoded = checkpoint(map_rows(chosen.select(text_bytes(text_col)), encode, pa.schema([("codes", pa.binary())]))
-                         .repartition(PARTS))
+    parts = max(LEAST_PARTS, -(-model.tokens // PART_TOKENS))
+    encoded = checkpoint(map_rows(docs.select(text_bytes(text_col)), encode, pa.schema([("codes", pa.binary())]))
+                         .repartition(parts))
     weights = np.zeros((4 * ROWS, CLASSES), np.float32)
-    own_classes = np.append(classes, RARE)
-    schema = pa.schema([("tokens", pa.int64()), ("change", pa.binary())])
     for turn in range(ROUNDS):
-        current, rate = weights, 0.5 / (1 + turn)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            texts = [np.frombuffer(t.as_py(), np.int32) for b in batches for t in b.column(0)]
-            if texts:
-                codes, lengths = np.concatenate(texts), np.array([len(t) for t in texts])
-                target = np.insert(own_classes[np.minimum(codes, len(own_classes) - 1)], np.cumsum(lengths), END)
-                change = gradient_pass(current, features(codes, lengths), target, rate)
-                yield pa.RecordBatch.from_arrays([pa.array([len(target)]), pa.array([change.astype(np.float16).tobytes()], pa.binary())], schema=schema)
-
-        parts = encoded.mapInArrow(run, from_arrow_schema(schema)).collect()
-        total = sum(p["tokens"] for p in parts)
-        for p in sorted(parts, key=lambda p: (p["tokens"], bytes(p["change"][:64]))):
-            weights = weights + np.frombuffer(p["change"], np.float16).reshape(weights.shape) * np.float32(p["tokens"] / total)
+        changes = encoded.mapInArrow(_part_change(weights, np.append(classes, RARE), 0.5 / (1 + turn)), from_arrow_schema(CHANGE))
+        for block in changes.repartition("block").mapInArrow(_add_changes, from_arrow_schema(CHANGE)).collect():
+            start = block["block"] * BLOCK_ROWS
+            total = np.frombuffer(block["change"]).reshape(-1, CLASSES)
+            weights[start:start + BLOCK_ROWS] += (total / model.tokens).astype(np.float32)
     return weights
 
 
+# Changes of a block of weight rows, times the tokens they were learned from.
+CHANGE = pa.schema([("block", pa.int32()), ("change", pa.binary())])
+
+
+def _part_change(weights: np.ndarray, own_classes: np.ndarray, rate: float):
+    """Function that trains on one part's encoded texts and yields the changed blocks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        new, past = weights.copy(), np.full(weights.shape, 1.0, np.float32)
+        held, size, tokens = [], 0, 0
+
+        def learn() -> None:
+            codes, lengths = np.concatenate(held), np.array([len(t) for t in held])
+            target = np.insert(own_classes[np.minimum(codes, len(own_classes) - 1)], np.cumsum(lengths), END)
+            gradient_pass(new, past, features(codes, lengths), target, rate)
+
+        for batch in batches:
+            for text in batch.column(0):
+                held.append(np.frombuffer(text.as_py(), np.int32))
+                size += len(held[-1]) + 1
+                if size >= TOKENS_HELD:
+                    learn()
+                    held, size, tokens = [], 0, tokens + size
+        if held:
+            learn()
+        change = (new - weights) * np.float32(tokens + size)
+        for block, start in enumerate(range(0, len(change), BLOCK_ROWS)):
+            own = change[start:start + BLOCK_ROWS]
+            if own.any():
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([own.tobytes()], pa.binary())], schema=CHANGE)
+
+    return run
+
+
+def _add_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the single-precision changes of each block, in double precision."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, change in zip(batch.column(0).to_pylist(), batch.column(1)):
+            sums[block] = sums.get(block, 0.0) + np.frombuffer(change.as_py(), np.float32).astype(float)
+    for block, total in sums.items():
+        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([total.tobytes()], pa.binary())], schema=CHANGE)
+
+
 def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per text: (id, n_tokens, n_known, base_score, score), scores as log10.
 

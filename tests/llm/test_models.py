@@ -104,6 +104,23 @@ def test_language_model_beats_word_frequencies(spark, corpus):
     assert sum(r["score"] for r in found) > 0.95 * sum(r["base_score"] for r in found)
 
 
+def test_every_text_trains_the_weights(spark):
+    odd = [f"odd{i}" for i in range(100, 130)]
+    text = F.when(F.col("id") % 2000 == 7, F.concat(F.lit("odd"), (F.col("id") / 2000).cast("int") + 100)).otherwise(F.lit("a b"))
+    model = language_model.fit(spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    codes = model.codes()
+    after = language_model.features(np.array([codes[w.encode()] for w in odd]), np.ones(len(odd), int))[0, 1::2]
+    assert len(set(after.tolist())) > 25 and model.weights[after].any(axis=1).all()
+
+
+def test_row_sums():
+    rng = np.random.default_rng(12)
+    keys, values = np.minimum(rng.zipf(1.3, 3000), 500), rng.random((3000, 3))
+    found, sums = language_model.row_sums(values, keys)
+    assert sorted(found) == sorted(set(keys.tolist()))
+    assert sums == pytest.approx(np.array([values[keys == k].sum(axis=0) for k in found]))
+
+
 def test_chances_of_all_words_sum_to_one(corpus):
     model = language_model.fit(corpus)
     rows = language_model.features(np.array([3, 1, 4]), np.array([1, 2]))
