@@ -113,6 +113,12 @@ def test_every_text_trains_the_weights(spark):
     assert len(set(after.tolist())) > 25 and model.weights[after].any(axis=1).all()
 
 
+def test_contexts_spread_over_all_feature_rows():
+    rows = language_model.features(np.random.default_rng(13).integers(0, 50_000, 100_000), np.array([100_000]))
+    assert rows.min() >= 0 and rows.max() < 4 * language_model.ROWS
+    assert all(len(np.unique(kind)) > 4000 for kind in rows)
+
+
 def test_row_sums():
     rng = np.random.default_rng(12)
     keys, values = np.minimum(rng.zipf(1.3, 3000), 500), rng.random((3000, 3))
