@@ -1,8 +1,9 @@
 """Boilerplate lines by their frequency within a site.
 
 A line counts as boilerplate of a host if it stands on more than ``max_ratio`` of
-the host's pages (menus, footers, licence notes). Such lines are dropped from
-every page of the host. All steps are built-in Spark expressions.
+the host's different pages (menus, footers, licence notes). Such lines are dropped from
+every page of the host. Copies of a page count as one, so that a page isn't emptied for
+being copied often. All steps are built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -26,12 +27,14 @@ def boilerplate(pages: DataFrame, host_col: str, text_col: str, max_ratio: float
                 min_pages: int = MIN_PAGES) -> DataFrame:
     """(host, lines): hashes of each host's boilerplate lines; hosts without any are absent.
 
-    Only 64-bit hashes are shuffled. Counts are summed within each task first, so a
-    host with a third of all pages, or a line on all of them, stays cheap.
+    Pages of a host with the same lines count once. Only 64-bit hashes are shuffled. Copies and
+    counts are merged within each task first, so a host with a third of all pages, or a
+    line on all of them, stays cheap.
     """
     text = F.split(F.col(text_col), "\n")
     lines = F.array_distinct(F.transform(F.filter(text, lambda x: F.trim(x) != ""), _key))
-    rows = pages.select(F.col(host_col).alias("host"), lines.alias("lines"))
+    rows = (pages.select(F.col(host_col).alias("host"), F.coalesce(lines, F.array().cast("array<bigint>")).alias("lines"))
+            .groupBy("host", F.xxhash64("lines").alias("page")).agg(F.first("lines").alias("lines")))
     counts = (rows.select("host", F.explode("lines").alias("line")).groupBy("host", "line")
               .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages))
     totals = rows.groupBy(F.col("host").alias("of")).agg(F.count(F.lit(1)).alias("pages"))
@@ -45,9 +48,9 @@ def drop_boilerplate(pages: DataFrame, host_col: str, text_col: str = "text", ma
     """``pages`` with the boilerplate lines of each host taken out of ``text_col``.
 
     A line is compared without the white space around it, and counts once per page
-    however often it stands there; all its occurrences go. Blank lines stay. A line
+    however often it stands there, and once for all copies of a page; all its occurrences go. Blank lines stay. A line
     needs ``min_pages`` pages as well, so that small sites aren't emptied. Rows with a
-    NULL host form one host. NULL texts stay NULL and count as a page. Rows, their
+    NULL host form one host. NULL texts stay NULL and count as one empty page. Rows, their
     order of columns and all other columns are kept. ``dropped_col`` adds the number
     of lines taken out.
     """

@@ -161,3 +161,11 @@ def test_boilerplate_is_relative_to_the_host(spark):
     assert got[20] == ("b 0\nMenu", 0) and got[30] == ("n 0", 1)
     assert got[40] == (None, 0) and got[41] == ("", 0)
     assert lines.drop_boilerplate(docs.limit(0), "host").count() == 0
+
+
+def test_copies_of_a_page_are_not_boilerplate(spark):
+    pages = [(i, "a", f"Menu\nstory {i}") for i in range(10)]
+    pages += [(20 + i, "a", "Menu\ncopied story\n" + "\n" * (i % 2) + "its end ") for i in range(30)]
+    docs = spark.createDataFrame(pages, "doc_id long, host string, text string")
+    got = {r["doc_id"]: r["text"].split() for r in lines.drop_boilerplate(docs, "host", max_ratio=0.1).collect()}
+    assert got == {i: text.split()[1:] for i, _, text in pages}
