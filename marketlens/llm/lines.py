@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.common import broadcast_up_to, checkpoint
 
-MAX_RATIO = 0.1
+# Licence notes stand on about 0.8% of a site's pages, one-word lines that repeat by chance on up to 0.4%.
+MAX_RATIO = 0.005
 MIN_PAGES = 5
 # Hosts whose line lists may be broadcast. A list has at most (mean lines of a page / max_ratio) entries.
-BROADCAST_HOSTS = 20_000
+BROADCAST_HOSTS = 1_000
 
 
 def _key(line: Column) -> Column:

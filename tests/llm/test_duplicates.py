@@ -169,3 +169,12 @@ def test_copies_of_a_page_are_not_boilerplate(spark):
     docs = spark.createDataFrame(pages, "doc_id long, host string, text string")
     got = {r["doc_id"]: r["text"].split() for r in lines.drop_boilerplate(docs, "host", max_ratio=0.1).collect()}
     assert got == {i: text.split()[1:] for i, _, text in pages}
+
+
+def test_licence_notes_and_repeated_passages_go(spark):
+    passage, notice = " ".join(f"word{i}" for i in range(60)), "All rights reserved."
+    extra = {**{i: notice for i in range(10)}, **{i: passage for i in range(10, 20)}, **{i: "Yes." for i in range(20, 24)}}
+    pages = [(i, "a", f"story {i}\n{extra.get(i, f'end {i}')}") for i in range(1000)]
+    docs = spark.createDataFrame(pages, "doc_id long, host string, text string")
+    got = {r["doc_id"]: r["text"] for r in lines.drop_boilerplate(docs, "host").collect()}
+    assert got == {i: f"story {i}" if i < 20 else text for i, _, text in pages}
