@@ -2,7 +2,8 @@
 
 A text is a vector of hashed byte trigrams, weighted by TF-IDF and scaled to length
 1. Each language has several centroids, found by clustering its training texts, and a
-text gets the language of the most similar one. Texts far from all of them are rejected.
+text gets the language of the most similar one. Texts far from all of them are rejected: those
+clearly less similar than held-out texts of that language with as many different trigrams.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ BUCKETS = 4096
 CLUSTERS = 4
 MAX_TEXTS = 1000
 MIN_SIMILARITY = 0.05
+# A text is rejected below this share of the similarity that 99% of a language's held-out texts reach.
+SLACK = 0.7
+HOLD_OUT_FROM = 20      # texts a language needs for a fifth of them to be held out
 
 # ASCII letters in lower case, all other ASCII as a space, other bytes as they are.
 _LETTERS = bytes(c if c > 127 else ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(256))
@@ -61,19 +65,23 @@ class LanguageModel:
     languages: list[str]      # of each centroid
     centroids: np.ndarray     # TF-IDF, length 1
     idf: np.ndarray
+    floors: dict[str, tuple[list[int], list[float]]]  # per language: sizes (see predict) and least similarities
 
-    def predict(self, texts: list[bytes]) -> tuple[list[str], np.ndarray]:
-        """Nearest language and its cosine similarity per text."""
-        likeness = _unit(trigram_weights(texts) * self.idf) @ self.centroids.T
+    def predict(self, texts: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Nearest language, its cosine similarity and the size (log2 of the different trigrams) per text."""
+        weights = trigram_weights(texts)
+        likeness = _unit(weights * self.idf) @ self.centroids.T
         best = likeness.argmax(axis=1)
-        return [self.languages[b] for b in best], np.clip(likeness.max(axis=1), 0, 1)
+        return [self.languages[b] for b in best], np.clip(likeness.max(axis=1), 0, 1), np.log2(1 + (weights > 0).sum(axis=1))
 
     def judge(self, texts: list[bytes], min_similarity: float) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, similarity and rejection per text; ``und`` and 0 for texts without a letter."""
-        languages, likeness = self.predict(texts)
+        languages, likeness, sizes = self.predict(texts)
+        least = np.array([max(min_similarity, np.interp(size, *self.floors[lang]) if lang in self.floors else 0.0)
+                          for lang, size in zip(languages, sizes)])
         letters = np.array([any(map(str.isalpha, t.decode())) for t in texts], bool)
         likeness = np.where(letters, likeness, 0.0).astype(float)
-        return [lang if has else "und" for lang, has in zip(languages, letters)], likeness, ~letters | (likeness < min_similarity)
+        return [lang if has else "und" for lang, has in zip(languages, letters)], likeness, ~letters | (likeness < least)
 
 
 def fit(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text",
@@ -81,7 +89,8 @@ def fit(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_co
     """Learn centroids from the rows with a text and a language.
 
     About ``max_texts`` texts per language are used, chosen by a hash of the id, so each
-    language is clustered within one task. Raises ValueError if there are none.
+    language is clustered within one task. A quarter as many are held out to learn how similar
+    texts of the language are. Raises ValueError if there are none.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), text_bytes(text_col).alias("text"))
@@ -90,7 +99,7 @@ def fit(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_co
         raise ValueError("no text with a language to learn from")
     chosen = None
     for lang, n in counts.items():
-        rule = (F.col("lang") == lang) & share_below("id", max_texts / n, "language")
+        rule = (F.col("lang") == lang) & share_below("id", 1.25 * max_texts / n, "language")
         chosen = rule if chosen is None else chosen | rule
 
     def learn(frame: pd.DataFrame) -> pd.DataFrame:
@@ -99,7 +108,9 @@ def fit(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_co
         return pd.DataFrame({"lang": frame["lang"].iloc[0], "texts": len(rows), "centre": [c.tobytes() for c in centres],
                              "containing": [(rows > 0).sum(axis=0).astype(np.float32).tobytes()] * len(centres)})
 
-    learned = known.where(chosen).groupBy("lang").applyInPandas(
+    held = F.col("lang").isin([lang for lang, n in counts.items() if n >= HOLD_OUT_FROM]) & share_below("id", 0.2, "held-out language")
+    held = F.coalesce(held, F.lit(False))
+    learned = known.where(chosen & ~held).groupBy("lang").applyInPandas(
         learn, "lang string, texts long, centre binary, containing binary").collect()
     learned.sort(key=lambda r: (r["lang"], bytes(r["centre"])))
     if not learned:
@@ -108,7 +119,25 @@ def fit(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_co
     total = sum(n for n, _ in per_language.values())
     idf = np.log((1 + total) / (1 + sum(c for _, c in per_language.values()))).astype(np.float32) + 1
     centroids = _unit(np.array([np.frombuffer(r["centre"], np.float32) for r in learned]) * idf)
-    return LanguageModel([r["lang"] for r in learned], centroids, idf)
+    model = LanguageModel([r["lang"] for r in learned], centroids, idf, {})
+    model.floors = _floors(known.where(chosen & held), model)
+    return model
+
+
+def _floors(held: DataFrame, model: LanguageModel) -> dict[str, tuple[list[int], list[float]]]:
+    """Least similarity by language and size, from held-out texts and their beginnings."""
+
+    def prepare():
+        def batch(texts):
+            parts = [t[:1 << k] for t in texts for k in range(3, 13) if len(t) > 1 << k] + texts
+            return model.predict(parts)
+        return batch
+
+    found = map_rows(held.select("text"), prepare, pa.schema([("lang", pa.string()), ("similarity", pa.float64()), ("size", pa.float64())]))
+    lowest = found.groupBy("lang", F.round("size").cast("int").alias("size")).agg(
+        F.expr("percentile(similarity, 0.01)").alias("least"), F.count(F.lit(1)).alias("n")).where("n >= 5").orderBy("size").collect()
+    return {lang: ([r["size"] for r in lowest if r["lang"] == lang], [SLACK * r["least"] for r in lowest if r["lang"] == lang])
+            for lang in {r["lang"] for r in lowest}}
 
 
 def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
@@ -117,7 +146,7 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
 
     ``language`` is the nearest one, also for rejected texts, and ``und`` for texts that
     are NULL or have no letter; those are rejected with similarity 0. Other texts are
-    rejected below ``min_similarity``. Only the text is looked at; equal texts get equal
+    rejected if they are far less similar than the language's own, or below ``min_similarity``. Only the text is looked at; equal texts get equal
     results.
     """
 

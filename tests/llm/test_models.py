@@ -40,6 +40,15 @@ def test_languages_of_held_out_texts(spark, corpus):
         language.fit(corpus.limit(0))
 
 
+def test_long_texts_in_an_unlearned_language_are_rejected(spark, corpus):
+    rng = random.Random(14)
+    model = language.fit(corpus.where("lang != 'cc' AND doc_id % 3 > 0"))
+    rows = [(i, prose(rng, lang, 300), lang) for i, lang in enumerate(["aa", "bb", "cc"] * 10)]
+    rows += [(100 + i, "".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(800)), "cc") for i in range(10)]  # made-up text
+    found = language.predict(spark.createDataFrame(rows, corpus.schema), model).collect()
+    assert {r["id"] for r in found if r["rejected"]} == {i for i, _, lang in rows if lang == "cc"}
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(9)
     rows = []
