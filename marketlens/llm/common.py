@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +44,19 @@ def text_bytes(column: str | Column) -> Column:
     return F.coalesce(column, F.lit("")).cast("binary")
 
 
+def word_codes(texts: list[bytes]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
+    """Words between ASCII white space of each text, a number per word, and the word counts.
+
+    Equal words of one text have one number. Different texts share none, so that
+    texts laid end to end can be searched for repeats at once.
+    """
+    split = [text.split() for text in texts]
+    lengths = np.fromiter(map(len, split), np.int64, len(split))
+    new = count().__next__
+    codes = chain.from_iterable(map(defaultdict(new).__getitem__, words) for words in split)
+    return split, np.fromiter(codes, np.int64, lengths.sum()), lengths
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's shared folder for lineage cuts (``spark.checkpoint.dir``).
 

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import decontaminate, language, language_model, lines, packing, quality, simhash, tokens, toxicity
+from marketlens.llm import (compression, decontaminate, language, language_model, lines, packing, quality, simhash,
+                            tokens, toxicity)
 from marketlens.llm.common import id_remainder
 
 
@@ -90,3 +91,8 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("items"), ",").cast("binary"), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"))
+
+
+def judge_by_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document, its compression ratio, and whether the quality rules keep it."""
+    return compression.judge(read(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
