@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, FloatType
 
 # The one accepted time layout, 'YYYY-MM-DD HH:MM:SS'. Anything else (empty or
 # blank text, other layouts, impossible dates) counts as missing.
@@ -53,6 +54,24 @@ def days_between(start: Column | str, end: Column | str) -> Column:
     return seconds_between(start, end) / F.lit(SECONDS_PER_DAY)
 
 
+def read_number(col: Column, dtype: DataType) -> Column:
+    """A number of type ``dtype`` from text or another number; NULL if it can't be read as one.
+
+    Whole numbers may be written as decimals (``40.0``), as exports do for columns with missing
+    values. A fraction isn't rounded to a whole number, and NaN counts as missing.
+    """
+    number = col.try_cast("double")
+    if isinstance(dtype, (DoubleType, FloatType)):
+        return null_if_nan(number.cast(dtype))
+    return F.coalesce(F.when(number == F.floor(number), col.try_cast(dtype)),
+                      F.when(number == F.floor(number), number.try_cast(dtype)))
+
+
+def unreadable_number(col: Column, dtype: DataType) -> Column:
+    """True for a present value that ``read_number`` can't read; NaN is none."""
+    return col.isNotNull() & ~F.coalesce(F.isnan(col.try_cast("double")), F.lit(False)) & read_number(col, dtype).isNull()
+
+
 def positive_part(x: Column) -> Column:
     """x when positive, 0.0 when zero or negative, NULL when NULL.
 

@@ -511,8 +511,9 @@ def duplicate_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one typed table per raw table; report rows and bad time texts."""
-    return ingest.ingest_parquet_catalog(spark, data_dir, table_path(spark, "typed"),
-                                         strict=Catalog(spark, data_dir).strict)
+    report = ingest.ingest_parquet_catalog(spark, data_dir, table_path(spark, "typed"),
+                                           strict=Catalog(spark, data_dir).strict)
+    return report.select("table_name", "rows_read", "rows_written", "bad_timestamps")
 
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 ``Catalog.raw(name)`` returns a table as exported (time columns are text);
 ``Catalog.table(name)`` returns it typed: columns bound by name and cast to the
-declared types, time text parsed to ``timestamp_ntz`` (other text -> NULL) and
-NaN turned into NULL. Both are lazy scans, so Catalyst prunes columns and
+declared types, time text parsed to ``timestamp_ntz`` and numbers read (whatever can't
+be read -> NULL), and NaN turned into NULL. Both are lazy scans, so Catalyst prunes columns and
 pushes filters down to the Parquet reader.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions.expressions import null_if_nan, parse_time, unparsable_time
+from marketlens.functions.expressions import null_if_nan, parse_time, read_number, unparsable_time
 from marketlens.sources.schemas import RAW_SCHEMAS, SELLER_TIME_COLUMNS, TIME_COLUMNS
 
 
@@ -43,14 +43,10 @@ def typed_columns(df: DataFrame, name: str, strict: bool = False) -> list[Column
                         F.raise_error(F.concat(
                             F.lit(f"unparsable time in {name}.{field.name}: "), src)),
                     ).otherwise(col)
-        elif isinstance(present[field.name], T.StringType) and \
-                not isinstance(field.dataType, T.StringType):
-            # Text exports: numbers that do not parse become NULL.
-            col = src.try_cast(field.dataType)
-            if isinstance(field.dataType, T.DoubleType):
-                col = null_if_nan(col)
+        elif isinstance(field.dataType, T.NumericType) and present[field.name] != field.dataType:
+            col = read_number(src, field.dataType)
         elif isinstance(field.dataType, T.DoubleType):
-            col = null_if_nan(src.cast("double"))
+            col = null_if_nan(src)
         else:
             col = src.cast(field.dataType)
         out.append(col.alias(field.name))

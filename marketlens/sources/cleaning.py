@@ -7,15 +7,12 @@ cleaned first, so an order that is set aside takes its items, payments and revie
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions.expressions import unparsable_time
-from marketlens.sources.catalog import typed_columns
-from marketlens.sources.schemas import RAW_SCHEMAS, TIME_COLUMNS
+from marketlens.functions.expressions import parse_time, unparsable_time
+from marketlens.sources.schemas import TIME_COLUMNS
 
 # Table and the columns that must lead to a clean row: column -> (parent table, its column).
 # Parents stand before the tables that refer to them.
@@ -38,6 +35,12 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("clean_rows", T.LongType(), False)])
 
 
+def typed_time(rows: DataFrame, column: str) -> Column:
+    """A time column parsed from text, or as it is where it has been parsed before."""
+    text = isinstance(rows.schema[column].dataType, T.StringType)
+    return parse_time(column) if text else F.col(column).cast("timestamp_ntz")
+
+
 def with_reasons(rows: DataFrame, name: str, clean: dict[str, DataFrame]) -> DataFrame:
     """``rows`` with an array ``reasons``: every fault of the row, empty for a clean one.
 
@@ -59,7 +62,8 @@ def with_reasons(rows: DataFrame, name: str, clean: dict[str, DataFrame]) -> Dat
 def clean_tables(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write ``clean/<table>.parquet`` and ``quarantine/<table>.parquet`` under ``output_dir``.
 
-    Clean tables have their times typed and can serve as the data folder of every job.
+    Clean tables have their times typed, keep every other column as it is, and can serve as the data
+    folder of every job.
     Quarantined rows keep their text and list every reason. A rerun replaces both. Returns one
     row per table: table_name, rows_read, repeated_rows, quarantined_rows, clean_rows.
     """
@@ -71,7 +75,7 @@ def clean_tables(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
         with_reasons(raw.distinct(), name, clean).write.mode("overwrite").parquet(judged_path)
         judged = spark.read.parquet(judged_path)
         fine = F.size("reasons") == 0
-        columns = typed_columns(raw, name) if name in RAW_SCHEMAS else [F.col(f"`{c}`") for c in raw.columns]
+        columns = [typed_time(raw, c).alias(c) if c in TIME_COLUMNS.get(name, ()) else F.col(f"`{c}`") for c in raw.columns]
         clean_path = f"{output_dir}/clean/{name}.parquet"
         judged.where(fine).select(*columns).write.mode("overwrite").parquet(clean_path)
         judged.where(~fine).write.mode("overwrite").parquet(f"{output_dir}/quarantine/{name}.parquet")

@@ -3,8 +3,8 @@
 Each table is typed by column name (extra columns ignored), time text is
 parsed to ``timestamp_ntz`` (other text -> NULL, or a failure in strict mode
 for seller-side times) and the result is written whole, replacing any earlier
-output. Row counts and unparsable-time counts are collected while the table
-is written (``DataFrame.observe``), so each table is read once.
+output. Row counts and the numbers of unreadable times and numbers are collected while the
+table is written (``DataFrame.observe``), so each table is read once.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions.expressions import unparsable_time
+from marketlens.functions.expressions import unparsable_time, unreadable_number
 from marketlens.sources.catalog import typed_columns
 from marketlens.sources.schemas import RAW_SCHEMAS, TABLE_NAMES, TIME_COLUMNS
 
@@ -24,6 +24,7 @@ INGEST_SCHEMA = T.StructType([
     T.StructField("rows_read", T.LongType(), False),
     T.StructField("rows_written", T.LongType(), False),
     T.StructField("bad_timestamps", T.LongType(), False),
+    T.StructField("bad_numbers", T.LongType(), False),
 ])
 
 
@@ -43,6 +44,14 @@ def bad_time_count(df: DataFrame, name: str):
     return reduce(lambda a, b: a + b, flags) if flags else F.lit(0)
 
 
+def bad_number_count(df: DataFrame, name: str):
+    """Per-row count of present values in number columns that can't be read as such."""
+    flags = [unreadable_number(F.col(f.name), f.dataType).cast("int")
+             for f in (RAW_SCHEMAS[name].fields if name in RAW_SCHEMAS else ())
+             if isinstance(f.dataType, T.NumericType) and df.schema[f.name].dataType != f.dataType]
+    return reduce(lambda a, b: a + b, flags) if flags else F.lit(0)
+
+
 def ingest_tables(spark: SparkSession, raw: dict[str, DataFrame], output_dir: str,
                   strip_tokens: tuple[str, ...] = (), strict: bool = False) -> DataFrame:
     """Type and write every table of ``raw`` as ``output_dir``/<table name>.parquet.
@@ -52,7 +61,8 @@ def ingest_tables(spark: SparkSession, raw: dict[str, DataFrame], output_dir: st
     parsing.
 
     Returns one row per table: table_name, rows_read, rows_written,
-    bad_timestamps. Nothing is dropped or de-duplicated. Tables other than the
+    bad_timestamps, bad_numbers (values present in a number column that can't be read
+    as its type). Nothing is dropped or de-duplicated. Tables other than the
     eight declared ones are written with the columns they were read with.
     """
     names = {}
@@ -67,15 +77,16 @@ def ingest_tables(spark: SparkSession, raw: dict[str, DataFrame], output_dir: st
         obs = Observation(f"ingest_{name}")
         # Tables without a declared schema are kept as they were read.
         columns = typed_columns(df, name, strict) if name in RAW_SCHEMAS else df.columns
-        typed = (df.withColumn("_bad", bad_time_count(df, name))
+        typed = (df.withColumns({"_bad_times": bad_time_count(df, name), "_bad_numbers": bad_number_count(df, name)})
                  .observe(obs, F.count(F.lit(1)).alias("rows"),
-                          F.coalesce(F.sum("_bad"), F.lit(0)).alias("bad"))
+                          F.coalesce(F.sum("_bad_times"), F.lit(0)).alias("times"),
+                          F.coalesce(F.sum("_bad_numbers"), F.lit(0)).alias("numbers"))
                  .select(*columns))
         path = f"{output_dir.rstrip('/')}/{name}.parquet"
         typed.write.mode("overwrite").parquet(path)
         metrics = obs.get
         written = spark.read.parquet(path).count()
-        results.append((name, int(metrics["rows"]), int(written), int(metrics["bad"])))
+        results.append((name, int(metrics["rows"]), int(written), int(metrics["times"]), int(metrics["numbers"])))
     return spark.createDataFrame(results, INGEST_SCHEMA)
 
 

@@ -63,3 +63,20 @@ def test_clean_tables_fit_together_and_stay_as_they_are(spark, scratch_dir):
     assert aside.count() == report["shop_orders"]["quarantined_rows"] > 0 == aside.where("size(reasons) = 0").count()
     for r in cleaning.clean_tables(spark, f"{first}/clean", again).collect():
         assert r["clean_rows"] == r["rows_read"] == report[r["table_name"]]["clean_rows"]
+
+
+def test_cleaning_keeps_extra_columns_and_their_rows(spark, scratch_dir):
+    source, first, again = (os.path.join(scratch_dir, d) for d in ("source", "first", "again"))
+    for name in cleaning.REFERENCES:
+        table = spark.read.parquet(os.path.join(data_dir("odd"), f"{name}.parquet"))
+        # Two rows that differ in the extra column only are no repeats.
+        table.crossJoin(spark.createDataFrame([(1.5, "a"), (float("nan"), None)], "extra double, note string")) \
+             .write.parquet(f"{source}/{name}.parquet")
+    report = {r["table_name"]: r for r in cleaning.clean_tables(spark, source, first).collect()}
+    assert report["sellers"]["clean_rows"] == 2 * spark.read.parquet(
+        os.path.join(data_dir("odd"), "sellers.parquet")).distinct().count()
+    for r in cleaning.clean_tables(spark, f"{first}/clean", again).collect():
+        assert r["clean_rows"] == r["rows_read"] == report[r["table_name"]]["clean_rows"]
+        before, after = (spark.read.parquet(f"{d}/clean/{r['table_name']}.parquet") for d in (first, again))
+        assert before.schema == after.schema and "extra" in before.columns
+        assert before.exceptAll(after).count() == 0

@@ -4,10 +4,12 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from marketlens.sources.catalog import Catalog
 from marketlens.sources.csv import ingest_csv_exports, read_csv_exports
-from marketlens.sources.ingest import ingest_parquet_catalog
+from marketlens.sources.ingest import ingest_parquet_catalog, ingest_tables
+from marketlens.sources.schemas import RAW_SCHEMAS
 from tests.helpers import data_dir
 from tests.tables import write_folder
 
@@ -101,3 +103,37 @@ def test_strict_times_setting_applies_to_jobs(spark, scratch_dir):
             jobs.seller_delay_wait(spark, folder).collect()
     finally:
         spark.conf.unset("spark.marketlens.strict.times")
+
+
+def test_csv_integers_written_as_decimals_are_read(spark, scratch_dir):
+    # Made-up export rows: whole numbers with a decimal point, and values that aren't whole numbers.
+    exports = os.path.join(scratch_dir, "csv")
+    os.makedirs(exports)
+    numbers = {t: [f.name for f in RAW_SCHEMAS[t].fields if isinstance(f.dataType, IntegerType)] for t in RAW_SCHEMAS}
+    numbers = {t: columns for t, columns in numbers.items() if columns}
+    assert sum(map(len, numbers.values())) == 12
+    for table, columns in numbers.items():
+        with open(os.path.join(exports, f"{table}.csv"), "w") as f:
+            f.write(",".join(f.name for f in RAW_SCHEMAS[table].fields) + "\n")
+            for value in ("40.0", "7", " 8.00", "4e1", "", "NaN", "40.5", "many", "9999999999.0"):
+                f.write(",".join(value if field.name in columns else "" for field in RAW_SCHEMAS[table].fields) + "\n")
+    out = os.path.join(scratch_dir, "typed")
+    report = {r["table_name"]: r for r in ingest_csv_exports(spark, exports, out).collect()}
+    for table, columns in numbers.items():
+        assert report[table]["bad_numbers"] == 3 * len(columns)
+        rows = spark.read.parquet(os.path.join(out, f"{table}.parquet")).select(columns).collect()
+        for column in columns:
+            assert sorted(r[column] for r in rows if r[column] is not None) == [7, 8, 40, 40], (table, column)
+
+
+def test_numbers_stored_as_another_type(spark, scratch_dir):
+    rows = [("p1", 40.0, "5"), ("p2", 40.5, "5.0"), ("p3", float("nan"), "x"), ("p4", None, None)]
+    df = spark.createDataFrame(rows, "product_id string, product_weight_g double, product_photos_qty string")
+    for field in RAW_SCHEMAS["products"].fields:
+        if field.name not in df.columns:
+            df = df.withColumn(field.name, F.lit(None).cast(field.dataType))
+    report = ingest_tables(spark, {"products": df}, os.path.join(scratch_dir, "typed")).first()
+    typed = {r["product_id"]: (r["product_weight_g"], r["product_photos_qty"])
+             for r in spark.read.parquet(os.path.join(scratch_dir, "typed", "products.parquet")).collect()}
+    assert typed == {"p1": (40, 5), "p2": (None, 5), "p3": (None, None), "p4": (None, None)}
+    assert report["bad_numbers"] == 2
