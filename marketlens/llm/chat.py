@@ -13,8 +13,10 @@ strings inside a role or text can't be mistaken for it: a backslash goes between
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ START, END = "<|turn|>", "<|end|>\n"
 LEARNED = "assistant"
 BLOCK_TOKENS = 16_384
 BLOCK_CONVERSATIONS = 4096
+CONVERSATIONS_AT_ONCE = 256
 
 INTERVAL = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 BLOCK = pa.schema([
@@ -57,48 +60,91 @@ def parse(formatted: str) -> list[dict[str, str]]:
     return turns
 
 
+# Parts that a byte-level vocabulary's own pattern makes of texts in these characters.
+COMMON = re.compile("[\t\n\r -~À-ÖØ-öø-ÿ]*")
+PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]+| ?[^\sA-Za-zÀ-ÖØ-öø-ÿ0-9]+|\s+(?!\S)|\s+")
+REMEMBERED_PARTS = 500_000
+LONG_PART = 100         # characters of parts that aren't remembered
+
+
+class TextTokens:
+    """Token ids of texts, as little-endian 32-bit numbers, from a byte-level vocabulary.
+
+    Parts of common texts are remembered, new ones encoded many at a time. Other texts, and those of
+    vocabularies with other rules, go through the whole tokenizer.
+    """
+
+    def __init__(self, definition: str):
+        self.known: dict[str, bytes] = {}
+        self.tokenizer = _tokenizer(definition)
+        settings = json.loads(definition)
+        rule = settings.get("pre_tokenizer") or {}
+        self.usual = (settings.get("normalizer") is None and rule.get("type") == "ByteLevel" and rule.get("use_regex")
+                      and not rule.get("add_prefix_space"))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [PARTS.findall(t) if self.usual and COMMON.fullmatch(t) else [t] for t in texts]
+        if len(self.known) > REMEMBERED_PARTS:
+            self.known.clear()
+        new = list(set(chain.from_iterable(split)).difference(self.known))
+        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[part] = np.array(found.ids, "<u4").tobytes()
+        joined = [b"".join(map(self.known.__getitem__, parts)) for parts in split]
+        for text in new:
+            if len(text) > LONG_PART:
+                del self.known[text]
+        return joined
+
+
 class _Block:
     """One block while conversations are added to it in sorted order."""
 
-    def __init__(self, encode):
-        self.encode = encode
-        self.tokens: list[int] = []
+    def __init__(self):
+        self.tokens: list[bytes] = []
+        self.size = self.first_size = 0
         self.positions: list[np.ndarray] = []
         self.loss = bytearray()
         self.turns: list[dict] = []
         self.conversations: list[dict] = []
         self.path: list[tuple[tuple[str, str], int]] = []  # turns of the last conversation, with their numbers
 
-    def add(self, conv_id: int, turns: list[tuple[str, str]]) -> None:
+    def add(self, conv_id: int, turns: list[tuple[str, str]], encoded: dict[str, bytes]) -> None:
         shared = 0
         while shared < min(len(turns), len(self.path)) and self.path[shared][0] == turns[shared]:
             shared += 1
         del self.path[shared:]
         for role, text in turns[shared:]:
-            name = role.replace("\\", "\\b").replace("\n", "\\n")
-            head, body, tail = self.encode([f"{START}{escape(name)}\n", escape(text), END])
+            head, body, tail = (encoded[part] for part in template(role, text))
             above = self.turns[self.path[-1][1]]["attends"] if self.path else []
-            start, size = len(self.tokens), len(head) + len(body) + len(tail)
+            start, size = self.size, (len(head) + len(body) + len(tail)) // 4
             before = sum(i["end"] - i["start"] for i in above)
             own = {"start": start, "end": start + size}
             if above and above[-1]["end"] == start:
                 own["start"], above = above[-1]["start"], above[:-1]
-            self.tokens += head + body + tail
+            self.tokens += [head, body, tail]
+            self.size += size
             self.positions.append(np.arange(before, before + size, dtype="<u4"))
-            self.loss += bytes(len(head)) + bytes([role == LEARNED]) * len(body) + bytes(len(tail))
+            self.loss += bytes(len(head) // 4) + bytes([role == LEARNED]) * (len(body) // 4) + bytes(len(tail) // 4)
             self.path.append(((role, text), len(self.turns)))
             self.turns.append({"start": start, "end": start + size, "attends": [*above, own]})
         self.conversations.append({"conv_id": conv_id, "last_turn": self.path[-1][1]})
+        self.first_size = self.first_size or self.size
 
     def full(self) -> bool:
-        return len(self.tokens) >= BLOCK_TOKENS or len(self.conversations) >= BLOCK_CONVERSATIONS
+        """The first conversation's tokens don't count, so that a long start is shared by many."""
+        return self.size - self.first_size >= BLOCK_TOKENS or len(self.conversations) >= BLOCK_CONVERSATIONS
 
     def batch(self) -> pa.RecordBatch:
-        columns = [np.array(self.tokens, "<u4").tobytes(), b"".join(p.tobytes() for p in self.positions),
-                   bytes(self.loss), self.turns, self.conversations]
+        columns = [b"".join(self.tokens), b"".join(p.tobytes() for p in self.positions), bytes(self.loss), self.turns, self.conversations]
         return pa.RecordBatch.from_arrays([pa.array([c], f.type) for c, f in zip(columns, BLOCK)], schema=BLOCK)
 
 
+def template(role: str, text: str) -> tuple[str, str, str]:
+    """Head, body and tail of a turn."""
+    name = role.replace("\\", "\\b").replace("\n", "\\n")
+    return f"{START}{escape(name)}\n", escape(text), END
+
+
 def _tokenizer(definition: str):
     from tokenizers import Tokenizer
 
@@ -121,14 +167,19 @@ def format_trees(conversations: DataFrame, vocabulary: str) -> DataFrame:
         definition = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition)
-        block = _Block(lambda texts: [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)])
+        tokens, block = TextTokens(definition), _Block()
         for batch in batches:
-            for conv_id, turns in zip(*(c.to_pylist() for c in batch.columns)):
-                block.add(conv_id, [(t["role"], t["text"]) for t in turns])
-                if block.full():
-                    yield block.batch()
-                    block = _Block(block.encode)
+            for start in range(0, batch.num_rows, CONVERSATIONS_AT_ONCE):
+                part = batch.slice(start, CONVERSATIONS_AT_ONCE)
+                found = [(conv_id, [(t["role"], t["text"]) for t in turns])
+                         for conv_id, turns in zip(*(c.to_pylist() for c in part.columns))]
+                parts = list({p for _, turns in found for turn in turns for p in template(*turn)})
+                encoded = dict(zip(parts, tokens.encode(parts)))
+                for conv_id, turns in found:
+                    block.add(conv_id, turns, encoded)
+                    if block.full():
+                        yield block.batch()
+                        block = _Block()
         if block.conversations:
             yield block.batch()
 
@@ -156,20 +207,19 @@ def read_back(blocks: DataFrame, vocabulary: str) -> DataFrame:
         def batch(tokens, losses, turns, conversations):
             ids, formatted, parsed, learned = [], [], [], []
             for t, l, nodes, members in zip(tokens, losses, turns, conversations):
-                t, l = np.frombuffer(t, "<u4"), np.frombuffer(l, np.uint8)
-                done: dict[int, tuple] = {}
+                t, l = np.frombuffer(t, "<u4"), np.frombuffer(l, bool)
+                spans = [slice(n["start"], n["end"]) for n in nodes]
+                texts = tokenizer.decode_batch([t[s].tolist() for s in spans], skip_special_tokens=False)
+                roles_and_texts = [parse(text) for text in texts]
+                bodies = tokenizer.decode_batch([t[s][l[s]].tolist() for s in spans], skip_special_tokens=False)
+                masked = [[unescape(body)] if l[s].any() else [] for body, s in zip(bodies, spans)]
+                at = {s.start: i for i, s in enumerate(spans)} | {spans[-1].stop: len(spans)}
                 for member in members:
-                    last = member["last_turn"]
-                    if last not in done:
-                        at = np.concatenate([np.arange(i["start"], i["end"]) for i in nodes[last]["attends"]])
-                        text = tokenizer.decode(t[at].tolist(), skip_special_tokens=False)
-                        edges = np.flatnonzero(np.diff(np.concatenate([[0], l[at], [0]]).astype(int)))
-                        spans = [unescape(tokenizer.decode(t[at[a:b]].tolist(), skip_special_tokens=False))
-                                 for a, b in edges.reshape(-1, 2)]
-                        done[last] = text, parse(text), spans
+                    path = [i for span in nodes[member["last_turn"]]["attends"] for i in range(at[span["start"]], at[span["end"]])]
                     ids.append(member["conv_id"])
-                    for column, value in zip((formatted, parsed, learned), done[last]):
-                        column.append(value)
+                    formatted.append("".join(texts[i] for i in path))
+                    parsed.append([turn for i in path for turn in roles_and_texts[i]])
+                    learned.append([text for i in path for text in masked[i]])
             return ids, formatted, parsed, learned
         return batch
 

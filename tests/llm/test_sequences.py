@@ -99,22 +99,50 @@ def test_conversations_share_turns_and_read_back(spark):
         assert "".join(back[conv]["learned"]) == "".join(t for r, t in parts if r == "assistant")
 
 
-def test_shared_turns_are_emitted_once():
+def test_remembered_parts_give_the_tokenizers_ids():
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(BYTES)
-    block = chat._Block(lambda texts: [tokenizer.encode(t).ids for t in texts])
-    block.add(1, [("user", "same start"), ("assistant", "one")])
-    once = len(block.tokens)
-    block.add(2, [("user", "same start"), ("assistant", "one")])
-    assert len(block.tokens) == once
-    block.add(3, [("user", "same start"), ("assistant", "two")])
+    tokenizer.encode_special_tokens = True
+    with open(BYTES, encoding="utf-8") as file:
+        known = chat.TextTokens(file.read())
+    texts = TEXTS + ["".join(TEXTS), "  two  spaces \n\n x\t\ty  ", "we'll 'S 12ab c\r\n", "<|turn|>user\n", "x" * 500]
+    for _ in range(2):
+        for text, found in zip(texts, known.encode(texts)):
+            assert np.frombuffer(found, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_shared_turns_are_emitted_once():
+    with open(BYTES, encoding="utf-8") as file:
+        known = chat.TextTokens(file.read())
+
+    def add(conv_id, *turns):
+        parts = [p for turn in turns for p in chat.template(*turn)]
+        block.add(conv_id, list(turns), dict(zip(parts, known.encode(parts))))
+
+    block = chat._Block()
+    add(1, ("user", "same start"), ("assistant", "one"))
+    once = block.size
+    add(2, ("user", "same start"), ("assistant", "one"))
+    assert block.size == once
+    add(3, ("user", "same start"), ("assistant", "two"))
     first, _, other = block.turns
-    assert other["attends"] == [{"start": 0, "end": first["end"]}, {"start": once, "end": len(block.tokens)}]
+    assert other["attends"] == [{"start": 0, "end": first["end"]}, {"start": once, "end": block.size}]
     positions = np.concatenate(block.positions)
     assert positions[once] == first["end"] and positions[first["end"]] == first["end"]
     assert json.dumps(block.conversations)
 
 
+def test_a_long_start_is_emitted_once_for_many_conversations(spark):
+    start = "word " * 20_000
+    rows = [(c, i, role, text) for c in range(300)
+            for i, (role, text) in enumerate([("system", start), ("user", f"question {c}"), ("assistant", str(c))])]
+    blocks = chat.format_trees(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").coalesce(1), BYTES)
+    found = blocks.select(F.size("conversations").alias("members"), F.length("tokens").alias("bytes")).collect()
+    assert all(r["bytes"] < 4 * (20_010 + 40 * r["members"]) for r in found) and len(found) <= 8
+    back = chat.read_back(blocks, BYTES).collect()
+    assert len(back) == 300 and all(r["turns"][0]["text"] == start and r["learned"] == [str(r["conv_id"])] for r in back)
+
+
 def test_fingerprints_survive_insertions():
     rng = random.Random(7)
     text = " ".join(str(rng.randrange(10 ** 5)) for _ in range(500)).encode()
