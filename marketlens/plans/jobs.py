@@ -31,7 +31,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import (audits, baskets, geo, orders, products, reports, reviews, risk,
+from marketlens.operators import (audits, baskets, geo, history, orders, products, reports, reviews, risk,
                                   rollups, sellers, stats, words)
 from marketlens.operators.economics import DEFAULT_ECONOMICS
 from marketlens.plans import upsert
@@ -242,6 +242,30 @@ def seller_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(build_seller_economics(spark, data_dir), "seller_economics")
 
 
+def order_training_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the order training table with only what was known at purchase time."""
+    c = Catalog(spark, data_dir)
+    return write_table(history.order_training_at_purchase(c.orders(), c.items(), c.reviews()), "order_training_at_purchase")
+
+
+def seller_workload_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-over time and lateness by the number of orders a seller has open."""
+    c = Catalog(spark, data_dir)
+    return history.seller_workload_delay(c.orders(), c.items())
+
+
+def monthly_platform_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commission, seller fees, cost of bad reviews and profit per month."""
+    c = Catalog(spark, data_dir)
+    return history.monthly_platform_profit(c.orders(), c.items(), c.reviews())
+
+
+def seller_economics_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return each seller's economics with the days on which they held."""
+    c = Catalog(spark, data_dir)
+    return write_table(history.seller_economics_history(c.orders(), c.items(), c.reviews()), "seller_economics_history")
+
+
 # Reviews ------------------------------------------------------------------
 
 def review_length(spark: SparkSession, data_dir: str) -> DataFrame:
