@@ -75,7 +75,9 @@ class LanguageModel:
         return [self.languages[b] for b in best], np.clip(likeness.max(axis=1), 0, 1), np.log2(1 + (weights > 0).sum(axis=1))
 
     def judge(self, texts: list[bytes], min_similarity: float) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Language, similarity and rejection per text; ``und`` and 0 for texts without a letter."""
+        """Language, similarity and rejection per text; ``und`` and 0 for texts without a letter, or if no language is known."""
+        if not self.languages:
+            return ["und"] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
         languages, likeness, sizes = self.predict(texts)
         least = np.array([max(min_similarity, np.interp(size, *self.floors[lang]) if lang in self.floors else 0.0)
                           for lang, size in zip(languages, sizes)])
@@ -90,13 +92,14 @@ def fit(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_co
 
     About ``max_texts`` texts per language are used, chosen by a hash of the id, so each
     language is clustered within one task. A quarter as many are held out to learn how similar
-    texts of the language are. Raises ValueError if there are none.
+    texts of the language are. Without any such row no language is known, and every text is rejected.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), text_bytes(text_col).alias("text"))
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    nothing = LanguageModel([], np.empty((0, BUCKETS), np.float32), np.ones(BUCKETS, np.float32), {})
     if not counts:
-        raise ValueError("no text with a language to learn from")
+        return nothing
     chosen = None
     for lang, n in counts.items():
         rule = (F.col("lang") == lang) & share_below("id", 1.25 * max_texts / n, "language")
@@ -114,7 +117,7 @@ def fit(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_co
         learn, "lang string, texts long, centre binary, containing binary").collect()
     learned.sort(key=lambda r: (r["lang"], bytes(r["centre"])))
     if not learned:
-        raise ValueError("no text with a language to learn from")
+        return nothing
     per_language = {r["lang"]: (r["texts"], np.frombuffer(r["containing"], np.float32)) for r in learned}
     total = sum(n for n, _ in per_language.values())
     idf = np.log((1 + total) / (1 + sum(c for _, c in per_language.values()))).astype(np.float32) + 1
