@@ -1,7 +1,7 @@
 """Log-probability of texts under a hashed maximum-entropy language model.
 
-A word's chance is the chance of its class given the words before it, times its share
-of the class. The class model is a softmax over hashed features: the previous word, the
+A word's chance is that of its class given the words before it, times its share of the class. The
+class is found in two steps, its group and then its place there, each a softmax over hashed features: the previous word, the
 previous two together, and, skipping words, the second and third before. Its weights are
 trained by gradient steps on all training texts, in parts side by side whose changes are
 averaged after each round.
@@ -23,6 +23,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -33,16 +34,19 @@ from marketlens.llm.common import checkpoint, map_rows, text_bytes
 FREQUENT = 2.0 ** -19
 MIN_COUNT = 5
 END, RARE = 0, 1
-OWN_CLASS = 30          # so many of the most frequent words are classes of their own
-SPELLING_CLASSES = 32   # all other frequent words, grouped by spelling
+OWN_CLASS = 46          # so many of the most frequent words are classes of their own
+SPELLING_CLASSES = 52   # all other frequent words, grouped by spelling
 CLASSES = 2 + OWN_CLASS + SPELLING_CLASSES
+WIDTH = 10              # groups of classes, and classes of a group
 ROWS = 4096             # hashed features of each kind
 ENDINGS = 4096
-LEAST_PARTS, ROUNDS = 8, 4
-PART_TOKENS = 1 << 23   # a larger corpus is trained in more parts
-TOKENS_AT_ONCE = 8192
+ROUNDS = 4
+SMALL_PARTS, SMALL_PART_TOKENS = 8, 1 << 20
+PART_TOKENS = 1 << 23   # in parts of this size, once they are more than SMALL_PARTS
+TOKENS_AT_ONCE = 65536
 TOKENS_HELD = 1 << 18   # encoded texts that a training task gathers before it takes steps on them
-BLOCK_ROWS = 256        # rows of the weights that are summed as one
+BLOCK = 1 << 14         # weights that are summed as one
+PARTS_SUMMED = 64       # parts whose changes one task sums
 TALLY = 300_000
 
 
@@ -106,49 +110,45 @@ def features(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     one, two, three = padded[at - 1], padded[at - 2], padded[at - 3]
     mix = np.uint64(0x9E3779B97F4A7C15)
     hashed = [one * mix, (one * np.uint64(1_000_003) + two + np.uint64(7)) * mix, two * mix, three * mix]
-    return np.stack([(h >> np.uint64(65 - ROWS.bit_length())).astype(np.int64) + k * ROWS for k, h in enumerate(hashed)])
+    return np.stack([(h >> np.uint64(65 - ROWS.bit_length())).astype(np.int64) for h in hashed])
 
 
-def class_chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Natural log of each class's chance, one row per token."""
-    reach = weights[rows[0]]
-    for r in rows[1:]:
-        reach += weights[r]
-    reach -= reach.max(axis=1, keepdims=True)
-    reach -= np.log(np.exp(reach).sum(axis=1, keepdims=True))
-    return reach
+def steps(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Views of all weights: by kind, row and group; and by kind, row in that group, and class."""
+    top = 4 * ROWS * WIDTH
+    return weights[:top].reshape(4, ROWS, WIDTH), weights[top:].reshape(4, ROWS * WIDTH, WIDTH)
+
 
+def choices(rows: np.ndarray, target: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """For each of the two steps, the weight rows in use and what was chosen."""
+    group, member = np.divmod(target, WIDTH)
+    return (rows, group), (rows * WIDTH + group, member)
 
-def row_sums(values: np.ndarray, keys: np.ndarray, few: int = 16) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ``keys`` and the sum of the rows of ``values`` that have each."""
-    order = np.argsort(keys, kind="stable")
-    ranked = keys[order]
-    first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
-    size = np.diff(first, append=len(ranked))
-    by_size = np.argsort(-size, kind="stable")
-    first, size = first[by_size], size[by_size]
-    sums = values.take(order[first], axis=0)
-    # Frequent keys one by one; of all others together the second rows, then the third, and so on.
-    frequent = np.count_nonzero(size > few)
-    for i in range(frequent):
-        sums[i] = values.take(order[first[i]:first[i] + size[i]], axis=0).sum(axis=0)
-    for k in range(1, few):
-        longer = np.count_nonzero(size > k)
-        sums[frequent:longer] += values.take(order[first[frequent:longer] + k], axis=0)
-    return ranked[first], sums
+
+def chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Chance of each choice, one row per token."""
+    reach = weights[0].take(rows[0], axis=0)
+    for kind, r in zip(weights[1:], rows[1:]):
+        reach += kind.take(r, axis=0)
+    np.exp(np.clip(reach, -40, 40, out=reach), out=reach)
+    reach /= (reach @ np.ones(WIDTH, np.float32))[:, None]
+    return reach
 
 
 def gradient_pass(weights: np.ndarray, past: np.ndarray, rows: np.ndarray, target: np.ndarray, rate: float) -> None:
     """Adaptive gradient steps over the tokens; changes ``weights`` and the squared slopes in ``past``."""
     for start in range(0, len(target), TOKENS_AT_ONCE):
-        part, own = rows[:, start:start + TOKENS_AT_ONCE], target[start:start + TOKENS_AT_ONCE]
-        miss = -np.exp(class_chances(weights, part))
-        miss[np.arange(len(own)), own] += 1
-        for r in part:
-            touched, slope = row_sums(miss, r.astype(np.uint16))
-            squares = past.take(touched, axis=0) + slope ** 2
-            past[touched] = squares
-            weights[touched] += rate * slope / np.sqrt(squares)
+        now = slice(start, start + TOKENS_AT_ONCE)
+        for own, squares, (part, chosen) in zip(steps(weights), steps(past), choices(rows[:, now], target[now])):
+            miss = -chances(own, part).astype(float)
+            miss[np.arange(len(chosen)), chosen] += 1
+            for kind, square, r in zip(own, squares, part):
+                cells = (r[:, None] * WIDTH + np.arange(WIDTH)).ravel()
+                slope = np.bincount(cells, miss.ravel(), kind.size).astype(np.float32).reshape(kind.shape)
+                square += slope * slope
+                slope *= rate
+                slope /= np.sqrt(square)
+                kind += slope
 
 
 @dataclass
@@ -162,7 +162,7 @@ class LanguageModel:
     rare_tokens: int
     unseen: float             # share of the rare class that unseen words get
     rare: DataFrame           # (hash, n) of all other training words
-    weights: np.ndarray | None = None
+    weights: np.ndarray | None = None  # see steps()
 
     def codes(self) -> Codes:
         return Codes(zip(self.words, range(len(self.words))))
@@ -204,28 +204,33 @@ def _train(docs: DataFrame, model: LanguageModel, text_col: str) -> np.ndarray:
             return [[np.fromiter(map(codes.__getitem__, w), np.int32, len(w)).tobytes() for w in split]]
         return batch
 
-    parts = max(LEAST_PARTS, -(-model.tokens // PART_TOKENS))
+    parts = max(1, min(SMALL_PARTS, -(-model.tokens // SMALL_PART_TOKENS)), -(-model.tokens // PART_TOKENS))
     encoded = checkpoint(map_rows(docs.select(text_bytes(text_col)), encode, pa.schema([("codes", pa.binary())]))
                          .repartition(parts))
-    weights = np.zeros((4 * ROWS, CLASSES), np.float32)
+    weights = np.zeros(4 * ROWS * WIDTH * (1 + WIDTH), np.float32)
     for turn in range(ROUNDS):
         changes = encoded.mapInArrow(_part_change(weights, np.append(classes, RARE), 0.5 / (1 + turn)), from_arrow_schema(CHANGE))
-        for block in changes.repartition("block").mapInArrow(_add_changes, from_arrow_schema(CHANGE)).collect():
-            start = block["block"] * BLOCK_ROWS
-            total = np.frombuffer(block["change"]).reshape(-1, CLASSES)
-            weights[start:start + BLOCK_ROWS] += (total / model.tokens).astype(np.float32)
+        for row in _sum_changes(changes, parts).collect():
+            start = row["block"] * BLOCK
+            weights[start:start + BLOCK] += np.frombuffer(row["change"], np.float32) / np.float32(model.tokens)
     return weights
 
 
-# Changes of a block of weight rows, times the tokens they were learned from.
-CHANGE = pa.schema([("block", pa.int32()), ("change", pa.binary())])
+# Changes of a block of weights, times the tokens they were learned from.
+CHANGE = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("change", pa.binary())])
+
+
+def _changes(part: int, blocks: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for block, change in blocks.items():
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([block], pa.int32()),
+                                          pa.array([change.astype(np.float32).tobytes()], pa.binary())], schema=CHANGE)
 
 
 def _part_change(weights: np.ndarray, own_classes: np.ndarray, rate: float):
     """Function that trains on one part's encoded texts and yields the changed blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        new, past = weights.copy(), np.full(weights.shape, 1.0, np.float32)
+        new, past = weights.copy(), np.ones(len(weights), np.float32)
         held, size, tokens = [], 0, 0
 
         def learn() -> None:
@@ -243,22 +248,30 @@ def _part_change(weights: np.ndarray, own_classes: np.ndarray, rate: float):
         if held:
             learn()
         change = (new - weights) * np.float32(tokens + size)
-        for block, start in enumerate(range(0, len(change), BLOCK_ROWS)):
-            own = change[start:start + BLOCK_ROWS]
-            if own.any():
-                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([own.tobytes()], pa.binary())], schema=CHANGE)
+        yield from _changes(TaskContext.get().partitionId(), {
+            i: part for i, part in enumerate(np.split(change, range(BLOCK, len(change), BLOCK))) if part.any()})
 
     return run
 
 
-def _add_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the single-precision changes of each block, in double precision."""
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for block, change in zip(batch.column(0).to_pylist(), batch.column(1)):
-            sums[block] = sums.get(block, 0.0) + np.frombuffer(change.as_py(), np.float32).astype(float)
-    for block, total in sums.items():
-        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([total.tobytes()], pa.binary())], schema=CHANGE)
+def _sum_changes(changes: DataFrame, parts: int) -> DataFrame:
+    """One change per block: sums of up to ``PARTS_SUMMED`` parts, then sums of those, and so on."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, dict[int, np.ndarray]] = {}
+        for batch in batches:
+            for part, block, change in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                own = sums.setdefault(part, {})
+                own[block] = own.get(block, 0.0) + np.frombuffer(change.as_py(), np.float32).astype(float)
+        for part, blocks in sums.items():
+            yield from _changes(part, blocks)
+
+    while True:
+        parts = -(-parts // PARTS_SUMMED)
+        changes = (changes.withColumn("part", F.floor(F.col("part") / PARTS_SUMMED).cast("int"))
+                   .repartition("part", "block").mapInArrow(add, from_arrow_schema(CHANGE)))
+        if parts <= 1:
+            return changes
 
 
 def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -284,15 +297,15 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_co
             codes = np.fromiter(map(codes_of.__getitem__, chain.from_iterable(split)), np.int64, lengths.sum())
             place = np.minimum(codes, n)
             target = np.insert(class_of[place], np.cumsum(lengths), END)
-            chances = np.empty(len(target))
+            log_chance = np.zeros(len(target))
             at = features(codes, lengths)
             for start in range(0, len(target), TOKENS_AT_ONCE):
                 part = slice(start, start + TOKENS_AT_ONCE)
-                own = target[part]
-                chances[part] = class_chances(weights, at[:, part])[np.arange(len(own)), own]
+                for own, (rows_used, chosen) in zip(steps(weights), choices(at[:, part], target[part])):
+                    log_chance[part] += np.log10(chances(own, rows_used)[np.arange(len(chosen)), chosen])
             token_text = np.repeat(np.arange(len(texts)), lengths + 1)
             word_text = np.repeat(np.arange(len(texts)), lengths)
-            scores = np.bincount(token_text, chances, len(texts)) / np.log(10) + np.bincount(word_text, own_of[place], len(texts))
+            scores = np.bincount(token_text, log_chance, len(texts)) + np.bincount(word_text, own_of[place], len(texts))
             base = np.bincount(word_text, base_of[place], len(texts)) + np.log10(ends + 1)
             known = np.bincount(word_text, place < n, len(texts)).astype(int) + (ends > 0)
             rare = [[] for _ in texts]

@@ -36,8 +36,13 @@ def test_languages_of_held_out_texts(spark, corpus):
     assert got[None]["language"] == "aa"
     kept = language.keep_identified(odd.withColumn("lang", F.lit("?")), model)
     assert [(r["text"], r["lang"], r["language"]) for r in kept.collect()] == [("Kamo tiru", "aa", "x")]
-    with pytest.raises(ValueError):
-        language.fit(corpus.limit(0))
+
+
+def test_no_language_is_known_without_texts(spark, corpus):
+    model = language.fit(corpus.limit(0))
+    assert [tuple(r) for r in language.predict(corpus.limit(1), model).select("language", "similarity", "rejected").collect()] == [("und", 0.0, True)]
+    assert language.keep_identified(corpus, model).count() == 0
+    assert language.predict(corpus.limit(0), model).columns == ["id", "language", "similarity", "rejected"]
 
 
 def test_long_texts_in_an_unlearned_language_are_rejected(spark, corpus):
@@ -119,28 +124,55 @@ def test_every_text_trains_the_weights(spark):
     model = language_model.fit(spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text")))
     codes = model.codes()
     after = language_model.features(np.array([codes[w.encode()] for w in odd]), np.ones(len(odd), int))[0, 1::2]
-    assert len(set(after.tolist())) > 25 and model.weights[after].any(axis=1).all()
+    assert len(set(after.tolist())) > 25 and language_model.steps(model.weights)[0][0][after].any(axis=1).all()
 
 
 def test_contexts_spread_over_all_feature_rows():
     rows = language_model.features(np.random.default_rng(13).integers(0, 50_000, 100_000), np.array([100_000]))
-    assert rows.min() >= 0 and rows.max() < 4 * language_model.ROWS
+    assert rows.min() >= 0 and rows.max() < language_model.ROWS
     assert all(len(np.unique(kind)) > 4000 for kind in rows)
 
 
-def test_row_sums():
+def test_gradient_step_follows_its_definition():
     rng = np.random.default_rng(12)
-    keys, values = np.minimum(rng.zipf(1.3, 3000), 500), rng.random((3000, 3))
-    found, sums = language_model.row_sums(values, keys)
-    assert sorted(found) == sorted(set(keys.tolist()))
-    assert sums == pytest.approx(np.array([values[keys == k].sum(axis=0) for k in found]))
+    width, size = language_model.WIDTH, 4 * language_model.ROWS * language_model.WIDTH * (1 + language_model.WIDTH)
+    weights, past = rng.normal(0, 0.1, size).astype(np.float32), np.ones(size, np.float32)
+    rows, target = rng.integers(0, 5, (4, 200)), rng.integers(0, language_model.CLASSES, 200)
+    expected = weights.astype(float)
+    for step in range(2):
+        slope, own = np.zeros(size), weights.astype(float)
+        for token in range(200):
+            group, member = divmod(int(target[token]), width)
+            # Where the weights of each kind's row stand, and which of them was chosen.
+            if step == 0:
+                at, chosen = [(k * language_model.ROWS + int(rows[k, token])) * width for k in range(4)], group
+            else:
+                at = [(4 + k * width) * language_model.ROWS * width + (int(rows[k, token]) * width + group) * width for k in range(4)]
+                chosen = member
+            reach = np.exp(sum(own[i:i + width] for i in at))
+            for i in at:
+                slope[i:i + width] -= reach / reach.sum()
+                slope[i + chosen] += 1
+        expected += 0.5 * slope / np.sqrt(1 + slope ** 2)
+    language_model.gradient_pass(weights, past, rows, target, 0.5)
+    assert np.abs(weights - expected).max() < 1e-4
+
+
+def test_changes_of_many_parts_are_summed_in_steps(spark):
+    parts = [(part, block, np.full(3, part + block, np.float32).tobytes()) for part in range(150) for block in range(2)]
+    changes = spark.createDataFrame(parts, "part int, block int, change binary")
+    found = {r["block"]: np.frombuffer(r["change"], np.float32).tolist() for r in language_model._sum_changes(changes, 150).collect()}
+    assert found == {0: [11175.0] * 3, 1: [11325.0] * 3}
 
 
 def test_chances_of_all_words_sum_to_one(corpus):
     model = language_model.fit(corpus)
     rows = language_model.features(np.array([3, 1, 4]), np.array([1, 2]))
-    chances = np.exp(language_model.class_chances(model.weights, rows))
-    assert chances.shape == (5, language_model.CLASSES) and chances.sum(axis=1) == pytest.approx(1, abs=1e-4)
+    total = np.zeros(5)
+    for target in range(language_model.CLASSES):
+        used = zip(language_model.steps(model.weights), language_model.choices(rows, np.full(5, target)))
+        total += np.prod([language_model.chances(w, r)[np.arange(5), chosen] for w, (r, chosen) in used], axis=0)
+    assert total == pytest.approx(1, abs=1e-4)
     counts = np.bincount(model.classes, model.counts)
     assert np.bincount(model.classes, model.counts / counts[model.classes])[2:].round(6).max() <= 1
     rare = sum(r["n"] for r in model.rare.collect())
