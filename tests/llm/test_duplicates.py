@@ -178,3 +178,13 @@ def test_licence_notes_and_repeated_passages_go(spark):
     docs = spark.createDataFrame(pages, "doc_id long, host string, text string")
     got = {r["doc_id"]: r["text"] for r in lines.drop_boilerplate(docs, "host").collect()}
     assert got == {i: f"story {i}" if i < 20 else text for i, _, text in pages}
+
+
+def test_short_lines_need_a_larger_share(spark):
+    # Made up: "And." ends one page in thirty by chance, "Next page" stands on half of them.
+    pages = [(i, "small" if i % 5 else "large", "\n".join(
+        [f"story number {i}", *["And."] * (i % 30 == 0 or i % 30 == 1), *["Next page"] * (i % 4 < 2), *["See our terms of use"] * (i % 40 < 6)]))
+        for i in range(3000)]
+    docs = spark.createDataFrame(pages, "doc_id long, host string, text string")
+    left = {line for r in lines.drop_boilerplate(docs, "host").collect() for line in r["text"].split("\n")[1:]}
+    assert left == {"And."}
