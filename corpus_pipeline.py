@@ -40,9 +40,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents' tokens into training sequences."""
+    """Pack the documents' tokens into training sequences: those of a ``sequence_id`` in the order of ``offset``."""
     pieces = tokens.token_pieces(docs, vocabulary("word_bpe_49k.json"))
-    return packing.pack(pieces.select(F.col("id").alias("doc_id"), "piece", "start", "length"))
+    return packing.pack(pieces.withColumnRenamed("id", "doc_id"))
 
 
 STAGES = [
