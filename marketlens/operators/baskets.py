@@ -26,11 +26,12 @@ def also_bought(items: DataFrame, orders: DataFrame, customers: DataFrame) -> Da
     buyers = product_buyers(items, orders, customers)
     products = buyers.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
     people = buyers.agg(F.count_distinct("person").alias("people"))
-    # Most people buy a single product; only the others take part in the pairing.
-    baskets = (buyers.groupBy("person").agg(F.array_sort(F.collect_list("product_id")).alias("basket"))
-               .where(F.size("basket") > 1))
-    pairs = (baskets.select("basket", F.posexplode("basket").alias("at", "product_a"))
-             .select("product_a", F.explode(F.slice("basket", F.col("at") + 2, F.size("basket"))).alias("product_b"))
+    # Most people buy a single product; only the others take part in the pairing. A join pairs them, so that
+    # adaptive execution can split the partition of a person who buys very much.
+    several = buyers.groupBy("person").agg(F.count(F.lit(1)).alias("products")).where("products > 1").select("person")
+    chosen = buyers.join(several, "person")
+    pairs = (chosen.withColumnRenamed("product_id", "product_a").join(chosen.withColumnRenamed("product_id", "product_b"), "person")
+             .where("product_a < product_b")
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("buyers_both")))
 
     def sizes(side: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.functions.expressions import exact_sum
+
 ROLLUP_KEY = "category"
 ALWAYS_SUMMED = "quantity"
 AGGREGATIONS = ("mean", "median", "approx_median", "sum", "min", "max", "count",
@@ -158,7 +160,7 @@ def top_products_by_category(products: DataFrame, translation: DataFrame, items:
     names = translation.select("product_category_name",
                                F.col("product_category_name_english").alias("category"))
     sales = (items.where(F.col("product_id").isNotNull()).groupBy("product_id")
-             .agg(F.coalesce(F.sum("price"), F.lit(0.0)).alias("sales")))
+             .agg(F.coalesce(exact_sum("price").cast("double"), F.lit(0.0)).alias("sales")))
     ranked = (products.select("product_id", "product_category_name")
               .join(names, "product_category_name", "inner")
               .join(sales, "product_id", "inner")

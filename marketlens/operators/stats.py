@@ -151,7 +151,8 @@ def grouped_kde(df: DataFrame, variable: str, group: str, points: int = GRID_POI
             .withColumn("k", F.col("w") * F.exp(-0.5 * F.pow((F.col("x") - F.col("v"))
                                                               / F.col("h"), 2))))
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
-    return (grid.groupBy("g", "i", "x", "n", "h")
-            .agg(F.sum("k").alias("s"))
+    # Not grouped by the computed x and h: recomputed after a lost task, they may differ in the last digit.
+    return (grid.groupBy("g", "i")
+            .agg(F.sum("k").alias("s"), *(F.min(c).alias(c) for c in ("x", "n", "h")))
             .select(F.col("g").alias(group), F.col("i").cast("int").alias("grid_index"),
                     "x", (F.col("s") / norm).alias("density")))
