@@ -31,9 +31,10 @@ def known_before(events: DataFrame, asked: DataFrame, key: str, measures: list[s
     others = [c for c in asked.columns if c not in (key, "at")]
     day = F.floor(F.col("at") / DAY).alias("day")
     nothing = F.lit(None).cast(asked.select(F.struct(*others)).schema[0].dataType)
+    # Checkpointed, in the shared checkpoint folder, since it is read twice.
     both = (events.select(key, "at", day, *measures, nothing.alias("asked"))
             .union(asked.select(key, "at", day, *(F.lit(0) for _ in measures), F.struct(*others)))
-            .repartition(key, "day"))
+            .repartition(key, "day").checkpoint())
     earlier_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     earlier_today = Window.partitionBy(key, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     days = both.groupBy(key, "day").agg(*(F.sum(m).alias(m) for m in measures)).select(
