@@ -31,8 +31,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import (audits, baskets, geo, history, orders, products, reports, reviews, risk,
-                                  rollups, sellers, stats, words)
+from marketlens.operators import (audits, baskets, cities, geo, history, nearest, orders, products, reports, reviews,
+                                  risk, rollups, sellers, stats, words)
 from marketlens.operators.economics import DEFAULT_ECONOMICS
 from marketlens.plans import upsert
 from marketlens.plans.tables import table_path, write_table
@@ -511,6 +511,26 @@ def one_star_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.one_star_risk(c.orders(), c.items(), c.reviews(), ORDER_FEATURES)
 
 
+def one_star_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the one-star risk, learned before each month, foretold that month's reviews."""
+    c = Catalog(spark, data_dir)
+    return risk.one_star_risk_backtest(c.orders(), c.items(), c.reviews(), ORDER_FEATURES)
+
+
+def nearest_category_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three nearest sellers of each category that an area's customers buy."""
+    c = Catalog(spark, data_dir)
+    return nearest.nearest_category_sellers(c.items(), c.orders(), c.customers(), c.sellers(), c.products(),
+                                            c.translation(), c.geolocation())
+
+
+def city_name_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One standard name for every spelling of a city."""
+    c = Catalog(spark, data_dir)
+    return cities.standard_city_names(
+        [(c.customers(), "customer"), (c.sellers(), "seller"), (c.geolocation(), "geolocation")])
+
+
 # Audits and ingest ----------------------------------------------------------
 
 def _raw_tables(spark: SparkSession, data_dir: str) -> dict:
