@@ -8,18 +8,24 @@ period, reach Spark's driver.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_STEPS = 30
+# Without a finite maximum, scores grow by about 1 a step for ever. With one, they stay far below this number.
+MAX_STEPS = 25
 # A fit has arrived when no coefficient, for features of unit spread, moves by more than this share of its size.
 TOLERANCE = 1e-9
 
 
-def probability(coefficients: Column, inputs: list[Column]) -> Column:
-    """Chance of label 1 under a fit of ``growing_fits``."""
-    score = sum((coefficients[i] * x for i, x in enumerate(inputs)), F.lit(0.0))
-    return 1 / (1 + F.exp(-score))
+def with_probability(rows: DataFrame, inputs: list[Column], fits: dict[int, np.ndarray]) -> DataFrame:
+    """``rows`` of the periods in ``fits`` with ``p``, the chance of label 1 under their period's coefficients."""
+    # One row per period: small enough to be sent to every task.
+    table = rows.sparkSession.createDataFrame(pa.table({
+        "period": pa.array(list(fits), pa.int32()),
+        "coefficients": pa.array([c.tolist() for c in fits.values()], pa.list_(pa.float64()))}))
+    score = sum((F.col("coefficients")[i] * x for i, x in enumerate(inputs)), F.lit(0.0))
+    return rows.join(F.broadcast(table), "period").withColumn("p", 1 / (1 + F.exp(-score))).drop("coefficients")
 
 
 def _step(gradient: np.ndarray, curvature: np.ndarray, used: np.ndarray) -> np.ndarray | None:
@@ -35,38 +41,35 @@ def _step(gradient: np.ndarray, curvature: np.ndarray, used: np.ndarray) -> np.n
     return step
 
 
-def growing_fits(rows: DataFrame, label: str, inputs: list[Column], features: list[str],
-                 periods: list[int]) -> dict[int, np.ndarray]:
+def growing_fits(rows: DataFrame, label: str, inputs: list[Column], periods: list[int]) -> dict[int, np.ndarray]:
     """Coefficients of the logistic regression of ``label`` on ``inputs`` for each period that has a fit.
 
     Period p learns from the rows whose ``known_from`` is at most p, without regularisation. The first input is the
-    constant 1, the others are ``features`` brought to similar sizes. A feature with one single value among a period's
+    constant 1, the others are features brought to similar sizes. A feature with one single value among a period's
     rows is left out (coefficient 0). A period has no fit if its rows have one label only, are too few, or give no
     unique, finite maximum. Steps that would lower the likelihood are halved.
     """
     k = len(inputs)
     pairs = [(i, j) for j in range(k) for i in range(j + 1)]
-    history = rows.where(F.col("known_from") <= periods[-1]).withColumn(
-        "period", F.explode(F.sequence(F.greatest("known_from", F.lit(periods[0])), F.lit(periods[-1]))))
-    vary = [F.min(f) < F.max(f) for f in features]
+    xs = [F.col(f"x{i}") for i in range(k)]
+    history = rows.where(F.col("known_from") <= periods[-1]).select(
+        F.explode(F.sequence(F.greatest("known_from", F.lit(periods[0])), F.lit(periods[-1]))).alias("period"),
+        F.col(label).alias("y"), *(x.alias(f"x{i}") for i, x in enumerate(inputs)))
     open_fits, done = {}, {}
-    for row in history.groupBy("period").agg(F.array(F.lit(True), *vary), F.min(label) < F.max(label)).collect():
+    vary = [F.min(x) < F.max(x) for x in xs[1:]]
+    for row in history.groupBy("period").agg(F.array(F.lit(True), *vary), F.min("y") < F.max("y")).collect():
         if row[2] and row[0] in periods:
             start = np.zeros(k)
             open_fits[row[0]] = (np.flatnonzero(row[1]), start, start, -np.inf)  # used, now, before, likelihood before
 
-    p = F.col("p")
-    sums = ([F.sum(F.when(F.col(label) == 1, F.ln(p)).otherwise(F.ln(1 - p)))]
-            + [F.sum((F.col(label) - p) * x) for x in inputs]
-            + [F.sum(p * (1 - p) * inputs[i] * inputs[j]) for i, j in pairs])
+    p, y, weight = F.col("p"), F.col("y"), F.col("weight")
+    sums = ([F.sum(F.ln(F.when(y == 1, p).otherwise(1 - p)))] + [F.sum((y - p) * x) for x in xs]
+            + [F.sum(weight * xs[i] * xs[j]) for i, j in pairs])
     for _ in range(MAX_STEPS):
         if not open_fits:
             break
-        # One row per period: small enough to be sent to every task.
-        now = rows.sparkSession.createDataFrame(
-            [(period, fit[1].tolist()) for period, fit in open_fits.items()], "period int, coefficients array<double>")
-        step_sums = (history.join(F.broadcast(now), "period").withColumn("p", probability(F.col("coefficients"), inputs))
-                     .groupBy("period").agg(*sums).collect())
+        now = with_probability(history, xs, {period: fit[1] for period, fit in open_fits.items()})
+        step_sums = now.withColumn("weight", p * (1 - p)).groupBy("period").agg(*sums).collect()
         for period, likelihood, *values in step_sums:
             used, at, before, reached = open_fits.pop(period)
             if likelihood is None or not np.isfinite(likelihood):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import star_flag
-from marketlens.operators.backtest import growing_fits, probability, ranking_quality
+from marketlens.operators.backtest import growing_fits, ranking_quality, with_probability
 from marketlens.operators.orders import item_totals, order_training, order_wait_time
 from marketlens.operators.stats import fit_model, predict
 
@@ -51,10 +51,8 @@ def one_star_risk_backtest(orders: DataFrame, items: DataFrame, reviews: DataFra
     spread = rows.agg(*(F.avg(f) for f in features), *(F.stddev_pop(f) for f in features)).first()
     inputs = [F.lit(1.0)] + [(F.col(f) - F.lit(mean)) / F.lit(sd or 1.0)
                              for f, mean, sd in zip(features, spread, spread[len(features):])]
-    fits = growing_fits(rows.drop("period"), "one_star", inputs, features, periods) if periods else {}
-    models = rows.sparkSession.createDataFrame([(p, c.tolist()) for p, c in fits.items()],
-                                               "period int, coefficients array<double>")
-    judged = rows.join(F.broadcast(models), "period").withColumn("p", probability(F.col("coefficients"), inputs))
+    fits = growing_fits(rows.drop("period"), "one_star", inputs, periods) if periods else {}
+    judged = with_probability(rows, inputs, fits)
     # Both sides have one row per month.
     known = rows.groupBy("known_from").agg(F.count(F.lit(1)).alias("n"))
     training = (months.join(known, F.col("known_from") <= F.col("period")).groupBy("period")

@@ -69,11 +69,11 @@ def test_periods_without_a_finite_fit(spark):
     rows = [(1, int(n > 5), float(n), 1.0) for n in range(10)] + [(2, n % 2, float(n), 1.0) for n in range(20)]
     df = spark.createDataFrame(rows, "known_from int, y int, x double, same double")
     inputs = [F.lit(1.0), F.col("x") / 10, F.col("same")]
-    fits = backtest.growing_fits(df, "y", inputs, ["x", "same"], [0, 1, 2, 3])
+    fits = backtest.growing_fits(df, "y", inputs, [0, 1, 2, 3])
     assert sorted(fits) == [2, 3] and fits[2][2] == 0.0
     model, _ = stats.fit_model(df, "y", ["x"], "binomial")
     assert list(fits[3][:2]) == pytest.approx([model.intercept, model.coefficients[0] * 10], rel=1e-6)
-    twins = backtest.growing_fits(df, "y", [F.lit(1.0), F.col("x"), F.col("x") * 2], ["x", "x"], [2])
+    twins = backtest.growing_fits(df, "y", [F.lit(1.0), F.col("x"), F.col("x") * 2], [2])
     assert twins == {}
 
 
