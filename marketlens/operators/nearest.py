@@ -2,7 +2,8 @@
 
 A search that compares every area with every seller grows with their product. Here places are points on the
 unit sphere, sorted into cubes of several widths. The smallest cube around an area that holds enough sellers of a
-category tells how far away the last one wanted can be, so only the cubes within that reach are looked at.
+category tells how far away the last one wanted can be, namely no farther than all those sellers are. Only the few
+cubes within that reach are looked at, and only sellers within it are compared.
 """
 
 from __future__ import annotations
@@ -19,20 +20,63 @@ WIDEST = 4.0
 LEVELS = 12
 
 
-def _width(level: Column) -> Column:
-    return F.lit(WIDEST) / F.pow(F.lit(2.0), level)
-
-
 def _on_sphere(lat: str, lng: str) -> list[Column]:
     """The point as x, y and z between 0 and 2."""
     a, b = F.radians(lat), F.radians(lng)
     return [(F.cos(a) * F.cos(b) + 1).alias("x"), (F.cos(a) * F.sin(b) + 1).alias("y"), (F.sin(a) + 1).alias("z")]
 
 
-def _cube(points: DataFrame, level: Column) -> DataFrame:
-    """``points`` with the level and the numbers i, j, k of the cube that holds them."""
-    return points.withColumn("level", level).withColumns(
-        {n: F.floor(F.col(c) / _width(F.col("level"))) for n, c in zip("ijk", "xyz")})
+def _index(position: Column, level: Column) -> Column:
+    """Number, along one axis, of the cube that holds a position; positions outside count as at the border."""
+    inside = F.greatest(F.lit(0.0), F.least(F.lit(2.0), position))
+    return F.floor(inside * F.pow(F.lit(2.0), level) / WIDEST)
+
+
+def _cube(level: Column, i: Column, j: Column, k: Column) -> Column:
+    """A level and the numbers of a cube along each axis as one number."""
+    cube = level.cast("long")
+    for n in (i, j, k):
+        cube = cube * (1 << LEVELS) + n
+    return cube
+
+
+def _in_cubes(points: DataFrame) -> DataFrame:
+    """Each point once per level, with the cube that holds it."""
+    level = F.col("level")
+    return (points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS))))
+            .withColumn("cube", _cube(level, *(_index(F.col(c), level) for c in "xyz"))))
+
+
+def _nearest(candidates: DataFrame, within: list[str], count: int) -> DataFrame:
+    """The ``count`` nearest sellers of each group, each at its nearest place, with their rank."""
+    order = Window.partitionBy(*within).orderBy("distance_km", "seller_id")
+    return (candidates.groupBy(*within, "seller_id").agg(F.min("distance_km").alias("distance_km"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count))
+
+
+def _within_reach(asked: DataFrame, places: DataFrame, count: int) -> DataFrame:
+    """Each area and category with a ``reach`` that holds enough sellers, once per ``cube`` that it touches."""
+    # Cubes with enough sellers, each counted at one of its places, and the box in which these are.
+    one_place = places.groupBy("category", "seller_id").agg(F.min(F.struct(*"xyz")).alias("at")).select("category", "at.*")
+    box = [f(c).alias(f"{f.__name__}_{c}") for c in "xyz" for f in (F.min, F.max)]
+    enough = (_in_cubes(one_place).groupBy("category", "level", "cube").agg(F.count(F.lit(1)).alias("n"), *box)
+              .where(F.col("n") >= count).drop("n"))
+
+    smallest = (_in_cubes(asked).select("area", "category", "cube").join(enough, ["category", "cube"])
+                .groupBy("area", "category")
+                .agg(F.max(F.struct("level", *(f"{f}_{c}" for c in "xyz" for f in ("min", "max")))).alias("box")))
+    # The sellers wanted are no farther than the farthest corner of the box. Without a box, all sellers count.
+    corner = sum((F.pow(F.greatest(F.col(c) - F.col(f"box.min_{c}"), F.col(f"box.max_{c}") - F.col(c)), F.lit(2.0))
+                  for c in "xyz"), F.lit(0.0))
+    reach = F.coalesce(F.sqrt(corner) * (1 + 1e-6) + 1e-9, F.lit(WIDEST))
+    # A cube at least twice as wide as the reach: along each axis, one or two of them hold all that is within it.
+    level = F.greatest(F.lit(0), F.least(F.lit(LEVELS), F.floor(F.log2(WIDEST / 2 / F.col("reach"))))).cast("int")
+    around = (asked.join(smallest, ["area", "category"], "left").withColumn("reach", reach).drop("box")
+              .withColumn("level", level))
+    for n, c in zip("ijk", "xyz"):
+        ends = (_index(F.col(c) + side * F.col("reach"), F.col("level")) for side in (-1, 1))
+        around = around.withColumn(n, F.explode(F.sequence(*ends)))
+    return around.withColumn("cube", _cube(*map(F.col, ("level", *"ijk")))).drop("level", *"ijk")
 
 
 def nearest_offers(areas: DataFrame, offers: DataFrame, count: int = 3) -> DataFrame:
@@ -46,30 +90,18 @@ def nearest_offers(areas: DataFrame, offers: DataFrame, count: int = 3) -> DataF
     first = Window.partitionBy("category", "lat", "lng").orderBy("seller_id")
     places = (offers.distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= count)
               .select("category", "seller_id", "lat", "lng", *_on_sphere("lat", "lng")))
-    levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS)))
-    cubes = _cube(places, levels)
-    key = ["category", "level", "i", "j", "k"]
-    enough = cubes.groupBy(*key).agg(F.count_distinct("seller_id").alias("n")).where(F.col("n") >= count).select(*key)
-
     asked = areas.select("area", "category", "lat", "lng", *_on_sphere("lat", "lng"))
-    smallest = _cube(asked, levels).join(enough, key).groupBy("area", "category").agg(F.max("level").alias("holds"))
-    # The sellers wanted are no farther than the diagonal of the cube that holds enough, so cubes of twice its width
-    # reach them from the area's own cube or one beside it. Level 0 has a single cube.
-    asked = asked.join(smallest, ["area", "category"], "left").withColumn("holds", F.coalesce("holds", F.lit(0)))
-    around = _cube(asked, F.greatest(F.col("holds") - 1, F.lit(0)))
-    for n in "ijk":
-        near = F.when(F.col("level") == 0, F.array(F.col(n))).otherwise(F.sequence(F.col(n) - 1, F.col(n) + 1))
-        around = around.withColumn(n, F.explode(near))
-
-    a, p = around.alias("a"), cubes.alias("p")
+    around = _within_reach(asked, places, count)
+
+    a, p = around.alias("a"), _in_cubes(places).drop("level").alias("p")
     apart = sum(((F.col(f"a.{c}") - F.col(f"p.{c}")) * (F.col(f"a.{c}") - F.col(f"p.{c}")) for c in "xyz"), F.lit(0.0))
-    reach = 3 * F.pow(_width(F.col("a.holds")), F.lit(2.0)) * (1 + 1e-6)
     km = haversine_km(F.col("p.lng"), F.col("p.lat"), F.col("a.lng"), F.col("a.lat"))
-    found = (a.join(p, [F.col(f"a.{c}") == F.col(f"p.{c}") for c in key]).where(apart <= reach)
-             .groupBy("a.area", "a.category", "p.seller_id").agg(F.min(km).alias("distance_km")))
-    order = Window.partitionBy("area", "category").orderBy("distance_km", "seller_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-            .select("area", "category", "rank", "seller_id", "distance_km"))
+    # Merged by cube, so that each cube's candidates stand together and only its nearest ones travel on to the area.
+    found = (a.join(p.hint("merge"), [F.col(f"a.{c}") == F.col(f"p.{c}") for c in ("category", "cube")])
+             .where(apart <= F.col("a.reach") * F.col("a.reach"))
+             .select("a.area", "a.category", "a.cube", "p.seller_id", km.alias("distance_km")))
+    of_cubes = _nearest(found, ["area", "category", "cube"], count).repartition("area", "category")
+    return _nearest(of_cubes, ["area", "category"], count).select("area", "category", "rank", "seller_id", "distance_km")
 
 
 def nearest_category_sellers(items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame,

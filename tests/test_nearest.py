@@ -3,7 +3,9 @@
 import math
 import random
 
-from marketlens.operators.nearest import nearest_offers
+from pyspark.sql import functions as F
+
+from marketlens.operators.nearest import _on_sphere, _within_reach, nearest_offers
 
 
 def km(a, b):
@@ -35,3 +37,19 @@ def test_nearest_offers_are_those_of_all_pairs(spark):
         found = got.get((area, category), {})
         assert sorted(found) == list(range(1, len(wanted) + 1))
         assert [(round(d, 6), s) for s, d in (found[n] for n in sorted(found))] == wanted
+
+
+def test_few_cubes_around_an_area_reach_the_sellers_wanted(spark):
+    rng = random.Random(6)
+    points = [(n, "a", rng.uniform(-30, 0), rng.uniform(-60, -40)) for n in range(1500)]
+    places = spark.createDataFrame(points, "seller_id int, category string, lat double, lng double")
+    sphere = _on_sphere("lat", "lng")
+    asked = places.where("seller_id < 300").select(F.col("seller_id").alias("area"), "category", "lat", "lng", *sphere)
+    cubes, reach = {}, {}
+    for r in _within_reach(asked, places.select("*", *sphere), 3).collect():
+        cubes.setdefault(r["area"], set()).add(r["cube"])
+        reach[r["area"]] = 6371 * r["reach"]
+    third = {n: sorted(km(q, p) for _, _, *q in points)[2] for n, _, *p in points[:300]}
+    assert len(cubes) == 300 and max(map(len, cubes.values())) <= 8
+    assert all(reach[n] >= 0.999 * third[n] for n in third)
+    assert sum(reach[n] ** 2 for n in third) < 12 * sum(d ** 2 for d in third.values())
