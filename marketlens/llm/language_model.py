@@ -2,7 +2,8 @@
 
 A word's chance is that of its class given the words before it, times its share of the class. The
 class is found in two steps, its group and then its place there, each a softmax over hashed features: the previous word, the
-previous two together, and, skipping words, the second and third before. Its weights are
+previous two together, and, skipping words, the second and third before. Triggers add what was said long before: each
+of the most frequent words has weights of its own that count once it has occurred earlier in the text. All weights are
 trained by gradient steps on all training texts, in parts side by side whose changes are
 averaged after each round.
 
@@ -40,6 +41,9 @@ CLASSES = 2 + OWN_CLASS + SPELLING_CLASSES
 WIDTH = 10              # groups of classes, and classes of a group
 ROWS = 4096             # hashed features of each kind
 ENDINGS = 4096
+TRIGGERS = 128          # so many of the most frequent words tell, once said, about the rest of the text
+TRIGGER_VALUE = 1 / 12  # many triggers are active at once, so each takes smaller steps
+SPAN = 16               # words after which the triggers among them start to count
 ROUNDS = 4
 SMALL_PARTS, SMALL_PART_TOKENS = 8, 1 << 20
 PART_TOKENS = 1 << 23   # in parts of this size, once they are more than SMALL_PARTS
@@ -113,10 +117,33 @@ def features(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.stack([(h >> np.uint64(65 - ROWS.bit_length())).astype(np.int64) for h in hashed])
 
 
+def triggers(codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The span of each word and each text's end, and for each span the triggers said before it in its text."""
+    spans = lengths // SPAN + 1
+    first = np.cumsum(spans) - spans
+    ends = np.cumsum(lengths + 1)
+    span = np.repeat(first, lengths + 1) + (np.arange(len(codes) + len(lengths)) - np.repeat(ends - lengths - 1, lengths + 1)) // SPAN
+    said = np.zeros((spans.sum() + 1, TRIGGERS), np.int32)
+    known = codes < TRIGGERS
+    said[np.delete(span, ends - 1)[known] + 1, codes[known]] = 1
+    np.cumsum(said, axis=0, out=said)
+    return span, (said[:-1] > np.repeat(said[first], spans, axis=0)) * np.float32(TRIGGER_VALUE)
+
+
+FEATURE_WEIGHTS = 4 * ROWS * WIDTH * (1 + WIDTH)
+TRIGGER_WEIGHTS = TRIGGERS * WIDTH * (1 + WIDTH)
+
+
 def steps(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Views of all weights: by kind, row and group; and by kind, row in that group, and class."""
+    """Views of the features' weights: by kind, row and group; and by kind, row in that group, and class."""
     top = 4 * ROWS * WIDTH
-    return weights[:top].reshape(4, ROWS, WIDTH), weights[top:].reshape(4, ROWS * WIDTH, WIDTH)
+    return weights[:top].reshape(4, ROWS, WIDTH), weights[top:FEATURE_WEIGHTS].reshape(4, ROWS * WIDTH, WIDTH)
+
+
+def trigger_steps(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Views of the triggers' weights: by trigger and group; and by trigger, and group and class."""
+    own = weights[FEATURE_WEIGHTS:]
+    return own[:TRIGGERS * WIDTH].reshape(TRIGGERS, WIDTH), own[TRIGGERS * WIDTH:].reshape(TRIGGERS, WIDTH * WIDTH)
 
 
 def choices(rows: np.ndarray, target: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
@@ -135,20 +162,58 @@ def chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return reach
 
 
-def gradient_pass(weights: np.ndarray, past: np.ndarray, rows: np.ndarray, target: np.ndarray, rate: float) -> None:
-    """Adaptive gradient steps over the tokens; changes ``weights`` and the squared slopes in ``past``."""
+def slopes(rows: np.ndarray, miss: np.ndarray, size: int) -> np.ndarray:
+    """Sum of ``miss``, one line per choice, over the tokens of each row."""
+    return np.stack([np.bincount(rows, line, size) for line in miss], axis=1).astype(np.float32)
+
+
+def climb(weights: np.ndarray, squares: np.ndarray, slope: np.ndarray, rate: float) -> None:
+    """One adaptive gradient step."""
+    squares += slope * slope
+    slope *= rate
+    slope /= np.sqrt(squares)
+    weights += slope
+
+
+def used(weights: np.ndarray, rows: np.ndarray, target: np.ndarray, said: tuple[np.ndarray, np.ndarray] | None):
+    """For each of the two steps: tables of weights, the row of each in use, and what was chosen.
+
+    With triggers, a last table holds their sums for each span.
+    """
+    for step, (own, (part, chosen)) in enumerate(zip(steps(weights), choices(rows, target))):
+        tables, at = list(own), list(part)
+        if said:
+            tables.append((said[1] @ trigger_steps(weights)[step]).reshape(-1, WIDTH))
+            at.append(choices(said[0], target)[step][0])
+        yield tables, at, chosen
+
+
+def some(said: tuple[np.ndarray, np.ndarray] | None, now: slice) -> tuple[np.ndarray, np.ndarray] | None:
+    """The triggers of some of the tokens."""
+    if said is None:
+        return None
+    span = said[0][now]
+    return span - span[0], said[1][span[0]:span[-1] + 1]
+
+
+def gradient_pass(weights: np.ndarray, past: np.ndarray, rows: np.ndarray, target: np.ndarray, rate: float,
+                  said: tuple[np.ndarray, np.ndarray] | None = None) -> None:
+    """Adaptive gradient steps over the tokens; changes ``weights`` and the squared slopes in ``past``.
+
+    ``said`` are the tokens' triggers; without them, only the features' weights are used and trained.
+    """
     for start in range(0, len(target), TOKENS_AT_ONCE):
         now = slice(start, start + TOKENS_AT_ONCE)
-        for own, squares, (part, chosen) in zip(steps(weights), steps(past), choices(rows[:, now], target[now])):
-            miss = -chances(own, part).astype(float)
+        active = some(said, now)
+        for step, (tables, at, chosen) in enumerate(used(weights, rows[:, now], target[now], active)):
+            miss = -chances(tables, at).astype(float)
             miss[np.arange(len(chosen)), chosen] += 1
-            for kind, square, r in zip(own, squares, part):
-                cells = (r[:, None] * WIDTH + np.arange(WIDTH)).ravel()
-                slope = np.bincount(cells, miss.ravel(), kind.size).astype(np.float32).reshape(kind.shape)
-                square += slope * slope
-                slope *= rate
-                slope /= np.sqrt(square)
-                kind += slope
+            miss = np.ascontiguousarray(miss.T)
+            for kind, square, r in zip(tables, steps(past)[step], at):
+                climb(kind, square, slopes(r, miss, len(kind)), rate)
+            if active:
+                slope = active[1].T @ slopes(at[-1], miss, len(tables[-1])).reshape(len(active[1]), -1)
+                climb(trigger_steps(weights)[step], trigger_steps(past)[step], slope, rate)
 
 
 @dataclass
@@ -207,7 +272,7 @@ def _train(docs: DataFrame, model: LanguageModel, text_col: str) -> np.ndarray:
     parts = max(1, min(SMALL_PARTS, -(-model.tokens // SMALL_PART_TOKENS)), -(-model.tokens // PART_TOKENS))
     encoded = checkpoint(map_rows(docs.select(text_bytes(text_col)), encode, pa.schema([("codes", pa.binary())]))
                          .repartition(parts))
-    weights = np.zeros(4 * ROWS * WIDTH * (1 + WIDTH), np.float32)
+    weights = np.zeros(FEATURE_WEIGHTS + TRIGGER_WEIGHTS, np.float32)
     for turn in range(ROUNDS):
         changes = encoded.mapInArrow(_part_change(weights, np.append(classes, RARE), 0.5 / (1 + turn)), from_arrow_schema(CHANGE))
         for row in _sum_changes(changes, parts).collect():
@@ -236,7 +301,7 @@ def _part_change(weights: np.ndarray, own_classes: np.ndarray, rate: float):
         def learn() -> None:
             codes, lengths = np.concatenate(held), np.array([len(t) for t in held])
             target = np.insert(own_classes[np.minimum(codes, len(own_classes) - 1)], np.cumsum(lengths), END)
-            gradient_pass(new, past, features(codes, lengths), target, rate)
+            gradient_pass(new, past, features(codes, lengths), target, rate, triggers(codes, lengths))
 
         for batch in batches:
             for text in batch.column(0):
@@ -298,11 +363,11 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_co
             place = np.minimum(codes, n)
             target = np.insert(class_of[place], np.cumsum(lengths), END)
             log_chance = np.zeros(len(target))
-            at = features(codes, lengths)
+            at, said = features(codes, lengths), triggers(codes, lengths)
             for start in range(0, len(target), TOKENS_AT_ONCE):
                 part = slice(start, start + TOKENS_AT_ONCE)
-                for own, (rows_used, chosen) in zip(steps(weights), choices(at[:, part], target[part])):
-                    log_chance[part] += np.log10(chances(own, rows_used)[np.arange(len(chosen)), chosen])
+                for tables, rows_used, chosen in used(weights, at[:, part], target[part], some(said, part)):
+                    log_chance[part] += np.log10(chances(tables, rows_used)[np.arange(len(chosen)), chosen])
             token_text = np.repeat(np.arange(len(texts)), lengths + 1)
             word_text = np.repeat(np.arange(len(texts)), lengths)
             scores = np.bincount(token_text, log_chance, len(texts)) + np.bincount(word_text, own_of[place], len(texts))

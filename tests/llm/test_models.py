@@ -133,6 +133,29 @@ def test_contexts_spread_over_all_feature_rows():
     assert all(len(np.unique(kind)) > 4000 for kind in rows)
 
 
+def test_triggers_are_the_frequent_words_of_earlier_spans():
+    lengths = np.array([0, 40, 16, 5, 0, 100])
+    codes = np.random.default_rng(15).integers(0, 2 * language_model.TRIGGERS, lengths.sum())
+    span, said = language_model.triggers(codes, lengths)
+    expected = []
+    for text in np.split(codes, np.cumsum(lengths)[:-1]):
+        for at in range(len(text) + 1):
+            earlier = text[:at - at % language_model.SPAN]
+            expected.append(sorted({c for c in earlier.tolist() if c < language_model.TRIGGERS}))
+    assert [np.flatnonzero(said[s]).tolist() for s in span] == expected
+
+
+def test_a_word_said_long_before_changes_the_chances(spark):
+    def text(first, last):
+        return " ".join([first, *["so"] * 40, last])
+
+    pairs = [("left", "home"), ("right", "away")]
+    docs = spark.createDataFrame([(i, text(*pairs[i % 2])) for i in range(2000)], "doc_id long, text string")
+    odd = spark.createDataFrame([(i, text(a, b)) for i, (a, b) in enumerate([*pairs, ("left", "away"), ("right", "home")])], docs.schema)
+    got = {r["id"]: r["score"] for r in language_model.score(odd, language_model.fit(docs)).collect()}
+    assert got[0] > got[2] + 0.03 and got[1] > got[3] + 0.03
+
+
 def test_gradient_step_follows_its_definition():
     rng = np.random.default_rng(12)
     width, size = language_model.WIDTH, 4 * language_model.ROWS * language_model.WIDTH * (1 + language_model.WIDTH)
