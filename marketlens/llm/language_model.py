@@ -18,13 +18,13 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, compress
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -163,8 +163,11 @@ def chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def slopes(rows: np.ndarray, miss: np.ndarray, size: int) -> np.ndarray:
-    """Sum of ``miss``, one line per choice, over the tokens of each row."""
-    return np.stack([np.bincount(rows, line, size) for line in miss], axis=1).astype(np.float32)
+    """Sum of ``miss``, one column per choice, over the tokens of each row."""
+    sums = np.zeros((size, WIDTH // 2), complex)  # two choices are added at once, as the parts of a complex number
+    for total, pair in zip(sums.T, miss.view(complex).T):
+        np.add.at(total, rows, pair)
+    return sums.view(float).astype(np.float32)
 
 
 def climb(weights: np.ndarray, squares: np.ndarray, slope: np.ndarray, rate: float) -> None:
@@ -207,8 +210,7 @@ def gradient_pass(weights: np.ndarray, past: np.ndarray, rows: np.ndarray, targe
         active = some(said, now)
         for step, (tables, at, chosen) in enumerate(used(weights, rows[:, now], target[now], active)):
             miss = -chances(tables, at).astype(float)
-            miss[np.arange(len(chosen)), chosen] += 1
-            miss = np.ascontiguousarray(miss.T)
+            miss.ravel()[np.arange(0, miss.size, WIDTH) + chosen] += 1
             for kind, square, r in zip(tables, steps(past)[step], at):
                 climb(kind, square, slopes(r, miss, len(kind)), rate)
             if active:
@@ -260,13 +262,14 @@ def fit(docs: DataFrame, text_col: str = "text") -> LanguageModel:
 
 def _train(docs: DataFrame, model: LanguageModel, text_col: str) -> np.ndarray:
     words, classes = model.words, model.classes
+    stored = np.min_scalar_type(len(words) + ENDINGS)  # two bytes a word for most corpora
 
     def encode():
         codes = Codes(zip(words, range(len(words))))
 
         def batch(texts):
             split = [t.lower().split() for t in texts]
-            return [[np.fromiter(map(codes.__getitem__, w), np.int32, len(w)).tobytes() for w in split]]
+            return [[np.fromiter(map(codes.__getitem__, w), stored, len(w)).tobytes() for w in split]]
         return batch
 
     parts = max(1, min(SMALL_PARTS, -(-model.tokens // SMALL_PART_TOKENS)), -(-model.tokens // PART_TOKENS))
@@ -274,10 +277,12 @@ def _train(docs: DataFrame, model: LanguageModel, text_col: str) -> np.ndarray:
                          .repartition(parts))
     weights = np.zeros(FEATURE_WEIGHTS + TRIGGER_WEIGHTS, np.float32)
     for turn in range(ROUNDS):
-        changes = encoded.mapInArrow(_part_change(weights, np.append(classes, RARE), 0.5 / (1 + turn)), from_arrow_schema(CHANGE))
+        sent = docs.sparkSession.sparkContext.broadcast(weights)
+        changes = encoded.mapInArrow(_part_change(sent, np.append(classes, RARE), stored, 0.5 / (1 + turn)), from_arrow_schema(CHANGE))
         for row in _sum_changes(changes, parts).collect():
             start = row["block"] * BLOCK
             weights[start:start + BLOCK] += np.frombuffer(row["change"], np.float32) / np.float32(model.tokens)
+        sent.destroy()  # the next round has its own; this one would stay on every machine's disk
     return weights
 
 
@@ -291,21 +296,22 @@ def _changes(part: int, blocks: dict[int, np.ndarray]) -> Iterator[pa.RecordBatc
                                           pa.array([change.astype(np.float32).tobytes()], pa.binary())], schema=CHANGE)
 
 
-def _part_change(weights: np.ndarray, own_classes: np.ndarray, rate: float):
-    """Function that trains on one part's encoded texts and yields the changed blocks."""
+def _part_change(sent: Broadcast, own_classes: np.ndarray, stored: np.dtype, rate: float):
+    """Function that trains the weights ``sent`` on one part's encoded texts and yields the changed blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = sent.value
         new, past = weights.copy(), np.ones(len(weights), np.float32)
         held, size, tokens = [], 0, 0
 
         def learn() -> None:
-            codes, lengths = np.concatenate(held), np.array([len(t) for t in held])
+            codes, lengths = np.concatenate(held, dtype=np.int64), np.array([len(t) for t in held])
             target = np.insert(own_classes[np.minimum(codes, len(own_classes) - 1)], np.cumsum(lengths), END)
             gradient_pass(new, past, features(codes, lengths), target, rate, triggers(codes, lengths))
 
         for batch in batches:
             for text in batch.column(0):
-                held.append(np.frombuffer(text.as_py(), np.int32))
+                held.append(np.frombuffer(text.as_py(), stored))
                 size += len(held[-1]) + 1
                 if size >= TOKENS_HELD:
                     learn()
@@ -373,29 +379,30 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_co
             scores = np.bincount(token_text, log_chance, len(texts)) + np.bincount(word_text, own_of[place], len(texts))
             base = np.bincount(word_text, base_of[place], len(texts)) + np.log10(ends + 1)
             known = np.bincount(word_text, place < n, len(texts)).astype(int) + (ends > 0)
-            rare = [[] for _ in texts]
-            everything = list(chain.from_iterable(split))
-            for i in np.flatnonzero(place == n).tolist():
-                rare[word_text[i]].append(xxhash.xxh64_intdigest(everything[i], 42))
-            return (rows, ids, lengths + 1, known, base, scores, [np.array(r, np.uint64).view(np.int64) for r in rare])
+            is_rare = place == n
+            hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in compress(chain.from_iterable(split), is_rare.tolist())),
+                                 np.uint64, is_rare.sum()).view(np.int64)
+            rare = np.split(hashes, np.cumsum(np.bincount(word_text[is_rare], minlength=len(texts)))[:-1])
+            return (rows, ids, lengths + 1, known, base, scores, rare)
         return batch
 
     schema = pa.schema([("row", pa.int64()), ("id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                         ("base", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
     source = docs.select(F.monotonically_increasing_id(), F.col(id_col).cast("long"), text_bytes(text_col))
-    # A text's sums ride on its first rare word; a text without any gets a row that matches none.
+    # A text's id and sums ride on its first rare word; a text without any gets a row that matches none.
     spread = map_rows(source, prepare, schema).select(
         "row", "id", "n_tokens", "n_known", "base", "score", F.posexplode_outer("rare").alias("at", "hash"))
     first = F.coalesce(F.col("at"), F.lit(0)) == 0
-    spread = spread.select("row", "id", F.col("hash").isNotNull().alias("word"),
+    spread = spread.select("row", F.col("hash").isNotNull().alias("word"),
                            F.coalesce("hash", F.xxhash64("row")).alias("hash"),
-                           *(F.when(first, F.col(c)).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
+                           F.when(first, F.struct("id", "n_tokens", "n_known", "base", "score")).alias("own"))
     joined = spread.join(model.rare, "hash", "left")
-    return joined.groupBy("row", "id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("n_known") + F.count(F.when(F.col("word"), F.col("n")))).alias("n_known"),
-        F.sum(F.coalesce("base", F.lit(0.0)) + _rare_sum(F.log10(F.coalesce(F.col("n"), F.lit(0)) + 1.0))).alias("base"),
-        F.sum(F.coalesce("score", F.lit(0.0)) + _rare_sum(
+    return joined.groupBy("row").agg(
+        F.max("own.id").alias("id"),
+        F.sum("own.n_tokens").alias("n_tokens"),
+        (F.sum("own.n_known") + F.count(F.when(F.col("word"), F.col("n")))).alias("n_known"),
+        F.sum(F.coalesce("own.base", F.lit(0.0)) + _rare_sum(F.log10(F.coalesce(F.col("n"), F.lit(0)) + 1.0))).alias("base"),
+        F.sum(F.coalesce("own.score", F.lit(0.0)) + _rare_sum(
             F.when(F.col("n").isNull(), F.log10(F.lit(float(model.unseen))))
             .otherwise(F.log10(F.col("n") * F.lit((1 - model.unseen) / max(1, model.rare_tokens)))))).alias("score"),
     ).select("id", "n_tokens", "n_known",

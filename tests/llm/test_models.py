@@ -1,6 +1,7 @@
 """Trained operators: held-out accuracy on small corpora built here, and odd rows."""
 
 import math
+import os
 import random
 from collections import Counter
 
@@ -127,6 +128,19 @@ def test_every_text_trains_the_weights(spark):
     assert len(set(after.tolist())) > 25 and language_model.steps(model.weights)[0][0][after].any(axis=1).all()
 
 
+def test_training_leaves_two_bytes_a_word_on_disk(spark):
+    context, words = spark.sparkContext, 2_000_000
+
+    def kept():
+        folders = [context.getCheckpointDir().removeprefix("file:"), context._temp_dir]
+        return sum(os.path.getsize(os.path.join(top, f)) for folder in folders for top, _, files in os.walk(folder) for f in files)
+
+    before = kept()
+    text = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(words // 400)), lambda i: F.pmod(F.xxhash64(i, "id"), F.lit(1000))))
+    language_model.fit(spark.range(1, 401).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert kept() - before < 2.2 * words
+
+
 def test_contexts_spread_over_all_feature_rows():
     rows = language_model.features(np.random.default_rng(13).integers(0, 50_000, 100_000), np.array([100_000]))
     assert rows.min() >= 0 and rows.max() < language_model.ROWS
